@@ -30,13 +30,14 @@ def clean_transcript(text: Column | str) -> Column:
 
 
 def collapse_spaces(text: Column | str) -> Column:
-    """Collapse white-space runs to one space and trim the ends."""
-    return F.trim(F.regexp_replace(col_of(text), r"\s+", " "))
+    """Collapse white-space runs (Unicode white space included) to one space
+    and trim the ends."""
+    return F.trim(F.regexp_replace(col_of(text), r"(?U)\s+", " "))
 
 
 def strip_ws(text: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_of(text), r"(?U)^\s+|\s+$", "")
 
 
 def words(text: Column | str) -> Column:

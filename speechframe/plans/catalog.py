@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import corpus
+from speechframe.plans import asr, corpus
 
 JOBS = {
     name: getattr(corpus, name)
@@ -14,3 +14,14 @@ JOBS = {
         "code_switch_counts", "speech_rate", "sli_confusion_matrix", "classification_scores",
     ]
 }
+
+JOBS.update({
+    name: getattr(asr, name)
+    for name in [
+        "clean_transcripts", "build_vocab", "encode_labels", "decode_labels", "ctc_greedy_decode",
+        "word_error_rate", "char_error_rate", "asr_evaluate_models", "asr_learning_curve",
+        "asr_cross_validation_summary", "worst_utterances", "wer_by_speaker", "wer_by_length_bucket",
+        "best_checkpoint", "decode_and_score_greedy", "split_leakage", "manifest_validation", "oov_rate",
+        "approx_distinct_words", "top_words_by_split",
+    ]
+})
