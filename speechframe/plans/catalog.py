@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, corpus
+from speechframe.plans import asr, corpus, lm
 
 JOBS = {
     name: getattr(corpus, name)
@@ -25,3 +25,8 @@ JOBS.update({
         "approx_distinct_words", "top_words_by_split",
     ]
 })
+
+JOBS.update({
+    name: getattr(lm, name)
+    for name in ["count_ngrams", "estimate_lm", "build_arpa_lm", "arpa_round_trip", "lm_perplexity"]
+})

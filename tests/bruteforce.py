@@ -39,3 +39,67 @@ PUNCT = re.compile("[,?.!\\-;:\"%“”‘�]")
 
 def clean(text: str) -> str:
     return PUNCT.sub("", text)
+
+
+def count_ngrams(lines, order=2):
+    from collections import Counter
+    c = Counter()
+    for line in lines:
+        if line is None:
+            continue
+        w = line.split()
+        if not w:
+            continue
+        t = ["<s>"] + w + ["</s>"]
+        for n in range(1, order + 1):
+            for i in range(len(t) - n + 1):
+                c[(n, " ".join(t[i:i + n]))] += 1
+    return c
+
+
+def kneser_ney(counts):
+    """Interpolated modified Kneser-Ney bigram model as {(n, ngram): (log10_prob, log10_backoff)}."""
+    import math
+    from collections import defaultdict
+    bigrams = {g: c for (n, g), c in counts.items() if n == 2}
+    left = defaultdict(set)
+    for g in bigrams:
+        h, w = g.split(" ")
+        left[w].add(h)
+    uni = {}
+    for (n, g), c in counts.items():
+        if n == 1:
+            uni[g] = c if g == "<s>" else len(left[g])
+
+    def disc(values):
+        t = [0] + [sum(1 for v in values if v == k) for k in range(1, 5)]
+        try:
+            y = t[1] / (t[1] + 2 * t[2])
+            ds = [k - (k + 1) * y * t[k + 1] / t[k] for k in (1, 2, 3)]
+        except ZeroDivisionError:
+            return (0.5, 1.0, 1.5)
+        if any(not (0 < d <= k) for k, d in zip((1, 2, 3), ds)):
+            return (0.5, 1.0, 1.5)
+        return tuple(ds)
+
+    du, db = disc(list(uni.values())), disc(list(bigrams.values()))
+    D = lambda c, d: 0.0 if c <= 0 else d[min(c, 3) - 1]
+    vocab = {w: c for w, c in uni.items() if w != "<s>"}
+    vocab.setdefault("<unk>", 0)
+    S = sum(vocab.values())
+    b0 = sum(D(c, du) for c in vocab.values()) / S
+    p = {w: (c - D(c, du)) / S + b0 / len(vocab) for w, c in vocab.items()}
+    out = {}
+    ctx = defaultdict(list)
+    for g, c in bigrams.items():
+        h, w = g.split(" ")
+        ctx[h].append((w, c))
+    bo = {h: sum(D(c, db) for _, c in l) / sum(c for _, c in l) for h, l in ctx.items()}
+    for w, pw in p.items():
+        out[(1, w)] = (math.log10(pw), math.log10(bo[w]) if w in bo else 0.0)
+    out[(1, "<s>")] = (-99.0, math.log10(bo["<s>"]) if "<s>" in bo else 0.0)
+    for h, l in ctx.items():
+        s = sum(c for _, c in l)
+        for w, c in l:
+            out[(2, f"{h} {w}")] = (math.log10((c - D(c, db)) / s + bo[h] * p.get(w, 0.0)), None)
+    return out
