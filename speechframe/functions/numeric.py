@@ -13,10 +13,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def _make_round(places: int):
-    @pandas_udf("double")
+    @pandas_udf(DoubleType())
     def _round(x: pd.Series) -> pd.Series:
         return x.map(lambda v: v if pd.isna(v) else round(float(v), places))
 

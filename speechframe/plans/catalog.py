@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, corpus, lm
+from speechframe.plans import asr, corpus, experiments, lm
 
 JOBS = {
     name: getattr(corpus, name)
@@ -30,3 +30,9 @@ JOBS.update({
     name: getattr(lm, name)
     for name in ["count_ngrams", "estimate_lm", "build_arpa_lm", "arpa_round_trip", "lm_perplexity"]
 })
+
+JOBS.update({
+    "mean_with_bca": experiments.mean_with_bca_report,
+    "sli_report": experiments.sli_report,
+    "sli_paired_differences": experiments.sli_paired_differences,
+})

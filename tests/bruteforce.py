@@ -103,3 +103,27 @@ def kneser_ney(counts):
         for w, c in l:
             out[(2, f"{h} {w}")] = (math.log10((c - D(c, db)) / s + bo[h] * p.get(w, 0.0)), None)
     return out
+
+
+def quantile7(xs, p):
+    xs = sorted(xs)
+    pos = 1 + (len(xs) - 1) * p
+    lo = int(pos // 1)
+    hi = min(lo + 1, len(xs)) if pos > lo else lo
+    return xs[lo - 1] + (pos - lo) * (xs[hi - 1] - xs[lo - 1])
+
+
+def bca(xs, level=0.95):
+    from statistics import NormalDist
+    nd = NormalDist()
+    m = sum(xs) / len(xs)
+    if min(xs) == max(xs):
+        return m, xs[0], xs[0]
+    u = [m - x for x in xs]
+    z0 = nd.inv_cdf(sum(1 for x in xs if x < m) / len(xs))
+    a = sum(v ** 3 for v in u) / (6 * sum(v ** 2 for v in u) ** 1.5)
+    out = []
+    for q in ((1 - level) / 2, 1 - (1 - level) / 2):
+        z = nd.inv_cdf(q)
+        out.append(quantile7(xs, nd.cdf(z0 + (z0 + z) / (1 - a * (z0 + z)))))
+    return m, out[0], out[1]
