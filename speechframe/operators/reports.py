@@ -246,3 +246,21 @@ def classification_scores(pairs: DataFrame, label_col: str = "label") -> DataFra
         F.coalesce(F.sum("support"), F.lit(0)).cast("long").alias("support"),
     ).withColumn("f1", round_half_even(F.col("f1"), 3))
     return per.unionByName(weighted)
+
+
+def weighted_f1(pairs: DataFrame, by: list[str], places: int | None = 3) -> DataFrame:
+    """Support-weighted F1 per group of ``truth, predicted`` pairs (per-class
+    F1 is 0 on division by zero), rounded half to even.
+    Returns the group columns with ``f1``."""
+    cm = pairs.groupBy(*by, "truth", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    tp = cm.where(F.col("truth") == F.col("predicted")).select(*by, F.col("truth").alias("label"), F.col("n").alias("tp"))
+    true_n = cm.groupBy(*by, F.col("truth").alias("label")).agg(F.sum("n").alias("support"))
+    pred_n = cm.groupBy(*by, F.col("predicted").alias("label")).agg(F.sum("n").alias("n_pred"))
+    per = (true_n.join(pred_n, [*by, "label"], "full").join(tp, [*by, "label"], "left")
+           .select(*by, "label", F.coalesce("tp", F.lit(0)).alias("tp"),
+                   F.coalesce("support", F.lit(0)).alias("support"), F.coalesce("n_pred", F.lit(0)).alias("n_pred")))
+    p = safe_divide(F.col("tp"), F.col("n_pred"))
+    r = safe_divide(F.col("tp"), F.col("support"))
+    per = per.withColumn("_f1", safe_divide(2 * p * r, p + r))
+    out = per.groupBy(*by).agg(safe_divide(F.sum(F.col("_f1") * F.col("support")), F.sum("support")).alias("f1"))
+    return out.withColumn("f1", round_half_even(F.col("f1"), places)) if places is not None else out

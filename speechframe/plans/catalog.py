@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, corpus, experiments, lm
+from speechframe.plans import asr, corpus, experiments, langid, lm
 
 JOBS = {
     name: getattr(corpus, name)
@@ -36,3 +36,9 @@ JOBS.update({
     "sli_report": experiments.sli_report,
     "sli_paired_differences": experiments.sli_paired_differences,
 })
+
+JOBS.update({
+    name: getattr(langid, name)
+    for name in ["scan_labelled_clips", "language_centroids", "balanced_weights", "repeated_splits", "kshot_sample",
+                 "train_language_classifier", "sli_kshot_experiment", "near_duplicate_clips"]
+})
