@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, corpus, experiments, langid, lm
+from speechframe.plans import asr, audio, corpus, experiments, langid, lm
 
 JOBS = {
     name: getattr(corpus, name)
@@ -42,3 +42,9 @@ JOBS.update({
     for name in ["scan_labelled_clips", "language_centroids", "balanced_weights", "repeated_splits", "kshot_sample",
                  "train_language_classifier", "sli_kshot_experiment", "near_duplicate_clips"]
 })
+
+JOBS.update({
+    name: getattr(audio, name)
+    for name in ["attach_audio", "normalize_audio", "slice_regions", "resample_audio", "score_frames", "embed_clips",
+                 "infer_logits", "length_batches", "training_subsets", "asr_prepare_training_set"]
+})
