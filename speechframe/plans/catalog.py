@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, audio, corpus, experiments, langid, lm
+from speechframe.plans import asr, audio, corpus, experiments, io, langid, lm
 
 JOBS = {
     name: getattr(corpus, name)
@@ -48,3 +48,8 @@ JOBS.update({
     for name in ["attach_audio", "normalize_audio", "slice_regions", "resample_audio", "score_frames", "embed_clips",
                  "infer_logits", "length_batches", "training_subsets", "asr_prepare_training_set"]
 })
+
+JOBS.update({
+    "write_annotations_eaf": io.write_annotations_eaf,
+    "results_round_trip": io.results_round_trip,
+})
