@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, audio, corpus, experiments, io, langid, lm
+from speechframe.plans import asr, audio, corpus, experiments, io, langid, lm, streams
 
 JOBS = {
     name: getattr(corpus, name)
@@ -53,3 +53,9 @@ JOBS.update({
     "write_annotations_eaf": io.write_annotations_eaf,
     "results_round_trip": io.results_round_trip,
 })
+
+JOBS.update({
+    name: getattr(streams, name)
+    for name in ["stream_vad_regions", "stream_early_stopping", "stream_intake_by_week", "stream_kshot_progress",
+                 "stream_tier_merge"]
+})
