@@ -187,7 +187,7 @@ def fit_classifier(clips: DataFrame, c: float = 1.0, max_iter: int = 1000, balan
 def predict_languages(model: PipelineModel, clips: DataFrame) -> DataFrame:
     """``predicted`` language of each row from a fitted pipeline."""
     labels = model.stages[0].labelsArray[0]
-    out = model.transform(with_features(clips))
+    out = model.stages[-1].transform(with_features(clips))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
     return to_label.transform(out)
 
@@ -378,3 +378,24 @@ def near_duplicate_clips(clips: DataFrame, min_cosine: float = 0.999, dim: int |
         F.when(swap, F.col("lang_y")).otherwise(F.col("lang_x")).alias("lang_a"),
         F.when(swap, F.col("lang_x")).otherwise(F.col("lang_y")).alias("lang_b"),
         "cosine")
+
+
+def classify_regions(regions: DataFrame, audio16: DataFrame, model: PipelineModel, encoder_factory,
+                     pre_pad_ms: int = 250, tier: str = "_sli") -> DataFrame:
+    """Language of each speech region: the region's audio, padded before its
+    start, is embedded and classified; the label is written with the
+    region's unpadded bounds.
+
+    ``regions``: ``recording_id, annotation_id, start_ms, end_ms``; ``audio16``:
+    mono 16 kHz chunks.  Returns ``recording_id, tier, start_ms, end_ms, value``.
+    """
+    from speechframe.operators.audio import slice_regions
+    from speechframe.operators.models import embed
+
+    cut = slice_regions(regions, audio16, pre_pad_ms)
+    embedded = cut.where(F.size("samples") > 0).select(
+        "recording_id", "annotation_id", embed(F.col("samples"), encoder_factory).alias("embedding"))
+    predicted = predict_languages(model, embedded.withColumn("lang", F.lit(None).cast("string")))
+    bounds = regions.select("recording_id", "annotation_id", "start_ms", "end_ms").distinct()
+    return predicted.join(bounds, ["recording_id", "annotation_id"]).select(
+        "recording_id", F.lit(tier).alias("tier"), "start_ms", "end_ms", F.col("predicted").alias("value"))

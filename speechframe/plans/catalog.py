@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from speechframe.plans import asr, audio, corpus, experiments, io, langid, lm, streams
+from speechframe.plans import annotate, asr, audio, corpus, experiments, io, langid, lm, streams
 
 JOBS = {
     name: getattr(corpus, name)
@@ -59,3 +59,9 @@ JOBS.update({
     for name in ["stream_vad_regions", "stream_early_stopping", "stream_intake_by_week", "stream_kshot_progress",
                  "stream_tier_merge"]
 })
+
+JOBS.update({
+    name: getattr(annotate, name)
+    for name in ["annotate_vad_threshold", "annotate_vad_hysteresis", "classify_regions", "annotate_sli",
+                 "annotate_asr", "annotate_corpus"]
+})

@@ -76,3 +76,22 @@ def output_path(spark: SparkSession, out: str | None, name: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new unique path inside the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` on its file system."""
+    fs, p = _fs(spark, src)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not rename {src} to {dst}")

@@ -15,22 +15,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechframe.session import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows (idempotent per batch id)."""
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_upto(spark: SparkSession, path: str, schema_ddl: str, batch_id: int | None = None) -> DataFrame:
     """All rows written by batches up to ``batch_id`` (all when None)."""
-    if not exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema_ddl + ", batch_id long")
     df = spark.read.schema(schema_ddl + ", batch_id long").parquet(path)
     return df if batch_id is None else df.where(F.col("batch_id") <= batch_id)
