@@ -226,3 +226,28 @@ def top_words_by_split(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     counts = _word_sources(spark, root).groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, ["source"], [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select("source", F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
+def ctc_lm_decode(spark: SparkSession, root: str, alpha: float = 0.5, beta: float = 1.5, beam: int = 100) -> DataFrame:
+    """Transcripts of every logits row decoded with the bigram model of the
+    LM text (n-best rescoring of a CTC prefix beam search)."""
+    from speechframe.operators import lm_decode
+    from speechframe.plans.lm import build_lm
+    return lm_decode.ctc_lm_decode(_t(spark, root, "logits"), _t(spark, root, "vocab"), build_lm(spark, root),
+                                   alpha=alpha, beta=beta, beam=beam)
+
+
+def decode_and_score_lm(spark: SparkSession, root: str, testset: str = "test", alpha: float = 0.5,
+                        beta: float = 1.5, beam: int = 100) -> DataFrame:
+    """LM-decode each model's test-set logits and score them like the greedy
+    transcripts; one row of totals per model."""
+    hyps = ctc_lm_decode(spark, root, alpha, beta, beam)
+    m = _t(spark, root, "manifests")
+    refs = (m.where((F.col("split") == testset) & F.col("sentence").isNotNull()
+                    & (collapse_spaces(F.col("sentence")) != ""))
+            .select("path", "sentence").distinct())
+    pairs = hyps.join(refs, "path").select(
+        "model", "path", evaluate.prepare(F.col("sentence"), True).alias("reference"),
+        evaluate.prepare(F.col("transcription"), True).alias("hypothesis"))
+    r = evaluate.error_rates(evaluate.score_pairs(pairs), ["model"])
+    return r.select("model", "n_pairs", "ref_words", "word_edits", "ref_chars", "char_edits", "wer", "cer")

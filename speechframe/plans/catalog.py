@@ -65,3 +65,5 @@ JOBS.update({
     for name in ["annotate_vad_threshold", "annotate_vad_hysteresis", "classify_regions", "annotate_sli",
                  "annotate_asr", "annotate_corpus"]
 })
+
+JOBS.update({"ctc_lm_decode": asr.ctc_lm_decode, "decode_and_score_lm": asr.decode_and_score_lm})
