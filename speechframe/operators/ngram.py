@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechframe.functions.text import words
+from speechframe.session import cut_lineage
 
 BOS, EOS, UNK = "<s>", "</s>", "<unk>"
 #: log10 probability written for a token that is never predicted.
@@ -86,6 +87,8 @@ def estimate_lm(counts: DataFrame) -> DataFrame:
     Returns ``n, ngram, log10_prob, log10_backoff``.
     """
     spark = counts.sparkSession
+    # The counts feed three small actions and the final plan: materialise once.
+    counts = cut_lineage(counts)
     bigrams = (counts.where(F.col("n") == 2)
                .select(F.split("ngram", " ").getItem(0).alias("h"), F.split("ngram", " ").getItem(1).alias("w"),
                        F.col("count").alias("c")))
