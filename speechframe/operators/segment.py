@@ -103,7 +103,10 @@ def binarize_scores(frame_scores: DataFrame, onset: float = 0.5, offset: float =
     frames = frames.withColumn("_start", on & ~was_on).withColumn("_end", ~on & was_on)
     frames = running_sum(frames, [KEY], "frame_idx", F.col("_start"), "_region")
 
-    last_frame = frames.groupBy(KEY).agg(F.max("frame_idx").alias("_last_frame"))
+    # Every resolved frame has a prob; reading it keeps this branch's input
+    # identical to the scans' input, so the one frame shuffle is reused.
+    last_frame = frames.groupBy(KEY).agg(
+        F.max(F.when(F.col("prob").isNotNull(), F.col("frame_idx"))).alias("_last_frame"))
     bounds = (
         frames.where(F.col("_start") | F.col("_end"))
         .groupBy(KEY, "_region")
