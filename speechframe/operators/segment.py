@@ -95,6 +95,12 @@ def binarize_scores(frame_scores: DataFrame, onset: float = 0.5, offset: float =
 
     Returns ``recording_id, start_frame, end_frame, start_s, end_s``.
     """
+    return _binarize(frame_scores, onset, offset, min_on, min_off, hop_s, block_frames)[0]
+
+
+def _binarize(frame_scores: DataFrame, onset: float, offset: float, min_on: float, min_off: float, hop_s: float,
+              block_frames: int) -> tuple[DataFrame, DataFrame]:
+    """Hysteresis regions and the recordings that have frames."""
     frames = resolve_frames(frame_scores, block_frames)
     decisive = F.when(F.col("prob") > onset, F.lit(1)).when(F.col("prob") < offset, F.lit(0))
     frames = running_last(frames, [KEY], "frame_idx", decisive, "_state", before="_prev_state")
@@ -127,7 +133,7 @@ def binarize_scores(frame_scores: DataFrame, onset: float = 0.5, offset: float =
         regions = _fill_short_gaps(regions, min_off, block_frames)
     if min_on > 0:
         regions = regions.where((F.col("end_s") - F.col("start_s")) >= F.lit(min_on))
-    return regions.select(KEY, "start_frame", "end_frame", "start_s", "end_s")
+    return regions.select(KEY, "start_frame", "end_frame", "start_s", "end_s"), last_frame.select(KEY)
 
 
 def audio_length_16k(recordings: DataFrame) -> DataFrame:
@@ -242,13 +248,15 @@ def speech_summary(frame_scores: DataFrame, recordings: DataFrame, **binarize_ar
 
     Returns ``recording_id, n_regions, speech_ms, longest_ms, site``.
     """
-    regions = regions_to_tier(binarize_scores(frame_scores, **binarize_args), unit="seconds")
+    args = dict(onset=0.5, offset=0.5, min_on=0.0, min_off=0.0, hop_s=0.032, block_frames=DEFAULT_BLOCK_FRAMES)
+    args.update(binarize_args)
+    found, present = _binarize(frame_scores, **args)
+    regions = regions_to_tier(found, unit="seconds")
     per_rec = regions.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_regions"),
         F.sum(F.col("end_ms") - F.col("start_ms")).alias("speech_ms"),
         F.max(F.col("end_ms") - F.col("start_ms")).alias("longest_ms"),
     )
-    present = frame_scores.select(KEY).distinct()
     return (
         present.join(per_rec, KEY, "left")
         .join(recordings.select(KEY, "site"), KEY, "left")
