@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from speechframe.functions.text import clean_transcript, collapse_spaces, prepared_words, strip_suffix
 from speechframe.functions.topk import top_k
-from speechframe.operators import decode, evaluate, prep
+from speechframe.operators import decode, evaluate, lm_decode, prep
+from speechframe.plans.lm import build_lm
 from speechframe.session import output_path
 from speechframe.sources.results import write_results
 from speechframe.sources.tables import read_table
 
-#: Splits that are test sets: the fixed test set and the cross-validation sets.
-TESTSET_PATTERN = r"^(test|cv[0-9]{2})$"
+TESTSET_PATTERN = evaluate.TESTSET_PATTERN
 
 
 def _t(spark, root, name):
@@ -231,8 +231,6 @@ def top_words_by_split(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 def ctc_lm_decode(spark: SparkSession, root: str, alpha: float = 0.5, beta: float = 1.5, beam: int = 100) -> DataFrame:
     """Transcripts of every logits row decoded with the bigram model of the
     LM text (n-best rescoring of a CTC prefix beam search)."""
-    from speechframe.operators import lm_decode
-    from speechframe.plans.lm import build_lm
     return lm_decode.ctc_lm_decode(_t(spark, root, "logits"), _t(spark, root, "vocab"), build_lm(spark, root),
                                    alpha=alpha, beta=beta, beam=beam)
 

@@ -3,8 +3,6 @@ WAV, TSV and ELAN folders."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from speechframe.schemas import CHECKPOINT_METRICS, KSHOT_RUNS

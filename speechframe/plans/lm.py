@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from speechframe.functions.text import clean_transcript, words
 from speechframe.operators import ngram
-from speechframe.plans.asr import TESTSET_PATTERN
+from speechframe.operators.evaluate import TESTSET_PATTERN
 from speechframe.session import cut_lineage, output_path
 from speechframe.sources.arpa import read_arpa, write_arpa
 from speechframe.sources.tables import read_table

@@ -4,7 +4,6 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import bruteforce as bf
 from speechframe.operators import evaluate, segment

@@ -4,8 +4,6 @@ import wave
 import xml.etree.ElementTree as ET
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from speechframe.sources import eaf, manifests, results, wav
 from speechframe.schemas import KSHOT_RUNS
