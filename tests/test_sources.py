@@ -81,3 +81,14 @@ def test_results_csv_round_trip(spark, sf001):
     text = "".join(open(os.path.join(folder, "e1_flags.csv", f)).read()
                    for f in os.listdir(os.path.join(folder, "e1_flags.csv")) if f.endswith(".csv"))
     assert "True" in text and "False" in text
+
+
+def test_labelled_clip_folders(spark):
+    from speechframe.sources.clips import list_labelled_clips
+    root = tempfile.mkdtemp(prefix="clips-")
+    for rel in ("eng/a.wav", "Fra x/b.wav", "eng/c.WAV", "eng/deep/d.wav", "top.wav"):
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(b"RIFF")
+    got = sorted(tuple(r) for r in list_labelled_clips(spark, root).collect())
+    assert got == [("Fra x/b", os.path.join(root, "Fra x/b.wav"), "Fra x"), ("eng/a", os.path.join(root, "eng/a.wav"), "eng")]
