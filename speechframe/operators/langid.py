@@ -398,3 +398,24 @@ def classify_regions(regions: DataFrame, audio16: DataFrame, model: PipelineMode
     bounds = regions.select("recording_id", "annotation_id", "start_ms", "end_ms").distinct()
     return predicted.join(bounds, ["recording_id", "annotation_id"]).select(
         "recording_id", F.lit(tier).alias("tier"), "start_ms", "end_ms", F.col("predicted").alias("value"))
+
+
+#: Largest training set (rows) fitted inside one grouped pandas call.
+MAX_GROUP_ROWS = 200_000
+
+
+def mllib_coefficients(train: DataFrame, i: int, k: int, c: float = 1.0, max_iter: int = 1000) -> DataFrame:
+    """Fit one class-balanced classifier with distributed MLlib on ``clip_id,
+    lang, embedding`` rows and return its coefficients in the shape of the
+    grouped fits (``i, k, lang, coef, intercept``).  The penalty matches the
+    grouped fits: ``regParam = 1 / (c * n)`` with balanced weights summing to n."""
+    spark = train.sparkSession
+    weighted = with_features(train).join(balanced_weights(train), ["clip_id", "lang"])
+    n = weighted.count()
+    model = classifier_pipeline(n, c, max_iter, "weight").fit(weighted)
+    labels = list(model.stages[0].labelsArray[0])
+    lr = model.stages[-1]
+    coef = lr.coefficientMatrix.toArray()
+    intercept = lr.interceptVector.toArray()
+    rows = [(i, k, labels[j], [float(v) for v in coef[j]], float(intercept[j])) for j in range(len(labels))]
+    return spark.createDataFrame(rows, COEF_SCHEMA)

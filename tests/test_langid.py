@@ -108,3 +108,26 @@ def test_kshot_experiment_small(spark, sf001):
     out = jobs.sli_kshot_experiment(spark, sf001, n=3, ks=(1, 5, -1)).toPandas()
     assert len(out) == 9 and out.f1.between(0, 1).all()
     assert sorted(out.k.unique().tolist()) == [-1, 1, 5]
+
+
+def test_distributed_fit_matches_grouped_fit(spark, sf001):
+    clips = _clips(spark, sf001)
+    pdf = clips.toPandas()
+    grouped = langid.fit_group()(pdf.assign(i=0, k=-1))
+    distributed = langid.mllib_coefficients(clips, 0, -1).toPandas()
+    x = np.vstack(pdf.embedding.to_numpy()).astype(np.float64)
+
+    def predict(c):
+        w = np.vstack(c.sort_values("lang").coef.to_numpy())
+        b = c.sort_values("lang").intercept.to_numpy()
+        return (x @ w.T + b).argmax(axis=1)
+
+    agree = (predict(grouped) == predict(distributed)).mean()
+    assert agree >= 0.95
+
+
+def test_kshot_experiment_with_distributed_full_fits(spark, sf001, monkeypatch):
+    monkeypatch.setattr(langid, "MAX_GROUP_ROWS", 10)
+    out = jobs.sli_kshot_experiment(spark, sf001, n=2, ks=(1, -1)).toPandas()
+    assert len(out) == 4 and out.f1.between(0, 1).all()
+    assert out[out.k == -1].f1.mean() > out[out.k == 1].f1.mean()
