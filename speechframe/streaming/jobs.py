@@ -151,7 +151,8 @@ def stream_early_stopping(spark: SparkSession, source: str, state: str | None =
     base = _state(spark, state, "early_stop_stream")
     out_path, touched_path = os.path.join(base, "runs"), os.path.join(base, "touched")
     logs = read_stream(spark, source, CHECKPOINT_METRICS, files_per_batch).select(
-        "run_id", "step", F.unix_micros(F.col("logged_at").cast("timestamp")).alias("logged_us"), "eval_wer")
+        "run_id", "step", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', logged_at)")
+        .alias("logged_us"), "eval_wer")
     results = logs.groupBy("run_id").applyInPandasWithState(
         _early_stop_update(patience), EARLY_STOP_SCHEMA, EVAL_STATE, "update", GroupStateTimeout.NoTimeout)
 
@@ -176,8 +177,8 @@ def stream_intake_by_week(spark: SparkSession, source: str, state: str | None =
     (site, week)."""
     base = _state(spark, state, "intake_stream")
     uploads = read_stream(spark, source, RECORDINGS, files_per_batch).where(F.col("recorded_at").isNotNull())
-    delay_us = (F.unix_micros(F.col("uploaded_at").cast("timestamp"))
-                - F.unix_micros(F.col("recorded_at").cast("timestamp")))
+    # Differences of local (zone-less) timestamps, independent of the session zone.
+    delay_us = F.expr("timestampdiff(MICROSECOND, recorded_at, uploaded_at)")
     late = delay_us > F.lit(LATE_AFTER_S * 1_000_000)
     run_available(uploads.where(late).writeStream.format("parquet").option("path", os.path.join(base, "late")),
                   os.path.join(base, "checkpoint_late"))
