@@ -264,3 +264,19 @@ def weighted_f1(pairs: DataFrame, by: list[str], places: int | None = 3) -> Data
     per = per.withColumn("_f1", safe_divide(2 * p * r, p + r))
     out = per.groupBy(*by).agg(safe_divide(F.sum(F.col("_f1") * F.col("support")), F.sum("support")).alias("f1"))
     return out.withColumn("f1", round_half_even(F.col("f1"), places)) if places is not None else out
+
+
+def transcription_backlog(annotations: DataFrame, recordings: DataFrame, vad_tier: str = "_vad",
+                          transcript_tiers=("_asr", "transcription")) -> DataFrame:
+    """Per site: recordings whose speech is segmented (``vad_tier`` rows with
+    positive length) but that have no non-blank transcript in any of
+    ``transcript_tiers``, and their segmented speech time (distinct rows).
+    Returns ``site, n_recordings, vad_ms``."""
+    rows = annotations.distinct()
+    speech = (rows.where((F.col("tier") == vad_tier) & (F.col("end_ms") > F.col("start_ms")))
+              .groupBy(KEY).agg(F.sum(F.col("end_ms") - F.col("start_ms")).alias("vad_ms")))
+    transcribed = rows.where(F.col("tier").isin(*transcript_tiers) & F.col("value").isNotNull()
+                             & (strip_ws(F.col("value")) != "")).select(KEY).distinct()
+    waiting = speech.join(transcribed, KEY, "left_anti").join(recordings.select(KEY, "site"), KEY, "left")
+    return waiting.groupBy("site").agg(F.count(F.lit(1)).alias("n_recordings"),
+                                       F.sum("vad_ms").cast("long").alias("vad_ms"))

@@ -186,3 +186,8 @@ def sli_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 def classification_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per-language precision, recall and F1 of ``_sli`` against ``lang``."""
     return reports.classification_scores(reports.label_pairs(_t(spark, root, "annotations")))
+
+
+def transcription_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per site: segmented recordings still without any transcript, and their speech time."""
+    return reports.transcription_backlog(_t(spark, root, "annotations"), _t(spark, root, "recordings"))
