@@ -157,3 +157,49 @@ def running_max(df: DataFrame, keys: Sequence[str], order_col: Column | str, val
         .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
         .drop("_local", "_carry", tmp)
     )
+
+
+def neighbours(df: DataFrame, keys: Sequence[str], order_col: Column | str, prev_value: Column, prev_out: str,
+               next_value_col: Column, next_out: str) -> DataFrame:
+    """Both :func:`previous_value` and :func:`next_value` from one block
+    summary and one join (half the stages of calling both)."""
+    df = df.withColumn("_pv", prev_value).withColumn("_nv", next_value_col)
+    w = _local_window(keys, order_col)
+    summary = (
+        df.groupBy(*keys, BLOCK)
+        .agg(F.max_by(F.col("_pv"), _order(order_col)).alias("_tail"),
+             F.min_by(F.col("_nv"), _order(order_col)).alias("_head"))
+        .withColumn("_carry_prev", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(BLOCK)))
+        .withColumn("_carry_next", F.lead("_head").over(Window.partitionBy(*keys).orderBy(BLOCK)))
+        .select(*keys, BLOCK, "_carry_prev", "_carry_next")
+    )
+    n_in_block = F.count(F.lit(1)).over(Window.partitionBy(*keys, BLOCK))
+    position = F.row_number().over(w)
+    return (
+        df.withColumn("_lag", F.lag("_pv").over(w)).withColumn("_lead", F.lead("_nv").over(w))
+        .withColumn("_pos", position).withColumn("_n", n_in_block)
+        .join(summary, [*keys, BLOCK], "left")
+        .withColumn(prev_out, F.when(F.col("_pos") == 1, F.col("_carry_prev")).otherwise(F.col("_lag")))
+        .withColumn(next_out, F.when(F.col("_pos") == F.col("_n"), F.col("_carry_next")).otherwise(F.col("_lead")))
+        .drop("_pv", "_nv", "_lag", "_lead", "_pos", "_n", "_carry_prev", "_carry_next")
+    )
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order_col: Column | str, values: dict[str, Column]) -> DataFrame:
+    """Several inclusive running sums (nulls as 0) from one block summary and
+    one join: ``values`` maps each output column to its value."""
+    tmps = {out: f"_v_{out}" for out in values}
+    for out, v in values.items():
+        df = df.withColumn(tmps[out], F.coalesce(v.cast("long"), F.lit(0)))
+    w = _local_window(keys, order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = df.groupBy(*keys, BLOCK).agg(*[F.sum(t).alias(f"_s_{o}") for o, t in tmps.items()])
+    for o in tmps:
+        summary = summary.withColumn(f"_c_{o}", F.coalesce(F.sum(f"_s_{o}").over(blocks), F.lit(0)))
+    summary = summary.select(*keys, BLOCK, *[f"_c_{o}" for o in tmps])
+    for o, t in tmps.items():
+        df = df.withColumn(f"_l_{o}", F.sum(t).over(w))
+    df = df.join(summary, [*keys, BLOCK], "left")
+    for o, t in tmps.items():
+        df = df.withColumn(o, F.col(f"_l_{o}") + F.coalesce(F.col(f"_c_{o}"), F.lit(0))).drop(t, f"_l_{o}", f"_c_{o}")
+    return df

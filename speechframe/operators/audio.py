@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from speechframe.functions.scan import next_value, previous_value, with_block
+from speechframe.functions.scan import neighbours, with_block
 from speechframe.functions.text import strip_suffix
 
 TARGET_RATE = 16000
@@ -204,8 +204,8 @@ def resample_audio(audio: DataFrame, rate: int = TARGET_RATE, zeros: int = SINC_
     halo = F.ceil(F.lit(zeros) * F.greatest(F.lit(1.0), F.col("sample_rate") / F.lit(float(rate)))).cast("int") + 2
     other = other.withColumn("_halo", halo)
     other = with_block(other, "start_sample", block_samples)
-    other = previous_value(other, KEY, "start_sample", F.struct(chunk_end().alias("end"), F.col("samples")), "_prev")
-    other = next_value(other, KEY, "start_sample", F.struct(F.col("start_sample").alias("start"), F.col("samples")), "_next")
+    other = neighbours(other, KEY, "start_sample", F.struct(chunk_end().alias("end"), F.col("samples")), "_prev",
+                       F.struct(F.col("start_sample").alias("start"), F.col("samples")), "_next")
     pre = F.when(F.col("_prev.end") == F.col("start_sample"),
                  F.slice("_prev.samples", F.greatest(F.size("_prev.samples") - F.col("_halo") + 1, F.lit(1)),
                          F.col("_halo")))

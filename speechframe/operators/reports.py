@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.functions.numeric import round_half_even, safe_divide
-from speechframe.functions.scan import next_value, previous_value, running_max, running_sum, with_block
+from speechframe.functions.scan import next_value, previous_value, running_max, running_sums, with_block
 from speechframe.functions.text import strip_ws, words
 from speechframe.operators.tiers import tier_listing
 
@@ -131,8 +131,7 @@ def _interval_lengths(annotations: DataFrame, tier_a: str, tier_b: str) -> DataF
     edges = (edges.select(KEY, "_e.*").groupBy(KEY, "t")
              .agg(F.sum("da").alias("da"), F.sum("db").alias("db")))
     edges = with_block(edges, "t", BLOCK_MS)
-    edges = running_sum(edges, [KEY], "t", F.col("da"), "ca")
-    edges = running_sum(edges, [KEY], "t", F.col("db"), "cb")
+    edges = running_sums(edges, [KEY], "t", {"ca": F.col("da"), "cb": F.col("db")})
     edges = next_value(edges, [KEY], "t", F.col("t"), "t_next")
     seg = F.coalesce(F.col("t_next") - F.col("t"), F.lit(0))
     return edges.groupBy(KEY).agg(

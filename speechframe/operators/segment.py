@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.functions.scan import BLOCK, next_value, previous_value, running_last, running_sum, with_block
+from speechframe.functions.scan import BLOCK, neighbours, previous_value, running_last, running_sum, with_block
 
 #: Frames per scan block; a block is one task-sized slice of a recording.
 DEFAULT_BLOCK_FRAMES = 1 << 15
@@ -206,8 +206,7 @@ def segment_speech(frame_scores: DataFrame, lengths: DataFrame, threshold: float
         .where((F.col("end") - F.col("start")) > F.lit(min_speech))
     )
     regions = with_block(regions, "start", block_frames * frame_samples)
-    regions = previous_value(regions, [KEY], "start", F.col("end"), "_prev_end")
-    regions = next_value(regions, [KEY], "start", F.col("start"), "_next_start")
+    regions = neighbours(regions, [KEY], "start", F.col("end"), "_prev_end", F.col("start"), "_next_start")
     gap_before = F.col("start") - F.col("_prev_end")
     gap_after = F.col("_next_start") - F.col("end")
     pad_before = F.when(F.col("_prev_end").isNull(), F.lit(pad)).when(
