@@ -54,8 +54,8 @@ class CorpusState:
         """Materialise both tables under new names, then switch to them."""
         tag = scratch_path(self.spark, "v").rsplit("-", 1)[-1]
         rec_new, ann_new = self._path(f"recordings-{tag}"), self._path(f"annotations-{tag}")
-        recordings.write.mode("overwrite").parquet(rec_new)
-        annotations.write.mode("overwrite").parquet(ann_new)
+        recordings.write.mode("errorifexists").parquet(rec_new)
+        annotations.write.mode("errorifexists").parquet(ann_new)
         for new, final in ((rec_new, self._path("recordings")), (ann_new, self._path("annotations"))):
             if path_exists(self.spark, final):
                 rename_path(self.spark, final, final + f"-old-{tag}")
@@ -69,7 +69,7 @@ def _apply_stage(st: CorpusState, tier: str, new_rows: DataFrame, processed: Dat
     recordings, annotations = st.recordings(), st.annotations()
     added = tiers.new_annotation_ids(new_rows, tier).select(*ANN_COLS)
     added_path = scratch_path(spark, f"added{tier}")
-    added.write.mode("overwrite").parquet(added_path)
+    added.write.mode("errorifexists").parquet(added_path)
     added = spark.read.parquet(added_path)
     listing = tiers.tier_listing(recordings)
     merged, new_listing = tiers.upsert_tier(annotations, listing, added, processed, tier)

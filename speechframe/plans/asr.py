@@ -177,7 +177,7 @@ def manifest_validation(spark: SparkSession, root: str, out: str | None = None)
         F.struct(F.lit(i).alias("issue"), F.col(i).cast("long").alias("n")) for i in issues])).alias("_i"))
     report = stacked.select("split", "path", "_i.issue", "_i.n").where(F.col("n") > 0)
     path = output_path(spark, out, "manifest_issues")
-    report.write.mode("overwrite").parquet(path)
+    report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -98,7 +98,7 @@ def training_subsets(spark: SparkSession, root: str, percents=(100, 80, 60, 40,
     keep = (F.col("percent") >= 100) | (F.col("_before") < F.col("percent") * F.lit(total) / 100.0)
     subsets = rows.where(keep).select(F.col("percent").cast("int").alias("percent"), "path", "duration_s")
     path = output_path(spark, out, "training_subsets")
-    (subsets.select("percent", "path").write.mode("overwrite").partitionBy("percent")
+    (subsets.select("percent", "path").write.mode("errorifexists").partitionBy("percent")
      .option("sep", "\t").option("header", True).csv(path))
     return subsets
 
@@ -114,7 +114,7 @@ def asr_prepare_training_set(spark: SparkSession, root: str, out: str | None = N
     entries = prep.vocab_entries(vocab)
     base = output_path(spark, out, "asr_training_set")
     vocab_json = json.dumps({t: i for t, i in sorted(entries, key=lambda e: e[1])}, ensure_ascii=False)
-    spark.createDataFrame([(vocab_json,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(vocab_json,)], "value string").coalesce(1).write.mode("errorifexists").text(
         os.path.join(base, "vocab.json"))
     labelled = cleaned.select("split", "path", "sentence_clean",
                               prep.encode_text(F.col("sentence_clean"), vocab).alias("labels")).distinct()
@@ -126,9 +126,9 @@ def asr_prepare_training_set(spark: SparkSession, root: str, out: str | None = N
     ok = F.col("samples").isNotNull() & (F.col("sample_rate") == audio.TARGET_RATE)
     dropped = joined.where(~ok).select("split", "path", F.when(F.col("samples").isNull(), "no_audio")
                                        .otherwise("not_16k").alias("reason"))
-    dropped.write.mode("overwrite").parquet(os.path.join(base, "dropped"))
+    dropped.write.mode("errorifexists").parquet(os.path.join(base, "dropped"))
     examples = joined.where(ok).select("split", "path", "sentence_clean", "labels", "n_samples",
                                        F.col("samples").alias("input_values"))
-    examples.write.mode("overwrite").partitionBy("split").parquet(os.path.join(base, "examples"))
+    examples.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(base, "examples"))
     return spark.read.parquet(os.path.join(base, "examples")).select(
         "split", "path", "sentence_clean", "labels", "n_samples", "input_values")

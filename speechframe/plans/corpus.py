@@ -22,7 +22,7 @@ def _t(spark, root, name):
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -84,8 +84,8 @@ def corpus_intake(spark: SparkSession, root: str, out: str | None = None) -> Dat
     rejected = F.col("status").isin("no_header", "bad_extension")
     full = recordings.join(checked.select("recording_id", F.col("eaf_path").alias("derived_eaf_path"),
                                           "duration_ms", "status"), "recording_id")
-    full.where(~rejected).write.mode("overwrite").parquet(f"{base}/recordings_clean")
-    full.where(rejected).write.mode("overwrite").parquet(f"{base}/recordings_quarantine")
+    full.where(~rejected).write.mode("errorifexists").parquet(f"{base}/recordings_clean")
+    full.where(rejected).write.mode("errorifexists").parquet(f"{base}/recordings_quarantine")
     return checked
 
 
@@ -109,7 +109,7 @@ def drop_tier(spark: SparkSession, root: str, tier: str = "_vad", out: str | Non
     recordings = _t(spark, root, "recordings")
     processed = recordings.where(tiers.lists_tier("_sli")).select("recording_id")
     kept, listing = tiers.drop_tier(annotations, recordings, processed, tier)
-    listing.select("recording_id", "tier_names").write.mode("overwrite").parquet(
+    listing.select("recording_id", "tier_names").write.mode("errorifexists").parquet(
         output_path(spark, out, "tier_listing"))
     return kept
 
@@ -128,7 +128,7 @@ def upsert_tier(spark: SparkSession, root: str, tier: str = "_vad", out: str | N
         recordings.where(F.col("eaf_exists")).select("recording_id")).distinct()
     merged, listing = tiers.upsert_tier(annotations, tiers.tier_listing(recordings), new, processed, tier)
     base = output_path(spark, out, "upsert")
-    listing.write.mode("overwrite").parquet(f"{base}/tiers")
+    listing.write.mode("errorifexists").parquet(f"{base}/tiers")
     return write_parquet(merged, f"{base}/annotations")
 
 
@@ -154,7 +154,7 @@ def validate_annotations(spark: SparkSession, root: str, out: str | None = None)
     the clean annotations."""
     quarantine, clean = reports.validate_annotations(_t(spark, root, "annotations"), _t(spark, root, "recordings"))
     base = output_path(spark, out, "validated")
-    clean.write.mode("overwrite").parquet(f"{base}/annotations_clean")
+    clean.write.mode("errorifexists").parquet(f"{base}/annotations_clean")
     return write_parquet(quarantine, f"{base}/annotations_quarantine")
 
 

@@ -41,7 +41,7 @@ def sli_report(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     report = r.select("experiment", k_label(F.col("k")).alias("k_label"), k_order(F.col("k")).alias("k_order"),
                       "n", F.col("mean").alias("mean_f1"), "conf_l", "conf_u")
     path = output_path(spark, out, "sli_report")
-    report.write.mode("overwrite").parquet(path)
+    report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy("experiment", "k_order")
 
 

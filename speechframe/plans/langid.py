@@ -92,7 +92,7 @@ def sli_kshot_experiment(spark: SparkSession, root: str, n: int = 50, ks=langid.
     f1 = reports.weighted_f1(preds, ["i", "k"]).select(
         F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"), "f1")
     path = output_path(spark, out, "kshot_f1")
-    f1.write.mode("overwrite").parquet(path)
+    f1.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -49,7 +49,7 @@ def write_arpa(lm: DataFrame, path: str, partitions: int | None = None) -> None:
     lines = fixed.unionByName(header).unionByName(titles).unionByName(body)
     n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     (lines.repartitionByRange(n_parts, "_sec", "_key").sortWithinPartitions("_sec", "_n", "_key")
-     .select("value").write.mode("overwrite").text(path))
+     .select("value").write.mode("errorifexists").text(path))
 
 
 def read_arpa(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:

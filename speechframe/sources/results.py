@@ -36,12 +36,12 @@ def store_results(df: DataFrame, folder: str, experiment: str, name: str, fmt: s
     """Write ``df`` under its experiment-prefixed name; returns the path."""
     path = result_path(folder, experiment, name, fmt)
     if fmt == "csv":
-        (_csv_ready(df).write.mode("overwrite").option("header", True)
+        (_csv_ready(df).write.mode("errorifexists").option("header", True)
          .option("timestampNTZFormat", _TS_FORMAT).option("timestampFormat", _TS_FORMAT).csv(path))
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     elif fmt == "json":
-        df.write.mode("overwrite").option("timestampNTZFormat", _TS_FORMAT).json(path)
+        df.write.mode("errorifexists").option("timestampNTZFormat", _TS_FORMAT).json(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return path

@@ -72,11 +72,9 @@ def stream_vad_regions(spark: SparkSession, source: str, state: str | None = Non
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         store.write_batch(batch.select("recording_id", "frame_idx", "prob"), frames_path, batch_id)
-        touched = batch.select("recording_id").distinct()
-        store.write_batch(touched, touched_path, batch_id)
+        touched = store.write_batch(batch.select("recording_id").distinct(), touched_path, batch_id)
         frames = store.read_upto(s, frames_path, "recording_id string, frame_idx long, prob double", batch_id)
-        mine = frames.drop("batch_id").join(s.read.parquet(os.path.join(touched_path, f"batch_id={batch_id}")),
-                                            "recording_id", "left_semi")
+        mine = frames.drop("batch_id").join(s.read.parquet(touched), "recording_id", "left_semi")
         store.write_batch(binarize_scores(mine), regions_path, batch_id)
 
     stream = read_stream(spark, source, FRAME_SCORES, files_per_batch)
@@ -189,11 +187,10 @@ def stream_intake_by_week(spark: SparkSession, source: str, state: str | None =
     weekly_path = os.path.join(base, "weekly")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(weekly_path)
+        store.write_batch(batch, weekly_path, batch_id)
 
     run_available(weekly.writeStream.outputMode("complete").foreachBatch(apply), os.path.join(base, "checkpoint_weekly"))
-    return spark.read.parquet(weekly_path).select(
-        "site", F.col("week_start").cast("timestamp_ntz").alias("week_start"), "n_recordings", "hours")
+    return store.latest_batch(spark, weekly_path, "site string, week_start timestamp_ntz, n_recordings long, hours double")
 
 
 def late_uploads(spark: SparkSession, state: str) -> DataFrame:
@@ -216,10 +213,11 @@ def stream_kshot_progress(spark: SparkSession, source: str, state: str | None =
     path = os.path.join(base, "summary")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        store.write_batch(batch, path, batch_id)
 
     run_available(summary.writeStream.outputMode("complete").foreachBatch(apply), os.path.join(base, "checkpoint"))
-    return spark.read.parquet(path)
+    return store.latest_batch(spark, path, "experiment string, k int, n_repeats long, mean_f1 double, min_f1 double, "
+                                           "max_f1 double, last_logged_at timestamp_ntz")
 
 
 # -- merging tier results from workers ----------------------------------------------------------------
