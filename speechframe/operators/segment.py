@@ -88,7 +88,7 @@ def binarize_scores(frame_scores: DataFrame, onset: float = 0.5, offset: float =
 
     Repeated frames keep their largest prob and a null prob counts as 0.
 
-    The state at a frame is the last decisive frame's verdict at or before it,
+    The state at a frame is the last decisive frame's decision at or before it,
     a running "last non-null" scan; region numbers are a running count of
     starts.  Both scans run block by block, and regions come out of a plain
     ``groupBy`` on ``(recording_id, region number)``.

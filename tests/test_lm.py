@@ -24,7 +24,7 @@ def test_count_ngrams_toy(spark):
     assert bi["hello </s>"] == 2 and bi["goodbye </s>"] == 2
 
 
-def test_count_ngrams_contract_example(spark):
+def test_count_ngrams_two_lines(spark):
     c = {(r.n, r.ngram): r["count"] for r in ngram.count_ngrams(_lines(spark, ["a b", "a c"]), 2).collect()}
     assert c == {(1, "<s>"): 2, (1, "a"): 2, (1, "b"): 1, (1, "c"): 1, (1, "</s>"): 2,
                  (2, "<s> a"): 2, (2, "a b"): 1, (2, "a c"): 1, (2, "b </s>"): 1, (2, "c </s>"): 1}
