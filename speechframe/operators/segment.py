@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.functions.scan import BLOCK, neighbours, previous_value, running_last, running_sum, with_block
+from speechframe.functions.scan import BLOCK, neighbours, next_value, previous_value, running_last, running_sum, with_block
 
 #: Frames per scan block; a block is one task-sized slice of a recording.
 DEFAULT_BLOCK_FRAMES = 1 << 15
@@ -89,9 +89,9 @@ def binarize_scores(frame_scores: DataFrame, onset: float = 0.5, offset: float =
     Repeated frames keep their largest prob and a null prob counts as 0.
 
     The state at a frame is the last decisive frame's decision at or before it,
-    a running "last non-null" scan; region numbers are a running count of
-    starts.  Both scans run block by block, and regions come out of a plain
-    ``groupBy`` on ``(recording_id, region number)``.
+    a running "last non-null" scan run block by block.  Starts and ends
+    alternate, so each start is paired with the next transition by a
+    neighbour scan over the transition rows alone.
 
     Returns ``recording_id, start_frame, end_frame, start_s, end_s``.
     """
@@ -107,21 +107,22 @@ def _binarize(frame_scores: DataFrame, onset: float, offset: float, min_on: floa
     on = F.coalesce(F.col("_state"), F.lit(0)) == 1
     was_on = F.coalesce(F.col("_prev_state"), F.lit(0)) == 1
     frames = frames.withColumn("_start", on & ~was_on).withColumn("_end", ~on & was_on)
-    frames = running_sum(frames, [KEY], "frame_idx", F.col("_start"), "_region")
 
     # Every resolved frame has a prob; reading it keeps this branch's input
-    # identical to the scans' input, so the one frame shuffle is reused.
+    # identical to the scan's input, so the one frame shuffle is reused.
     last_frame = frames.groupBy(KEY).agg(
         F.max(F.when(F.col("prob").isNotNull(), F.col("frame_idx"))).alias("_last_frame"))
+    # Starts and ends alternate, so a start's end is the next transition: a
+    # neighbour scan over the (few) transition rows, not over all frames.
+    transitions = with_block(
+        frames.where(F.col("_start") | F.col("_end")).select(KEY, "frame_idx", "_start").drop(BLOCK),
+        "frame_idx", block_frames)
+    transitions = next_value(transitions, [KEY], "frame_idx", F.col("frame_idx"), "_next")
     bounds = (
-        frames.where(F.col("_start") | F.col("_end"))
-        .groupBy(KEY, "_region")
-        .agg(
-            F.min(F.when(F.col("_start"), F.col("frame_idx"))).alias("start_frame"),
-            F.min(F.when(F.col("_end"), F.col("frame_idx"))).alias("_end_frame"),
-        )
+        transitions.where(F.col("_start"))
         .join(last_frame, KEY)
-        .withColumn("end_frame", F.coalesce(F.col("_end_frame"), F.col("_last_frame")))
+        .select(KEY, F.col("frame_idx").alias("start_frame"),
+                F.coalesce(F.col("_next"), F.col("_last_frame")).alias("end_frame"))
     )
     half = hop_s / 2.0
     regions = bounds.select(

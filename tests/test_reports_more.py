@@ -93,3 +93,19 @@ def test_cross_validation_box_plot_published_case(spark):
     assert (r.fine_tuning, r.language_model, r.n) == ("<1 minute", "None", 10)
     assert (r.lower, r.middle, r.upper) == pytest.approx((17.3, 18.65, 18.775))
     assert (r.ymin, r.ymax, r.n_outliers) == pytest.approx((16.7, 19.5, 0))
+
+
+def test_binarize_fills_gaps_and_drops_short_regions(spark, sf001):
+    fs = spark.read.parquet(os.path.join(sf001, "frame_scores.parquet"))
+    base = segment.binarize_scores(fs).toPandas()
+    got = segment.binarize_scores(fs, min_on=0.2, min_off=0.1, block_frames=50).toPandas()
+    want = []
+    for rid, g in base.sort_values("start_frame").groupby("recording_id"):
+        merged = []
+        for r in g.itertuples():
+            if merged and r.start_s - merged[-1][3] < 0.1:
+                merged[-1] = (merged[-1][0], r.end_frame, merged[-1][2], r.end_s)
+            else:
+                merged.append((r.start_frame, r.end_frame, r.start_s, r.end_s))
+        want += [(rid, a, b) for a, b, s, e in merged if e - s >= 0.2]
+    assert sorted(zip(got.recording_id, got.start_frame, got.end_frame)) == sorted(want)
