@@ -95,7 +95,7 @@ def training_subsets(spark: SparkSession, root: str, percents=(100, 80, 60, 40,
     total = ex.agg(F.sum((F.col("duration_s") * 1e9).cast("long"))).first()[0] or 0
     pct = F.explode(F.array(*[F.lit(int(p)) for p in percents])).alias("percent")
     rows = ex.select("path", "duration_s", "_before", pct)
-    keep = (F.col("percent") >= 100) | (F.col("_before") < F.col("percent") * F.lit(total) / 100.0)
+    keep = (F.col("percent") >= 100) | (F.col("_before") < F.col("percent").cast("double") * F.lit(float(total)) / 100.0)
     subsets = rows.where(keep).select(F.col("percent").cast("int").alias("percent"), "path", "duration_s")
     path = output_path(spark, out, "training_subsets")
     (subsets.select("percent", "path").write.mode("errorifexists").partitionBy("percent")
