@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from speechframe.operators import audio, models, prep
@@ -109,8 +110,9 @@ def test_pad_batches_worked_case(spark):
     assert got["a"].attention_mask == [1, 0] and got["a"].input_values == [0.5, 0.0]
 
 
-def test_training_subsets_laws(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
+def test_training_subsets_laws(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
     got = jobs.training_subsets(spark, root).toPandas()
     total = got[got.percent == 100].duration_s.sum()
     order = None
