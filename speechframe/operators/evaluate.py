@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechframe.functions.edit import char_edit_distance, word_edit_distance
+from speechframe.functions.joins import join_small
 from speechframe.functions.numeric import round_half_even
 from speechframe.functions.scan import running_max, running_sum, with_block
 from speechframe.functions.text import base_name, collapse_spaces, strip_ws, words
@@ -43,8 +44,10 @@ def scoring_pairs(hypotheses: DataFrame, manifests: DataFrame, lowercase: bool =
             .select(F.col("split").alias("testset"), "path", "sentence").distinct())
     hyps = hypotheses.select(*MODEL_KEY, "path", "transcription").distinct()
     runs = hyps.select(*MODEL_KEY).distinct()
+    # Few test sets but many references each: joining on the test set would
+    # put a whole test set in one task, so the small runs table is broadcast.
     return (
-        runs.join(refs, "testset")
+        join_small(refs, runs, "testset")
         .join(hyps, [*MODEL_KEY, "path"], "left")
         .select(*MODEL_KEY, "path",
                 prepare(F.col("sentence"), lowercase).alias("reference"),

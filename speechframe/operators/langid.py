@@ -297,7 +297,9 @@ def score_with_coefficients(test_rows: DataFrame, coefs: DataFrame) -> DataFrame
     the language of the largest linear score.  Returns ``i, k, clip_id,
     truth, predicted``."""
     dot = F.aggregate(F.zip_with("embedding", "coef", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    scores = test_rows.join(coefs, "i").select(
+    # Coefficient rows are wide (one embedding-sized vector each): broadcast
+    # only a bounded number of them.
+    scores = join_small(test_rows, coefs, "i", max_rows=20_000).select(
         "i", "k", "clip_id", F.col("truth"), F.col("lang"), (dot + F.col("intercept")).alias("_s"))
     return scores.groupBy("i", "k", "clip_id", "truth").agg(
         F.min_by("lang", F.struct(-F.col("_s"), F.col("lang"))).alias("predicted"))

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speechframe.functions.joins import join_small
 from speechframe.functions.text import words
 from speechframe.session import cut_lineage
 
@@ -115,7 +116,9 @@ def estimate_lm(counts: DataFrame) -> DataFrame:
     # Bigram level: per-context totals joined back, then the unigram of the word.
     ctx = bigrams.groupBy("h").agg(F.sum("c").cast("double").alias("S_h"),
                                    F.sum(_discount_of(F.col("c"), d_bi)).alias("D_h"))
-    bi = (bigrams.join(ctx, "h").join(uni.withColumnRenamed("p", "p_w"), "w", "left")
+    # "<s>" heads a bigram on every line; the per-history totals are broadcast
+    # when their measured size allows, so that hot history never lands in one task.
+    bi = (join_small(bigrams, ctx, "h").join(uni.withColumnRenamed("p", "p_w"), "w", "left")
           .select("h", "w", ((F.col("c") - _discount_of(F.col("c"), d_bi)) / F.col("S_h")
                              + F.col("D_h") / F.col("S_h") * F.coalesce(F.col("p_w"), F.lit(0.0))).alias("p")))
     backoff = ctx.select(F.col("h").alias("w"), F.log10(F.col("D_h") / F.col("S_h")).alias("bo"))
