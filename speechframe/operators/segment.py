@@ -48,11 +48,15 @@ def resolve_frames(frame_scores: DataFrame, block_frames: int = DEFAULT_BLOCK_FR
 
     Rows are first hash-partitioned by ``(recording_id, block)``; the
     de-duplication and every later scan window reuse that partitioning, so the
-    frame rows are shuffled exactly once.
+    frame rows are shuffled exactly once.  The partition count follows the
+    input (at least one partition per scan split, about 128 MB each), so the
+    shuffle grows with the table instead of using a fixed default.
     """
+    spark = frame_scores.sparkSession
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), frame_scores.rdd.getNumPartitions())
     blocked = with_block(frame_scores.select(KEY, "frame_idx", "prob"), "frame_idx", block_frames)
     return (
-        blocked.repartition(KEY, BLOCK)
+        blocked.repartition(n_parts, KEY, BLOCK)
         .groupBy(KEY, BLOCK, "frame_idx")
         .agg(F.max(F.coalesce(F.col("prob"), F.lit(0.0))).alias("prob"))
     )

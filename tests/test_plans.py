@@ -50,7 +50,7 @@ def test_frames_are_shuffled_once_by_block(spark, sf001):
     assert "isFinalPlan=true" in plan
     final = plan.split("== Initial Plan ==")[0]
     frame_shuffles = [line for line in final.splitlines()
-                      if "REPARTITION_BY_COL" in line and "Reused" not in line]
+                      if "REPARTITION_BY" in line and "Reused" not in line]
     assert len(frame_shuffles) == 1, frame_shuffles
 
 
