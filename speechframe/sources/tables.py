@@ -32,12 +32,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
             raise SchemaMismatch(f"{name}.{field.name}: stored {got.simpleString()}, declared {field.dataType.simpleString()}")
     return df.select(*[F.col(f.name) for f in declared.fields])
 
-
-def corpus(spark: SparkSession, root: str):
-    """A small accessor: ``corpus(spark, root).annotations`` and so on."""
-
-    class _Corpus:
-        def __getattr__(self, name: str) -> DataFrame:
-            return read_table(spark, root, name)
-
-    return _Corpus()
