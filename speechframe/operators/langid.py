@@ -314,18 +314,25 @@ def score_with_coefficients(test_rows: DataFrame, coefs: DataFrame) -> DataFrame
 LSH_BANDS, LSH_BITS = 6, 20
 
 
-def _signature_udf(dim: int, bands: int, bits: int, seed: int):
+def _signature_udf(dim: int, bands: int, bits: int, seed: int, cell: float):
     from pyspark.sql.functions import pandas_udf
 
-    planes = np.random.default_rng(seed).standard_normal((dim, bands * bits))
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((dim, bands * bits))
+    direction = rng.standard_normal(dim)
+    direction /= np.linalg.norm(direction)
     weights = (1 << np.arange(bits)).astype(np.int64)
 
-    @pandas_udf(T.ArrayType(T.LongType()))
-    def signature(emb: pd.Series) -> pd.Series:
+    @pandas_udf(T.StructType([T.StructField("bands", T.ArrayType(T.LongType())),
+                              T.StructField("cell", T.LongType())]))
+    def signature(emb: pd.Series) -> pd.DataFrame:
         x = np.vstack(emb.to_numpy()).astype(np.float64)
         b = (x @ planes > 0).reshape(len(x), bands, bits).astype(np.int64)
         keys = (b * weights).sum(axis=2) + (np.arange(bands) << bits)
-        return pd.Series(list(keys))
+        norms = np.linalg.norm(x, axis=1)
+        unit = x / np.where(norms > 0, norms, 1.0)[:, None]
+        cells = np.floor(unit @ direction / cell).astype(np.int64)
+        return pd.DataFrame({"bands": list(keys), "cell": cells})
 
     return signature
 
@@ -339,8 +346,13 @@ def near_duplicate_clips(clips: DataFrame, min_cosine: float = 0.999, dim: int |
     and the array itself); all their pairs are reported, and one
     representative per distinct embedding enters the candidate search, so a
     hot group of copies never forms a hot LSH bucket.  Candidates share a band
-    of random-hyperplane signature bits; every candidate's cosine is then
-    computed exactly.  Returns ``clip_a, clip_b, lang_a, lang_b, cosine``.
+    of random-hyperplane signature bits and lie in the same or adjacent cells
+    of a random projection of the unit vectors: two unit vectors with cosine
+    ``c`` are ``sqrt(2 - 2c)`` apart, so their projections differ by no more
+    than that and the cell width loses no qualifying pair while keeping a
+    bucket of merely similar clips from pairing all its members.  Every
+    candidate's cosine is then computed exactly.
+    Returns ``clip_a, clip_b, lang_a, lang_b, cosine``.
     """
     rows = clips.where(F.col("embedding").isNotNull()).select("clip_id", "lang", "embedding")
     rows = rows.withColumn("_e", F.xxhash64("embedding"))
@@ -351,11 +363,14 @@ def near_duplicate_clips(clips: DataFrame, min_cosine: float = 0.999, dim: int |
     if dim is None:
         first = rows.select(F.size("embedding")).first()
         dim = first[0] if first else 0
-    sig = _signature_udf(dim, bands, bits, seed)
-    keyed = distinct.select("_rep", "embedding", F.explode(sig(F.col("embedding"))).alias("_band"))
-    a = keyed.select(F.col("_rep").alias("ra"), "_band")
-    b = keyed.select(F.col("_rep").alias("rb"), "_band")
-    cand = a.join(b, "_band").where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
+    width = math.sqrt(max(2.0 - 2.0 * min_cosine, 0.0)) or 1e-9
+    sig = _signature_udf(dim, bands, bits, seed, width)
+    signed = distinct.select("_rep", sig(F.col("embedding")).alias("_sig"))
+    keyed = signed.select("_rep", F.col("_sig.cell").alias("_cell"), F.explode("_sig.bands").alias("_band"))
+    a = keyed.select(F.col("_rep").alias("ra"), "_band", "_cell")
+    b = keyed.select(F.col("_rep").alias("rb"), "_band",
+                     F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)).alias("_cell"))
+    cand = a.join(b, ["_band", "_cell"]).where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
     emb = distinct.select("_rep", "embedding")
     ea = emb.select(F.col("_rep").alias("ra"), F.col("embedding").alias("va"))
     eb = emb.select(F.col("_rep").alias("rb"), F.col("embedding").alias("vb"))
