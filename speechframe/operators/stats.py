@@ -4,8 +4,8 @@
 (BCa, Efron 1987) interval, treating the group's rows as the bootstrap
 replicates.  The moments are aggregates; the normal CDF and its inverse run
 in a vectorised pandas UDF on one row per group; the quantile at the
-group-specific level is read from cumulative counts of the group's distinct
-values, so no group is ever sorted in one task as a whole.
+group-specific level is read from cumulative counts over bins of each
+group's values, so no group is ever sorted in one task as a whole.
 """
 
 from __future__ import annotations
@@ -40,23 +40,46 @@ def _bca_levels(share_below: pd.Series, s2: pd.Series, s3: pd.Series, level: pd.
     return pd.DataFrame({"p_lo": lo, "p_hi": hi})
 
 
-def quantiles_at(values: DataFrame, group: list[str], value: str, levels: DataFrame) -> DataFrame:
+#: Bins per group for locating order statistics (approximately equal-frequency).
+QUANTILE_BINS = 256
+
+
+def quantiles_at(values: DataFrame, group: list[str], value: str, levels: DataFrame,
+                 bins: int = QUANTILE_BINS, accuracy: int = 100_000) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group at per-group
     levels.  ``levels`` holds the group columns, ``n`` (rows of the group) and
     one or more ``q_*`` level columns.  Position ``1 + (n - 1) q`` between order
     statistics, as in the usual sample quantile (type 7).
+
+    Order statistics are found in two steps so that no group is ranked whole
+    in one task: approximate equal-frequency bin edges per group place each
+    distinct value in one of ``bins`` bins; cumulative counts over the bins
+    (a window over at most ``bins`` rows per group) locate the bin holding
+    each wanted position; only those bins' distinct values are ranked.
     Returns the group columns with ``x_*`` for each ``q_*``."""
     qcols = [c for c in levels.columns if c.startswith("q_")]
     counts = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    fractions = [i / bins for i in range(1, bins)]
+    edges = values.groupBy(*group).agg(F.percentile_approx(value, fractions, accuracy).alias("_edges"))
+    binned = counts.join(edges, group).withColumn(
+        "_bin", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    per_bin = binned.groupBy(*group, "_bin").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    per_bin = per_bin.withColumn("_bhi", F.sum("_bc").over(w)).withColumn("_blo", F.col("_bhi") - F.col("_bc"))
     targets = levels.select(*group, F.explode(F.array(*[
         F.struct(F.lit(q).alias("q"), (F.lit(1.0) + (F.col("n") - 1) * F.col(q)).alias("pos")) for q in qcols
     ])).alias("_t")).select(*group, "_t.q", "_t.pos").where(F.col("pos").isNotNull())
     needed = targets.select(*group, "q", "pos", F.explode(F.array(
         F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("_j")).distinct()
-    picked = (needed.join(ranked, group)
-              .where((F.col("_j") > F.col("_lo")) & (F.col("_j") <= F.col("_hi")))
+    located = (needed.join(per_bin, group)
+               .where((F.col("_j") > F.col("_blo")) & (F.col("_j") <= F.col("_bhi")))
+               .select(*group, "q", "pos", "_j", "_bin", "_blo"))
+    wanted_bins = located.select(*group, "_bin").distinct()
+    inside = binned.join(wanted_bins, [*group, "_bin"], "left_semi")
+    wb = Window.partitionBy(*group, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_hi", F.sum("_c").over(wb)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    picked = (located.join(ranked, [*group, "_bin"])
+              .where((F.col("_j") - F.col("_blo") > F.col("_lo")) & (F.col("_j") - F.col("_blo") <= F.col("_hi")))
               .select(*group, "q", "pos", "_j", F.col(value).alias("_x")))
     interp = picked.groupBy(*group, "q", "pos").agg(
         F.min_by("_x", "_j").alias("_x1"), F.max_by("_x", "_j").alias("_x2"))

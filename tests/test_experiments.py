@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -43,3 +44,22 @@ def test_report_labels_and_constant_group(spark, sf001):
     got = {r.k: r for r in mean_with_bca(df, "f1", ["experiment", "k"]).collect()}
     assert (got[1].mean, got[1].conf_l, got[1].conf_u) == (0.5, 0.5, 0.5)
     assert got[2].conf_l == 0.1
+
+
+@pytest.mark.parametrize("bins", [2, 7, 256])
+def test_quantiles_at_matches_sorted_lists(spark, bins):
+    from speechframe.operators.stats import quantiles_at
+    rng = np.random.default_rng(11)
+    rows, levels = [], []
+    for g, n in (("a", 997), ("b", 3), ("c", 1)):
+        xs = np.round(rng.normal(size=n), 2)
+        xs[: n // 3] = 0.25
+        rows += [(g, float(x)) for x in xs]
+        levels.append((g, n, float(rng.random()), float(rng.choice([0.0, 1.0, 0.5]))))
+    vals = spark.createDataFrame(rows, "g string, x double")
+    lv = spark.createDataFrame(levels, "g string, n long, q_lo double, q_hi double")
+    got = {r.g: r for r in quantiles_at(vals, ["g"], "x", lv, bins=bins).collect()}
+    for g, n, lo, hi in levels:
+        xs = [x for gg, x in rows if gg == g]
+        assert got[g].x_lo == pytest.approx(bf.quantile7(xs, lo), abs=1e-12)
+        assert got[g].x_hi == pytest.approx(bf.quantile7(xs, hi), abs=1e-12)
