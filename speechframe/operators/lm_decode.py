@@ -128,8 +128,8 @@ def lm_scores(candidates: DataFrame, model: DataFrame, text_col: str = "text") -
     p_unk = unk_row[0] if unk_row else -99.0
     uw = uni.select(F.col("w"), "p_w")
     uh = uni.select(F.col("w").alias("h"), F.col("bo_w").alias("bo_h"))
-    scored = (distinct.join(uw, "w", "left").join(uh, "h", "left")
-              .join(bi, F.concat_ws(" ", distinct["h"], distinct["w"]) == bi["hw"], "left"))
+    scored = (join_small(join_small(distinct, uw, "w", "left"), uh, "h", "left")
+              .join(bi, F.concat_ws(" ", F.col("h"), F.col("w")) == bi["hw"], "left"))
     s = (F.when(F.col("p_hw").isNotNull(), F.col("p_hw"))
          .otherwise(F.coalesce(F.col("bo_h"), F.lit(0.0)) + F.coalesce(F.col("p_w"), F.lit(p_unk))))
     pair_scores = scored.select("h", "w", s.alias("_s"))

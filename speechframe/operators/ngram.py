@@ -118,7 +118,7 @@ def estimate_lm(counts: DataFrame) -> DataFrame:
                                    F.sum(_discount_of(F.col("c"), d_bi)).alias("D_h"))
     # "<s>" heads a bigram on every line; the per-history totals are broadcast
     # when their measured size allows, so that hot history never lands in one task.
-    bi = (join_small(bigrams, ctx, "h").join(uni.withColumnRenamed("p", "p_w"), "w", "left")
+    bi = (join_small(join_small(bigrams, ctx, "h"), uni.withColumnRenamed("p", "p_w"), "w", "left")
           .select("h", "w", ((F.col("c") - _discount_of(F.col("c"), d_bi)) / F.col("S_h")
                              + F.col("D_h") / F.col("S_h") * F.coalesce(F.col("p_w"), F.lit(0.0))).alias("p")))
     backoff = ctx.select(F.col("h").alias("w"), F.log10(F.col("D_h") / F.col("S_h")).alias("bo"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechframe.functions.joins import join_small
 from speechframe.functions.text import clean_transcript, words
 from speechframe.operators import ngram
 from speechframe.operators.evaluate import TESTSET_PATTERN
@@ -67,8 +68,10 @@ def sentence_scores(model: DataFrame, sentences: DataFrame) -> DataFrame:
     uni = model.where(F.col("n") == 1).select(F.col("ngram").alias("w"), F.col("log10_prob").alias("p_w"))
     hist = model.where(F.col("n") == 1).select(F.col("ngram").alias("h"), F.col("log10_backoff").alias("bo_h"))
     bi = model.where(F.col("n") == 2).select(F.col("ngram").alias("hw"), F.col("log10_prob").alias("p_hw"))
-    j = (counted.join(uni, "w", "left").join(hist, "h", "left")
-         .join(bi, F.concat_ws(" ", counted["h"], counted["w"]) == bi["hw"], "left"))
+    # Every sentence starts with <s> and ends with </s>: the unigram lookups
+    # are broadcast when their measured size allows.
+    j = (join_small(join_small(counted, uni, "w", "left"), hist, "h", "left")
+         .join(bi, F.concat_ws(" ", F.col("h"), F.col("w")) == bi["hw"], "left"))
     oov = F.col("p_w").isNull()
     score = (F.when(oov, F.lit(None))
              .when(F.col("p_hw").isNotNull(), F.col("p_hw"))
