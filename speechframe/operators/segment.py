@@ -272,3 +272,25 @@ def speech_summary(frame_scores: DataFrame, recordings: DataFrame, **binarize_ar
             "site",
         )
     )
+
+
+def frame_coverage(frame_scores: DataFrame, recordings: DataFrame, frame_samples: int = FRAME_SAMPLES) -> DataFrame:
+    """How completely each recording of known length is scored: frames
+    expected from its 16 kHz length, distinct frames present, rows beyond one
+    per frame (re-scored edges), and the share of expected frames present.
+    Frames are counted per ``(recording_id, frame_idx)`` first, so a long
+    recording is spread over many tasks.
+    Returns ``recording_id, expected_frames, present_frames, duplicate_rows, coverage``."""
+    per_frame = frame_scores.groupBy(KEY, "frame_idx").agg(F.count(F.lit(1)).alias("_rows"))
+    lengths = audio_length_16k(recordings).withColumn(
+        "expected_frames", F.ceil(F.col("length") / F.lit(frame_samples)).cast("long"))
+    seen = (per_frame.join(lengths.select(KEY, "expected_frames"), KEY)
+            .groupBy(KEY).agg(
+                F.sum(F.when(F.col("frame_idx") < F.col("expected_frames"), 1).otherwise(0)).alias("_in_range"),
+                F.sum(F.col("_rows") - 1).alias("_dups")))
+    return (lengths.join(seen, KEY, "left")
+            .select(KEY, "expected_frames",
+                    F.coalesce(F.col("_in_range"), F.lit(0)).cast("long").alias("present_frames"),
+                    F.coalesce(F.col("_dups"), F.lit(0)).cast("long").alias("duplicate_rows"))
+            .withColumn("coverage", F.when(F.col("expected_frames") > 0,
+                                           F.col("present_frames") / F.col("expected_frames"))))

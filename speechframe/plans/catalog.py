@@ -69,3 +69,5 @@ JOBS.update({
 JOBS.update({"ctc_lm_decode": asr.ctc_lm_decode, "decode_and_score_lm": asr.decode_and_score_lm})
 
 JOBS.update({"transcription_backlog": corpus.transcription_backlog})
+
+JOBS.update({"frame_coverage": corpus.frame_coverage})

@@ -191,3 +191,8 @@ def classification_scores(spark: SparkSession, root: str) -> DataFrame:
 def transcription_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per site: segmented recordings still without any transcript, and their speech time."""
     return reports.transcription_backlog(_t(spark, root, "annotations"), _t(spark, root, "recordings"))
+
+
+def frame_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per recording of known length: expected and present frames, re-scored duplicates and coverage."""
+    return segment.frame_coverage(_t(spark, root, "frame_scores"), _t(spark, root, "recordings"))
