@@ -279,3 +279,21 @@ def transcription_backlog(annotations: DataFrame, recordings: DataFrame, vad_tie
     waiting = speech.join(transcribed, KEY, "left_anti").join(recordings.select(KEY, "site"), KEY, "left")
     return waiting.groupBy("site").agg(F.count(F.lit(1)).alias("n_recordings"),
                                        F.sum("vad_ms").cast("long").alias("vad_ms"))
+
+
+def language_share_by_month(annotations: DataFrame, recordings: DataFrame, tier: str = "_sli") -> DataFrame:
+    """Per site, month of recording and language label (trimmed, lower-cased):
+    labelled regions, their time, and the share of that site-month's labelled
+    time, to watch labelling drift as sessions arrive.  Recordings without a
+    recording time form their own (null) month.
+    Returns ``site, month, label, n_regions, total_ms, share``."""
+    rows = (annotations.where((F.col("tier") == tier) & F.col("value").isNotNull()
+                              & (F.col("end_ms") > F.col("start_ms"))).distinct()
+            .join(recordings.select(KEY, "site", F.date_trunc("month", F.col("recorded_at")).alias("month")), KEY, "left")
+            .select("site", F.col("month").cast("timestamp_ntz").alias("month"),
+                    normalized_label(F.col("value")).alias("label"), (F.col("end_ms") - F.col("start_ms")).alias("d")))
+    per = rows.groupBy("site", "month", "label").agg(F.count(F.lit(1)).alias("n_regions"),
+                                                     F.sum("d").alias("total_ms"))
+    # One row per (site, month, label): a window by site and month is small.
+    month_ms = F.sum("total_ms").over(Window.partitionBy("site", "month"))
+    return per.select("site", "month", "label", "n_regions", "total_ms", (F.col("total_ms") / month_ms).alias("share"))

@@ -71,3 +71,5 @@ JOBS.update({"ctc_lm_decode": asr.ctc_lm_decode, "decode_and_score_lm": asr.deco
 JOBS.update({"transcription_backlog": corpus.transcription_backlog})
 
 JOBS.update({"frame_coverage": corpus.frame_coverage})
+
+JOBS.update({"language_share_by_month": corpus.language_share_by_month})

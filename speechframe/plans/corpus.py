@@ -196,3 +196,8 @@ def transcription_backlog(spark: SparkSession, root: str) -> DataFrame:
 def frame_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per recording of known length: expected and present frames, re-scored duplicates and coverage."""
     return segment.frame_coverage(_t(spark, root, "frame_scores"), _t(spark, root, "recordings"))
+
+
+def language_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, month and language label: labelled speech time and its share of the site-month."""
+    return reports.language_share_by_month(_t(spark, root, "annotations"), _t(spark, root, "recordings"))
