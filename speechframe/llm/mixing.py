@@ -70,7 +70,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[int, float], t
     picked = (labels.filter(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", F.col("domain").cast("int")).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(MAX_LABELLED))
     sample = docs.join(F.broadcast(picked), "doc_id").select("domain", "text").mapInArrow(with_features, "domain int, features array<double>").toArrow()
-    x = np.array(sample["features"].to_pylist(), dtype=float).reshape(len(sample), -1)
+    x = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, SIZE)
     y = np.searchsorted(domains, sample["domain"].to_numpy())
     order = np.lexsort([*x.T, y]) if len(x) else []
     mean, scale, w = fit_domains(x[order], y[order], len(domains))

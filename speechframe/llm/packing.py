@@ -2,10 +2,9 @@
 
 Documents are cut only if they are longer than a sequence.  Pieces are dealt to
 groups of bounded size and packed best-fit decreasing.  A lower bound from
-dual-feasible functions certifies each group: no packing of it needs fewer
-sequences.  Groups above their bound, and what lies in sequences that are not
-full, are exchanged and packed again until the whole table is certified or a
-round no longer helps.
+dual-feasible functions then certifies the round: no packing needs fewer
+sequences.  While there is a gap, the groups exchange the pieces of all sequences that
+are not full, and pack them again in fewer groups.
 """
 
 from __future__ import annotations
@@ -103,20 +102,18 @@ def _packed(size: int, round_: int):
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
         lengths = rows["length"].to_numpy()
         bins, places = best_fit_decreasing(lengths, size)
-        bound = fewest_bins(np.bincount(lengths, minlength=size + 1), size)
         fill = np.bincount(bins, weights=lengths)
-        certified = len(fill) == bound
-        return rows.drop(columns="_group").assign(sequence_id=(round_ << 56) + (int(key[0]) << 24) + bins, offset=places, final=certified & (fill[bins] == size))
+        return rows.drop(columns="_group").assign(sequence_id=(round_ << 56) + (int(key[0]) << 24) + bins, offset=places, final=fill[bins] == size)
     return pack
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE, group: int = GROUP) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``size`` tokens.
 
-    In each round, full sequences of certified groups are final; the other pieces
-    are dealt anew, to fewer groups.  The rounds end when all pieces lie in one
-    certified group, when the whole table meets its lower bound, or when a round
-    saves no sequence; the better of the last two packings is kept.
+    In each round, full sequences are final; the other pieces are dealt anew, to
+    fewer groups.  The rounds end when the pieces fit one group, when they meet
+    their lower bound, or when a round saves no sequence; the better of the last
+    two packings is kept.
     """
     columns = pieces.columns
     full = pieces.filter(F.col("length") == size).withColumns({

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.llm.features import feature_matrix, with_features
+from speechframe.llm.features import SIZE, feature_matrix, with_features
 
 #: Labelled documents that the model is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -80,9 +80,7 @@ def fit_preferences(x: np.ndarray, y: np.ndarray, seed: int = 7) -> PreferenceMo
 
 def train_preferences(docs: DataFrame, labels: DataFrame, size: int = MAX_LABELLED) -> PreferenceModel:
     rows = labelled_sample(docs, labels, size).toArrow()  # `size` rows at most
-    x = np.array(rows["features"].to_pylist(), dtype=float).reshape(len(rows), -1)
-    if not len(rows):
-        x = feature_matrix(pa.array([], pa.string()))
+    x = np.array(rows["features"].to_pylist(), dtype=float).reshape(-1, SIZE)
     order = np.lexsort([*x.T, rows["quality"].to_numpy()]) if len(rows) else []
     return fit_preferences(x[order], rows["quality"].to_numpy()[order])
 

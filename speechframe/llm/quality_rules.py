@@ -33,7 +33,7 @@ PRIOR_DOCUMENTS = 50.0
 #: (five degrees of freedom) for one in ten million.
 CUTOFF = 41.0
 #: Smallest standard deviation of each statistic that counts as real spread.
-FLOORS = {"log_words": 0.3, "log_word_length": 0.08, "log_symbols": 0.5, "log_dup_lines": 0.5, "log_repeats": 0.5}
+FLOORS = {"log_words": 0.3, "log_word_length": 0.08, "log_symbols": 0.5, "log_dup_lines": 1.0, "log_repeats": 1.0}
 
 
 def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
