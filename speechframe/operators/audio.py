@@ -55,8 +55,10 @@ def attach_audio(manifest: DataFrame, audio: DataFrame, suffix: str = ".wav") ->
     """Each distinct manifest ``(split, path)`` with its channel-0 samples and
     rate (recording id = path without its final ``.wav``).  Paths without
     audio give no row.  Returns ``split, path, sample_rate, n_samples, samples``."""
-    clips = assemble(dedupe_chunks(audio.where(F.col("channel") == 0)), ["recording_id"])
     wanted = manifest.select("split", "path").distinct().withColumn("recording_id", strip_suffix(F.col("path"), suffix))
+    # Long sessions that no manifest row names are never put together.
+    chunks = audio.where(F.col("channel") == 0).join(wanted.select("recording_id"), "recording_id", "left_semi")
+    clips = assemble(dedupe_chunks(chunks), ["recording_id"])
     return wanted.join(clips, "recording_id").select("split", "path", "sample_rate", "n_samples", "samples")
 
 
@@ -219,13 +221,15 @@ def resample_audio(audio: DataFrame, rate: int = TARGET_RATE, zeros: int = SINC_
 
 
 def mix_channels(audio: DataFrame) -> DataFrame:
-    """Average the channels of chunks that share a start (mono input for models)."""
+    """Average the channels of chunks that share a start (mono input for models).
+    Where a channel's chunk ends early, it counts as silence."""
+    longest = F.array_max(F.transform("_ch", lambda ch: F.size(ch)))
     return (dedupe_chunks(audio).groupBy("recording_id", "sample_rate", "start_sample")
             .agg(F.collect_list("samples").alias("_ch"))
             .select("recording_id", F.lit(0).alias("channel"), "sample_rate", "start_sample",
-                    F.when(F.size("_ch") == 1, F.col("_ch")[0]).otherwise(
-                        F.transform(F.col("_ch")[0], lambda x, i: F.aggregate(
-                            F.col("_ch"), F.lit(0.0), lambda acc, ch: acc + F.coalesce(ch[i], F.lit(0.0)).cast("double"))
+                    F.when((F.size("_ch") == 1) | (longest == 0), F.col("_ch")[0]).otherwise(
+                        F.transform(F.sequence(F.lit(0), longest - 1), lambda i: F.aggregate(
+                            F.col("_ch"), F.lit(0.0), lambda acc, ch: acc + F.coalesce(F.get(ch, i), F.lit(0.0)).cast("double"))
                             / F.size("_ch")).cast("array<float>")).alias("samples")))
 
 

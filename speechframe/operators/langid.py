@@ -138,7 +138,8 @@ def kshot_sample(splits: DataFrame, ks=DEFAULT_KS, seed: int = DEFAULT_SEED, che
     train = splits.where(~F.col("is_test")).select("i", "clip_id", "lang")
     positive = [k for k in ks if k >= 0]
     if check and positive:
-        fewest = train.groupBy("i", "lang").agg(F.count(F.lit(1)).alias("n")).agg(F.min("n")).first()[0]
+        # Counted over all rows, so that a language whose clips are all test rows counts as having none.
+        fewest = splits.groupBy("i", "lang").agg(F.count_if(~F.col("is_test")).alias("n")).agg(F.min("n")).first()[0]
         if fewest is not None and fewest < max(positive):
             raise NotEnoughClips(f"a language has {fewest} training clips, fewer than k = {max(positive)}")
     out = None

@@ -47,43 +47,59 @@ def _logsumexp(a: float, b: float) -> float:
     return m + math.log(math.exp(a - m) + math.exp(b - m))
 
 
-#: Tokens below this log-probability in a frame are not extended (the best is always kept).
-TOKEN_MIN_LOGP = -5.0
-#: Prefixes this far below the best one are dropped after each frame.
-BEAM_PRUNE_LOGP = -10.0
-
-
-def prefix_beam_search(logp: np.ndarray, blank: int, beam: int, token_min_logp: float = TOKEN_MIN_LOGP,
-                       beam_prune_logp: float = BEAM_PRUNE_LOGP) -> list[tuple[tuple, float]]:
+def prefix_beam_search(logp: np.ndarray, blank: int, beam: int) -> list[tuple[tuple, float]]:
     """The ``beam`` best CTC label prefixes of one utterance with their
-    acoustic log-probability (sum over alignments), best first."""
-    beams = {(): (0.0, -math.inf)}
-    for frame in logp:
-        keep = np.nonzero((frame >= token_min_logp) | (frame == frame.max()))[0]
-        nxt: dict[tuple, list[float]] = {}
-
-        def add(prefix, pb, pnb):
-            cur = nxt.setdefault(prefix, [-math.inf, -math.inf])
-            cur[0] = _logsumexp(cur[0], pb)
-            cur[1] = _logsumexp(cur[1], pnb)
-
-        for prefix, (pb, pnb) in beams.items():
-            total = _logsumexp(pb, pnb)
-            last = prefix[-1] if prefix else None
-            for c in keep:
-                p = float(frame[c])
-                if c == blank:
-                    add(prefix, total + p, -math.inf)
-                elif c == last:
-                    add(prefix, -math.inf, pnb + p)
-                    add(prefix + (int(c),), -math.inf, pb + p)
-                else:
-                    add(prefix + (int(c),), -math.inf, total + p)
-        ranked = sorted(((k, v, _logsumexp(*v)) for k, v in nxt.items()), key=lambda kvs: -kvs[2])[:beam]
-        best = ranked[0][2]
-        beams = {k: (v[0], v[1]) for k, v, total in ranked if total >= best + beam_prune_logp}
-    out = [(k, _logsumexp(*v)) for k, v in beams.items()]
-    return sorted(out, key=lambda kv: -kv[1])
+    acoustic log-probability (sum over alignments), best first.
+
+    Each frame extends all prefixes by all tokens at once; only the beam width
+    drops any.  Prefixes are nodes of a tree, so that one reached by extension
+    is recognised when it is in the beam already.
+    """
+    parents, tokens = [-1], [-1]
+    children: dict[tuple[int, int], int] = {}
+    nodes = np.zeros(1, int)
+    ends_blank, ends_token = np.zeros(1), np.full(1, -np.inf)
+    for frame in logp.astype(np.float64):
+        total = np.logaddexp(ends_blank, ends_token)
+        last = np.array([tokens[n] for n in nodes])
+        rows = np.flatnonzero(last >= 0)
+        grown = total[:, None] + frame
+        grown[rows, last[rows]] = ends_blank[rows] + frame[last[rows]]  # a repeat needs a blank in between
+        grown[:, blank] = -np.inf
+        same_blank = total + frame[blank]
+        same_token = np.full(len(nodes), -np.inf)
+        same_token[rows] = ends_token[rows] + frame[last[rows]]
+        place = {n: i for i, n in enumerate(nodes.tolist())}
+        for i in rows.tolist():
+            j = place.get(parents[nodes[i]])
+            if j is not None:
+                same_token[i] = np.logaddexp(same_token[i], grown[j, last[i]])
+                grown[j, last[i]] = -np.inf
+        scores = np.concatenate([np.logaddexp(same_blank, same_token), grown.ravel()])
+        best = np.argsort(-scores, kind="stable")[:beam]
+        best = best[scores[best] > -np.inf]
+        stay, new = best[best < len(nodes)], best[best >= len(nodes)] - len(nodes)
+        fresh = []
+        for i, c in zip((new // len(frame)).tolist(), (new % len(frame)).tolist()):
+            key = (int(nodes[i]), c)
+            if key not in children:
+                children[key] = len(parents)
+                parents.append(key[0])
+                tokens.append(c)
+            fresh.append(children[key])
+        ends_blank = np.concatenate([same_blank[stay], np.full(len(new), -np.inf)])
+        ends_token = np.concatenate([same_token[stay], grown.ravel()[new]])
+        nodes = np.concatenate([nodes[stay], np.array(fresh, int)])
+
+    def prefix(node: int) -> tuple:
+        out = []
+        while node:
+            out.append(tokens[node])
+            node = parents[node]
+        return tuple(reversed(out))
+
+    total = np.logaddexp(ends_blank, ends_token)
+    return [(prefix(int(nodes[i])), float(total[i])) for i in np.argsort(-total, kind="stable")]
 
 
 def nbest_udf(tokens: dict[int, str], blank: int, beam: int):
@@ -148,7 +164,7 @@ def ctc_lm_decode(logits: DataFrame, vocab: DataFrame, model: DataFrame, keys=("
     rows = logits.dropDuplicates(keys)
     nbest = rows.select(*keys, F.explode(nbest_udf(tokens, blank, beam)(F.col("logits"))).alias("c")).select(
         *keys, F.col("c.text").alias("text"), F.col("c.ac").alias("ac"))
-    nbest = cut_lineage(nbest.withColumn("_cand", F.xxhash64(*[F.col(k) for k in keys], F.col("text"))))
+    nbest = cut_lineage(nbest.withColumn("_cand", F.col("text")))
     lm = lm_scores(nbest.select("_cand", "text").distinct(), model)
     total = F.col("ac") + F.lit(alpha) * F.col("lm_log10") * F.lit(LN10) + F.lit(beta) * F.col("n_words")
     scored = nbest.join(lm, "_cand").withColumn("_score", total)

@@ -20,8 +20,6 @@ SPECIAL_TOKENS = ["<s>", "</s>", "<unk>", "<pad>"]
 UNK, PAD = "<unk>", "<pad>"
 #: Label value that marks padding in label arrays.
 LABEL_PAD = -100
-#: Largest vocabulary turned into a literal map.
-MAX_VOCAB = 1 << 16
 
 
 def characters(text: Column) -> Column:
@@ -59,11 +57,8 @@ def build_vocab(manifest: DataFrame, col: str = "sentence") -> DataFrame:
 
 
 def vocab_entries(vocab: DataFrame) -> list[tuple[str, int]]:
-    """The vocabulary rows, after checking that the table is a bounded
-    character vocabulary (it becomes a literal in the plans that apply it)."""
-    n = vocab.count()
-    if n > MAX_VOCAB:
-        raise ValueError(f"vocabulary of {n} tokens is larger than {MAX_VOCAB}")
+    """The vocabulary rows.  They become a literal in the plans that apply them;
+    a character vocabulary has at most one row per Unicode character."""
     return [(r["token"], int(r["id"])) for r in vocab.select("token", "id").collect()]
 
 

@@ -84,8 +84,9 @@ def training_subsets(spark: SparkSession, root: str, percents=(100, 80, 60, 40,
     The training examples are put in one seeded hash order; subset ``p`` is
     the shortest prefix whose duration reaches ``p`` % of the total.  The
     prefix sums are a block-split running sum over the hash order (blocks are
-    ranges of the hash), so no task holds the whole split.  One TSV manifest
-    per subset is written.  Returns ``percent, path, duration_s``.
+    ranges of the hash), so no task holds the whole split.  One TSV manifest of
+    path and sentence is written per subset (of a path listed with several
+    sentences, the first in order).  Returns ``percent, path, duration_s``.
     """
     ex = train_examples(spark, root).select("path", (F.col("n_samples") / F.col("sample_rate")).alias("duration_s"))
     ex = ex.withColumn("_h", F.pmod(F.xxhash64(F.lit(seed), F.col("path")), F.lit(1 << 40)))
@@ -98,7 +99,8 @@ def training_subsets(spark: SparkSession, root: str, percents=(100, 80, 60, 40,
     keep = (F.col("percent") >= 100) | (F.col("_before") < F.col("percent").cast("double") * F.lit(float(total)) / 100.0)
     subsets = rows.where(keep).select(F.col("percent").cast("int").alias("percent"), "path", "duration_s")
     path = output_path(spark, out, "training_subsets")
-    (subsets.select("percent", "path").write.mode("errorifexists").partitionBy("percent")
+    sentences = _t(spark, root, "manifests").where(F.col("split") == "train").groupBy("path").agg(F.min("sentence").alias("sentence"))
+    (subsets.select("percent", "path").join(sentences, "path").select("percent", "path", "sentence").write.mode("errorifexists").partitionBy("percent")
      .option("sep", "\t").option("header", True).csv(path))
     return subsets
 
@@ -118,10 +120,11 @@ def asr_prepare_training_set(spark: SparkSession, root: str, out: str | None = N
         os.path.join(base, "vocab.json"))
     labelled = cleaned.select("split", "path", "sentence_clean",
                               prep.encode_text(F.col("sentence_clean"), vocab).alias("labels")).distinct()
-    chunks = audio.dedupe_chunks(_t(spark, root, "audio_chunks").where(F.col("channel") == 0))
+    with_id = labelled.withColumn("recording_id", strip_suffix(F.col("path"), ".wav"))
+    chunks = audio.dedupe_chunks(_t(spark, root, "audio_chunks").where(F.col("channel") == 0)
+                                 .join(with_id.select("recording_id"), "recording_id", "left_semi"))
     normed = audio.normalize_chunks(chunks, ["recording_id"])
     clips = audio.assemble(normed, ["recording_id"])
-    with_id = labelled.withColumn("recording_id", strip_suffix(F.col("path"), ".wav"))
     joined = with_id.join(clips, "recording_id", "left")
     ok = F.col("samples").isNotNull() & (F.col("sample_rate") == audio.TARGET_RATE)
     dropped = joined.where(~ok).select("split", "path", F.when(F.col("samples").isNull(), "no_audio")

@@ -72,8 +72,12 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
 
 
+#: Chunks that a task holds at a time.
+CHUNKS_AT_ONCE = 64
+
+
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in (b.iloc[at : at + CHUNKS_AT_ONCE] for b in batches for at in range(0, len(b), CHUNKS_AT_ONCE)):
         out = []
         for r in pdf.itertuples(index=False):
             if r.sample_width != 2:
@@ -83,11 +87,11 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 raw = fh.read(r.n_chunk_frames * r.channels * 2)
             x = np.frombuffer(raw, dtype="<i2").reshape(-1, r.channels).astype(np.float32) / 32768.0
             for c in range(r.channels):
-                out.append((r.recording_id, c, r.sample_rate, r.first_frame, x[:, c].tolist()))
+                out.append((r.recording_id, c, r.sample_rate, r.first_frame, x[:, c].copy()))
         yield pd.DataFrame(out, columns=[f.name for f in AUDIO_CHUNKS.fields])
 
 
-def scan_audio(spark: SparkSession, root: str, chunk_s: float = 1.0, glob: str = "*.wav") -> DataFrame:
+def scan_audio(spark: SparkSession, root: str, chunk_s: float = 1.0, glob: str = "*.[wW][aA][vV]") -> DataFrame:
     """Read every WAV under ``root`` (recursively) into ``recording_id,
     channel, sample_rate, start_sample, samples``, one row per channel and
     chunk of ``chunk_s`` seconds (the last chunk may be shorter).

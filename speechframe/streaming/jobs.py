@@ -182,7 +182,7 @@ def stream_intake_by_week(spark: SparkSession, source: str, state: str | None =
                   os.path.join(base, "checkpoint_late"))
     hours = F.coalesce(F.col("n_samples") / F.col("sample_rate") / F.lit(3600.0), F.lit(0.0))
     weekly = (uploads.where(~late)
-              .groupBy("site", F.date_trunc("week", F.col("recorded_at")).alias("week_start"))
+              .groupBy("site", F.date_trunc("week", F.col("recorded_at")).cast("timestamp_ntz").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("n_recordings"), F.sum(hours).alias("hours")))
     weekly_path = os.path.join(base, "weekly")
 
@@ -224,18 +224,25 @@ def stream_kshot_progress(spark: SparkSession, source: str, state: str | None =
 
 def stream_tier_merge(spark: SparkSession, source: str, state: str | None = None,
                       files_per_batch: int | None = 1) -> DataFrame:
-    """Apply tier results as they arrive: each (recording, tier) group in a
-    micro-batch replaces the stored rows of that recording and tier."""
+    """Apply tier results as they arrive: all that arrives in one call replaces
+    the stored rows of the recordings and tiers it covers.
+
+    A worker's result may be spread over several files and so over several
+    micro-batches.  Every row therefore carries the number of the call that it
+    arrived in, kept in the state folder, and only rows of an older call are
+    replaced.  How a call's files are cut into batches does not matter."""
     base = _state(spark, state, "tier_merge_stream")
-    rows_path, touched_path = os.path.join(base, "rows"), os.path.join(base, "touched")
+    rows_path = os.path.join(base, "rows")
+    ddl = "recording_id string, tier string, annotation_id string, start_ms long, end_ms long, value string, delivery long"
+    # A call that follows a failed one goes on with its number, so that no half of a result is lost.
+    delivery = len(store.complete_attempts(spark, os.path.join(base, "deliveries")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch.distinct(), rows_path, batch_id)
-        store.write_batch(batch.select("recording_id", "tier").distinct(), touched_path, batch_id)
+        store.write_batch(batch.distinct().withColumn("delivery", F.lit(delivery).cast("long")), rows_path, batch_id)
 
     run_available(read_stream(spark, source, ANNOTATIONS, files_per_batch).writeStream.foreachBatch(apply),
                   os.path.join(base, "checkpoint"))
-    ddl = "recording_id string, tier string, annotation_id string, start_ms long, end_ms long, value string"
-    rows = store.read_upto(spark, rows_path, ddl)
-    touched = store.read_upto(spark, touched_path, "recording_id string, tier string")
-    return store.latest(rows, touched, ["recording_id", "tier"]).distinct()
+    store.write_batch(spark.range(1), os.path.join(base, "deliveries"), delivery)
+    rows = store.read_upto(spark, rows_path, ddl).drop("batch_id")
+    last = rows.groupBy("recording_id", "tier").agg(F.max("delivery").alias("delivery"))
+    return rows.join(last, ["recording_id", "tier", "delivery"]).drop("delivery").distinct()

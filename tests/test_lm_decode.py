@@ -23,7 +23,7 @@ def test_prefix_beam_search_sums_alignments():
     for path in itertools.product(range(3), repeat=4):
         lab = _collapse(path, 2)
         want[lab] = want.get(lab, 0.0) + math.exp(sum(logp[t, c] for t, c in enumerate(path)))
-    got = lm_decode.prefix_beam_search(logp, blank=2, beam=1000, token_min_logp=-1e9, beam_prune_logp=-1e9)
+    got = lm_decode.prefix_beam_search(logp, blank=2, beam=1000)
     assert len(got) == len(want)
     for lab, lp in got:
         assert math.exp(lp) == pytest.approx(want[lab], rel=1e-9)
