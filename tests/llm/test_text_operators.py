@@ -211,14 +211,21 @@ def test_packing_is_whole_gapless_and_certified(docs, rows):
     assert len(sequences) <= packing.fewest_bins(lengths, 128) + 1
 
 
-def test_exchange_between_groups_saves_sequences(spark):
+def test_exchange_between_groups_saves_sequences(spark, monkeypatch):
     lengths = [int(x) for x in np.random.default_rng(6).integers(1, 100, 600)]
     pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], "doc_id long, piece int, start long, length long, ids_crc32 long")
-    out = packing.pack_pieces(pieces, 100, group=60).collect()
-    fill = Counter()
-    for r in out:
-        fill[r.sequence_id] += r.length
-    assert len(out) == 600 and max(fill.values()) <= 100 and len(fill) <= packing.fewest_bins(np.bincount(lengths), 100) + 3
+
+    def sequences():
+        out = packing.pack_pieces(pieces, 100, group=60).collect()
+        fill = Counter()
+        for r in out:
+            fill[r.sequence_id] += r.length
+        assert sorted(r.doc_id for r in out) == list(range(600)) and max(fill.values()) <= 100
+        return len(fill)
+
+    exchanged = sequences()
+    monkeypatch.setattr(packing, "MAX_ROUNDS", 1)
+    assert packing.fewest_bins(np.bincount(lengths), 100) <= exchanged < sequences()
 
 
 def test_lower_bound_never_exceeds_the_best_packing():
