@@ -15,8 +15,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.llm.rows import saved
-
 #: Words and pairs are counted in tables of these sizes; hashes pick the place, for both models alike.
 WORDS, PAIRS = 1 << 18, 1 << 21
 #: Weight, in occurrences, of the single-word model against the counts of a pair's first word.
@@ -24,6 +22,8 @@ BACK_OFF = 2.0
 #: Counts are sent and added in blocks of so many places.
 BLOCK = 1 << 13
 START = 0
+#: The filter of target ids, 8 MB, comes in parts of so many bits.
+FILTER_PARTS, PART_BITS = 1 << 11, 1 << 15
 
 
 def word_ids(text: str | None) -> np.ndarray:
@@ -39,25 +39,31 @@ def pair_ids(words: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's texts, in blocks: words, then pairs; all texts, then target texts."""
+    """Counts of a task's texts, in blocks: words, then pairs; background, then target.
+
+    A block is sent in the smallest integers that hold it.
+    """
     counts = np.zeros((2, WORDS + PAIRS), np.int32)
     for batch in batches:
         for text, target in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist()):
             words = word_ids(text)
             if len(words):
                 places = np.concatenate([words, pair_ids(words) + np.uint64(WORDS)]).astype(np.int64)
-                for model in range(1 + bool(target)):
-                    np.add.at(counts[model], places, 1)
+                np.add.at(counts[int(target)], places, 1)
     blocks = counts.reshape(-1, BLOCK)
     used = np.flatnonzero(blocks.any(1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "counts"])
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([_small(blocks[i]) for i in used], pa.binary())], ["block", "counts"])
+
+
+def _small(block: np.ndarray) -> bytes:
+    return block.astype(np.min_scalar_type(block.max())).tobytes()
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts, f"u{len(counts) // BLOCK}").astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["block", "counts"])
 
 
@@ -76,6 +82,20 @@ def text_loss(words: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray
     return float(-np.log(np.minimum(chance, 1)).mean())
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of the rows of ``docs`` whose id is among the distinct ``ids``.
+
+    Most other texts are sorted out where they are read, by a hashed bitmap of the ids of
+    fixed size; the join then decides on what is left.
+    """
+    place = F.xxhash64("doc_id")
+    part, bit = F.pmod(place, F.lit(FILTER_PARTS)), F.pmod(F.shiftright(place, 20), F.lit(PART_BITS))
+    bitmap = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    near = docs.select("doc_id", "text", part.alias("_part"), bit.alias("_bit")).join(F.broadcast(bitmap), "_part")
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return near.filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).join(ids, "doc_id").select("text")
+
+
 def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of every document.
 
@@ -83,9 +103,10 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     without words score 0 and have null losses.  Without any target text, both models
     differ only by what the background has seen.
     """
-    chosen = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", "target")
-    parts = saved(texts.mapInArrow(_counted, "block int, counts binary"), "entropy-parts")
+    kind = docs.schema["doc_id"].dataType
+    chosen = target_ids.select(F.col("doc_id").cast(kind).alias("doc_id")).filter("doc_id IS NOT NULL").distinct()
+    texts = docs.select("text", F.lit(False).alias("target")).unionByName(texts_of(docs, chosen).withColumn("target", F.lit(True)))
+    parts = texts.mapInArrow(_counted, "block int, counts binary")
     blocks = parts.repartition("block").mapInArrow(_added, "block int, counts binary").toArrow()  # tables of fixed size
     counts = np.zeros((2 * (WORDS + PAIRS) // BLOCK, BLOCK), np.int64)
     for block, part in zip(blocks["block"].to_pylist(), blocks["counts"].to_pylist()):
@@ -104,5 +125,4 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *[pa.array(c, pa.float64()) for c in (a, b, score)]],
                                              ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind.simpleString()}, n_words long, target_loss double, background_loss double, score double")

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from speechframe.llm import (cross_entropy, licenses, line_dedup, mixing, near_duplicates, neighbours, packing, preference, quality_rules,
@@ -322,3 +323,19 @@ def test_odd_rows_and_clashing_columns_give_a_row_each(docs, labels, name):
 def test_no_vectors_give_no_neighbours(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(none, neighbours.F.lit(True)).count() == 0
+
+
+def test_target_texts_are_those_of_the_ids(spark, docs):
+    ids = spark.createDataFrame([(i,) for i in (1, 3, 8, 40, 900)], "doc_id long")
+    got = Counter(r.text for r in cross_entropy.texts_of(docs, ids).collect())
+    assert got == Counter(r.text for r in docs.collect() if r.doc_id in (1, 3, 8, 40))
+    assert not cross_entropy.texts_of(docs, ids.limit(0)).count()
+
+
+def test_counts_survive_the_change_of_size():
+    for top in (1, 255, 256, 65_535, 65_536):
+        block = np.zeros(cross_entropy.BLOCK, np.int32)
+        block[7] = top
+        sent = pa.RecordBatch.from_pydict({"block": [3, 3], "counts": [cross_entropy._small(block)] * 2})
+        (added,) = cross_entropy._added(iter([sent]))
+        assert np.frombuffer(added["counts"][0].as_py(), np.int64)[7] == 2 * top
