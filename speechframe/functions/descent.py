@@ -1,0 +1,64 @@
+"""Minimise a smooth function whose values are computed elsewhere."""
+
+from __future__ import annotations
+
+from collections import deque
+
+import numpy as np
+
+#: Steps whose change of gradient shapes the next direction.
+MEMORY = 10
+
+
+class Descent:
+    """L-BFGS with a backtracking line search, driven from outside.
+
+    The caller computes loss and gradient at ``ask``, for instance in a pass over a
+    distributed table, and reports them with :meth:`tell` until ``done``; ``at`` is
+    then the minimum.
+    """
+
+    def __init__(self, start: np.ndarray, max_iter: int = 1000, gtol: float = 1e-6):
+        self.at = self.ask = start
+        self.done = False
+        self._loss, self._gradient, self._way = np.inf, None, None
+        self._slope, self._step = 0.0, 0.0
+        self._left, self._gtol = max_iter, gtol
+        self._steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=MEMORY)
+
+    def tell(self, loss: float, gradient: np.ndarray) -> None:
+        stuck = False
+        if self._gradient is not None:
+            if not loss <= self._loss + 1e-4 * self._step * self._slope:
+                if self._step < 1e-12:
+                    self.done = True
+                    return
+                self._step /= 2
+                self.ask = self.at + self._step * self._way
+                return
+            moved, turned = self._step * self._way, gradient - self._gradient
+            if moved @ turned > 1e-12:
+                self._steps.append((moved, turned))
+            stuck = self._loss - loss <= 1e-12 * max(1.0, abs(loss))
+        self.at, self._loss, self._gradient = self.ask, loss, gradient
+        self._left -= 1
+        if stuck or self._left < 0 or np.abs(gradient).max() <= self._gtol * max(1.0, abs(loss)):
+            self.done = True
+            return
+        self._way = -self._scaled(gradient)
+        self._slope = gradient @ self._way
+        self._step = 1.0 if self._steps else 1.0 / max(1.0, float(np.linalg.norm(gradient)))
+        self.ask = self.at + self._step * self._way
+
+    def _scaled(self, gradient: np.ndarray) -> np.ndarray:
+        """The gradient times the inverse curvature that the last steps suggest."""
+        q, shares = gradient.copy(), []
+        for moved, turned in reversed(self._steps):
+            shares.append((moved @ q) / (moved @ turned))
+            q -= shares[-1] * turned
+        if self._steps:
+            moved, turned = self._steps[-1]
+            q *= (moved @ turned) / (turned @ turned)
+        for (moved, turned), share in zip(self._steps, reversed(shares)):
+            q += (share - (turned @ q) / (moved @ turned)) * moved
+        return q

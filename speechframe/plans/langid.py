@@ -64,31 +64,20 @@ def sli_kshot_experiment(spark: SparkSession, root: str, n: int = 50, ks=langid.
     """For each of ``n`` repeated splits and each k, fit a class-balanced
     classifier on k clips per language and report weighted F1 on the test rows.
 
-    The embeddings are stored once; the fits run as one grouped pandas
-    function per (repeat, k) on the training sample only, and the test rows
-    are scored with Spark joins against the fitted coefficients.  When a
-    repeat's full training split exceeds ``MAX_GROUP_ROWS``, its all-data fit
-    runs as a distributed MLlib job instead of one grouped call.
+    The embeddings are stored once.  Samples of k clips per language are fitted
+    in one grouped call each; the fits on all training clips (k = -1) and the
+    test rows take passes over the stored clips, whatever their number.
     """
-    clips = cut_lineage(langid.usable_clips(_clips(spark, root)))
+    clips = langid.usable_clips(_clips(spark, root))
     splits = cut_lineage(langid.repeated_splits(clips, n))
-    samples = langid.kshot_sample(splits, ks)
-    train = samples.join(clips.select("clip_id", "embedding"), "clip_id")
-    n_train = splits.where(~F.col("is_test") & (F.col("i") == 0)).count()
-    if n_train <= langid.MAX_GROUP_ROWS:
-        coefs = train.groupBy("i", "k").applyInPandas(langid.fit_group(), langid.COEF_SCHEMA)
-    else:
-        # Training sets too large for one task: k-shot samples still fit in
-        # groups; the all-data fits run as distributed MLlib jobs per repeat.
-        coefs = train.where(F.col("k") >= 0).groupBy("i", "k").applyInPandas(langid.fit_group(), langid.COEF_SCHEMA)
-        if any(k < 0 for k in ks):
-            for i in range(n):
-                full = train.where((F.col("k") < 0) & (F.col("i") == i)).select("clip_id", "lang", "embedding")
-                coefs = coefs.unionByName(langid.mllib_coefficients(full, i, -1))
-    coefs = cut_lineage(coefs)
-    test = (splits.where(F.col("is_test")).join(clips.select("clip_id", "embedding"), "clip_id")
-            .select("i", "clip_id", F.col("lang").alias("truth"), "embedding"))
-    preds = langid.score_with_coefficients(test, coefs)
+    few = [k for k in ks if k >= 0]
+    samples = langid.kshot_sample(splits, few) if few else None
+    members = cut_lineage(langid.with_repeats(clips, splits))
+    coefs = langid.fit_all_clips(members, splits) if len(few) < len(ks) else []
+    if few:
+        train = samples.join(members.select("clip_id", "embedding"), "clip_id")
+        coefs += train.groupBy("i", "k").applyInPandas(langid.fit_group(), langid.COEF_SCHEMA).collect()  # one per fit and language
+    preds = langid.predict_test_clips(members, coefs)
     f1 = reports.weighted_f1(preds, ["i", "k"]).select(
         F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"), "f1")
     path = output_path(spark, out, "kshot_f1")

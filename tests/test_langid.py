@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from speechframe.functions.descent import Descent
 from speechframe.operators import langid
 from speechframe.plans import langid as jobs
 
@@ -110,24 +111,34 @@ def test_kshot_experiment_small(spark, sf001):
     assert sorted(out.k.unique().tolist()) == [-1, 1, 5]
 
 
-def test_distributed_fit_matches_grouped_fit(spark, sf001):
+def test_passes_over_all_clips_match_a_fit_in_memory(spark, sf001):
     clips = _clips(spark, sf001)
     pdf = clips.toPandas()
-    grouped = langid.fit_group()(pdf.assign(i=0, k=-1))
-    distributed = langid.mllib_coefficients(clips, 0, -1).toPandas()
-    x = np.vstack(pdf.embedding.to_numpy()).astype(np.float64)
-
-    def predict(c):
-        w = np.vstack(c.sort_values("lang").coef.to_numpy())
-        b = c.sort_values("lang").intercept.to_numpy()
-        return (x @ w.T + b).argmax(axis=1)
-
-    agree = (predict(grouped) == predict(distributed)).mean()
-    assert agree >= 0.95
-
-
-def test_kshot_experiment_with_distributed_full_fits(spark, sf001, monkeypatch):
-    monkeypatch.setattr(langid, "MAX_GROUP_ROWS", 10)
-    out = jobs.sli_kshot_experiment(spark, sf001, n=2, ks=(1, -1)).toPandas()
-    assert len(out) == 4 and out.f1.between(0, 1).all()
-    assert out[out.k == -1].f1.mean() > out[out.k == 1].f1.mean()
+    rng = np.random.default_rng(3)
+    rows = [(i, c, l, bool(t)) for i in range(2) for c, l, t in zip(pdf.clip_id, pdf.lang, rng.random(len(pdf)) < 0.2)]
+    rows = [(i, c, l, t or (i == 1 and l == "eng")) for i, c, l, t in rows]  # one repeat never learns English
+    splits = spark.createDataFrame(rows, "i int, clip_id string, lang string, is_test boolean")
+    members = langid.with_repeats(clips, splits)
+    coefs = langid.fit_all_clips(members, splits)
+    got = {(r.i, r.clip_id): r.predicted for r in langid.predict_test_clips(members, coefs).collect()}
+    tests = {(i, c) for i, c, _, t in rows if t}
+    assert got.keys() == tests
+    for i in range(2):
+        part = pdf[[(i, c) not in tests for c in pdf.clip_id]]
+        want = langid.fit_group()(part.assign(i=i, k=-1)).sort_values("lang")
+        assert [r[2] for r in coefs if r[0] == i] == want.lang.tolist()
+        test = pdf[[(i, c) in tests for c in pdf.clip_id]]
+        scores = np.vstack(test.embedding) @ np.vstack(want.coef).T + want.intercept.to_numpy()
+        best = want.lang.to_numpy()[scores.argmax(1)]
+        assert np.mean([got[i, c] == b for c, b in zip(test.clip_id, best)]) > 0.98
+
+
+def test_descent_finds_the_minimum_of_a_quadratic():
+    rng = np.random.default_rng(4)
+    a = rng.standard_normal((30, 12))
+    h, target = a.T @ a + np.eye(12), rng.standard_normal(12)
+    d = Descent(np.zeros(12), gtol=1e-10)
+    while not d.done:
+        gap = d.ask - target
+        d.tell(0.5 * gap @ h @ gap, h @ gap)
+    assert np.allclose(d.at, target, atol=1e-5)
