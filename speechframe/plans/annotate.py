@@ -116,14 +116,16 @@ def annotate_vad(spark: SparkSession, root: str, method: str = "threshold", tier
     return _apply_stage(st, tier, new_rows, processed, output_path(spark, sidecars, "sidecars"))
 
 
-def annotate_vad_threshold(spark: SparkSession, root: str) -> DataFrame:
-    """The ``_vad`` rows added by threshold-run segmentation of pending recordings."""
-    return annotate_vad(spark, root, "threshold")
+def annotate_vad_threshold(spark: SparkSession, root: str, tier: str = "_vad", overwrite: bool = False,
+                           state: str | None = None, sidecars: str | None = None) -> DataFrame:
+    """The ``tier`` rows added by threshold-run segmentation of pending recordings."""
+    return annotate_vad(spark, root, "threshold", tier, overwrite, state, sidecars)
 
 
-def annotate_vad_hysteresis(spark: SparkSession, root: str) -> DataFrame:
-    """The ``_vad`` rows added by hysteresis segmentation of pending recordings."""
-    return annotate_vad(spark, root, "hysteresis")
+def annotate_vad_hysteresis(spark: SparkSession, root: str, tier: str = "_vad", overwrite: bool = False,
+                            state: str | None = None, sidecars: str | None = None) -> DataFrame:
+    """The ``tier`` rows added by hysteresis segmentation of pending recordings."""
+    return annotate_vad(spark, root, "hysteresis", tier, overwrite, state, sidecars)
 
 
 def language_model(spark: SparkSession, root: str, model_dir: str | None = None) -> PipelineModel:

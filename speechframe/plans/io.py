@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from speechframe.schemas import CHECKPOINT_METRICS, KSHOT_RUNS
-from speechframe.session import output_path
+from speechframe.session import output_path, scratch_path
 from speechframe.sources import eaf, manifests, results, wav
 from speechframe.sources.tables import read_table
 
@@ -19,8 +19,8 @@ def scan_audio_folder(spark: SparkSession, folder: str, chunk_s: float = 1.0) ->
     return wav.scan_audio(spark, folder, chunk_s)
 
 
-def scan_manifest_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Headed TSV manifests under ``folder``, one split per file."""
+def scan_manifest_folder(spark: SparkSession, folder: str | dict[str, str]) -> DataFrame:
+    """Headed TSV manifests under ``folder``, one split per file, or of a folder named for each split."""
     return manifests.scan_manifests(spark, folder)
 
 
@@ -32,10 +32,12 @@ def scan_eaf_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 def write_annotations_eaf(spark: SparkSession, root: str, out: str | None = None,
                           sidecars: str | None = None) -> DataFrame:
     """Write one ELAN file per recording from the annotation table and each
-    recording's tier listing; returns what the written files hold."""
-    target = output_path(spark, out, "eaf")
-    return eaf.write_eaf(read_table(spark, root, "annotations"), read_table(spark, root, "recordings"),
-                         CORPUS_ROOT, target, source_root=sidecars)
+    recording's tier listing; returns what the written files hold.  The files
+    are written once, by this call; its report is stored."""
+    target, report = output_path(spark, out, "eaf"), scratch_path(spark, "eaf-report")
+    eaf.write_eaf(read_table(spark, root, "annotations"), read_table(spark, root, "recordings"),
+                  CORPUS_ROOT, target, source_root=sidecars).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def results_round_trip(spark: SparkSession, root: str, experiment: str = "sli_exp",
