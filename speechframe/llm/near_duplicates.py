@@ -85,8 +85,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             regs = registers(s).reshape(BANDS, ROWS) if len(s) else ()
             bands.append([xxhash.xxh3_64_intdigest(r.tobytes(), seed=i) - 2**63 for i, r in enumerate(regs)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "print", "bands"])
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "text_hash", "n_shingles", "print", "bands"])
 
 
 def _groups_of(links: list[np.ndarray], n: int) -> np.ndarray:
@@ -142,7 +142,7 @@ def similar_pairs(sets: list[np.ndarray], signatures: np.ndarray, first: int) ->
 
 def _verified(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Similar pairs between the block of texts with side 0 and all texts of the group."""
-    rows = rows.sort_values(["side", "print"], kind="stable")
+    rows = rows.drop_duplicates("print").sort_values(["side", "print"], kind="stable")
     sets = [shingle_set(t) for t in rows["text"]]
     signatures = np.stack([registers(s) for s in sets])
     a, b = similar_pairs(sets, signatures, int((rows["side"] == 0).sum()))
@@ -160,10 +160,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unless its component has no other.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    summary = saved(docs.select("doc_id", "text").mapInArrow(
-        _summaries, f"doc_id {kind}, n_shingles long, print binary, bands array<long>"), "near-summaries")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    summary = saved(rows.mapInArrow(
+        _summaries, f"doc_id {kind}, text_hash long, n_shingles long, print binary, bands array<long>"), "near-summaries")
     # Texts with the same set are one class from here on.
-    classes = summary.filter("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("low_id"), F.first("bands").alias("bands"), F.max("n_shingles").alias("n"))
+    first_row = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    classes = summary.filter("n_shingles > 0").groupBy("print").agg(first_row.alias("low"), F.min("doc_id").alias("low_id"), F.first("bands").alias("bands"), F.max("n_shingles").alias("n"))
     bands = saved(classes.select("print", F.explode("bands").alias("band")), "near-bands")
     shared = bands.groupBy("band").agg(F.min("print").alias("hub"), F.max("print").alias("_last")).filter("hub <> _last").drop("_last")
     clusters = saved(connected_components(bands.join(shared, "band").select(F.col("hub").alias("a"), F.col("print").alias("b"))), "near-clusters")
@@ -171,10 +173,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = clusters.join(classes.select(F.col("print").alias("node"), "n"), "node").groupBy("component").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # One text per class: that of its smallest id.
-    texts = docs.select("doc_id", "text").join(
-        summary.join(members, summary["print"] == members["node"]).join(classes.select(F.col("print").alias("_print"), "low_id"), F.col("print") == F.col("_print"))
-        .filter(F.col("doc_id").eqNullSafe(F.col("low_id"))).select("doc_id", "print", "component", "blocks", "block").distinct(), "doc_id")
+    # One text per class: that of its smallest id.  An id may stand for several texts, or be null.
+    wanted = members.join(classes.select(F.col("print").alias("node"), "low"), "node").withColumnRenamed("node", "print")
+    texts = rows.join(wanted, rows["doc_id"].eqNullSafe(F.col("low.id")) & (rows["text_hash"] == F.col("low.hash")))
     # Block i meets every block j >= i; side 1 holds the blocks after i.
     pairs = texts.withColumn("pair", F.explode(F.expr(
         "transform(sequence(0, blocks - 1), o -> struct(least(o, block) AS i, greatest(o, block) AS j, int(o < block) AS side))")))

@@ -339,3 +339,13 @@ def test_counts_survive_the_change_of_size():
         sent = pa.RecordBatch.from_pydict({"block": [3, 3], "counts": [cross_entropy._small(block)] * 2})
         (added,) = cross_entropy._added(iter([sent]))
         assert np.frombuffer(added["counts"][0].as_py(), np.int64)[7] == 2 * top
+
+
+def test_null_and_repeated_ids_keep_their_links(spark):
+    rng = np.random.default_rng(12)
+    one, other = words(rng, 200), words(rng, 200)
+    near = lambda text: " ".join(["changed", *text[1:]])
+    table = spark.createDataFrame([(1, " ".join(one)), (None, near(one)), (None, near(other)), (2, " ".join(other)), (1, "a third text under an id in use")],
+                                  "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(table).collect())
+    assert got == Counter({(1, 1, True): 2, (2, 2, True): 1, (None, 1, False): 1, (None, 2, False): 1})
