@@ -1,23 +1,20 @@
-"""Joins against small lookup tables.
+"""Joins against lookup tables.
 
-A lookup side (per-language counts, per-context totals, ...) is broadcast only
-after its size has been measured; above the bound the join stays a shuffle
-join, where adaptive execution can still split skewed keys.
+A lookup side (per-language counts, per-context totals, ...) is computed once and
+written to the shared checkpoint folder.  Spark then knows its size in bytes before
+the join is planned: it broadcasts a side under ``spark.sql.autoBroadcastJoinThreshold``
+and shuffles a larger one, where adaptive execution can still split skewed keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest lookup table, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 200_000
+from speechframe.session import scratch_path
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when its measured
-    row count is at most ``max_rows``."""
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with the lookup table ``small``."""
+    path = scratch_path(small.sparkSession, "lookup")
+    small.write.parquet(path)
+    return big.join(small.sparkSession.read.schema(small.schema).parquet(path), on, how)

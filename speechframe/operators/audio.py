@@ -62,6 +62,16 @@ def attach_audio(manifest: DataFrame, audio: DataFrame, suffix: str = ".wav") ->
     return wanted.join(clips, "recording_id").select("split", "path", "sample_rate", "n_samples", "samples")
 
 
+def clip_lengths(paths: DataFrame, audio: DataFrame, suffix: str = ".wav") -> DataFrame:
+    """``path, sample_rate, n_samples`` of each distinct path with audio, from the sizes of
+    its channel-0 chunks; no samples are moved."""
+    wanted = paths.select("path").distinct().withColumn("recording_id", strip_suffix(F.col("path"), suffix))
+    sizes = dedupe_chunks(audio.where(F.col("channel") == 0).select(
+        "recording_id", "channel", "start_sample", "sample_rate", F.size("samples").alias("_n")))
+    lengths = sizes.groupBy("recording_id").agg(F.first("sample_rate").alias("sample_rate"), F.sum("_n").cast("long").alias("n_samples"))
+    return wanted.join(lengths, "recording_id").select("path", "sample_rate", "n_samples")
+
+
 def clip_moments(chunks: DataFrame, keys: list[str]) -> DataFrame:
     """Mean and population variance of each key's samples, from per-chunk
     partial sums (two passes: the mean, then squared deviations)."""

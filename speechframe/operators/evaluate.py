@@ -96,6 +96,24 @@ def evaluate_models(scored: DataFrame) -> DataFrame:
                     round_half_even(F.col("wer"), 3).alias("wer"), round_half_even(F.col("cer"), 3).alias("cer"))
 
 
+def score_plans(plans: DataFrame, hypotheses: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Scores of exactly the pairs of model and test set that evaluation plans list.
+
+    ``status`` is ``scored``, ``no_transcripts`` (the pair was never transcribed) or
+    ``no_references`` (the test set has no sentences).
+    Returns ``plan, model, testset, model_lm, status, wer, cer``.
+    """
+    pair = ["model", "testset"]
+    listed = plans.select("plan", *pair).distinct()
+    wanted = join_small(hypotheses, listed.select(*pair).distinct(), pair, "left_semi")
+    rates = error_rates(score_pairs(scoring_pairs(wanted, manifests)), MODEL_KEY)
+    runs = wanted.select(*MODEL_KEY).distinct().join(rates, MODEL_KEY, "left").withColumn(
+        "status", F.when(F.col("n_pairs").isNull(), "no_references").otherwise("scored"))
+    return listed.join(runs, pair, "left").select(
+        "plan", *pair, "model_lm", F.coalesce("status", F.lit("no_transcripts")).alias("status"),
+        round_half_even(F.col("wer"), 3).alias("wer"), round_half_even(F.col("cer"), 3).alias("cer"))
+
+
 def learning_curve(results: DataFrame, testset: str = "test") -> DataFrame:
     """Scores on the fixed test set, to compare training-set sizes."""
     return results.where(F.col("testset") == testset)

@@ -19,6 +19,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,12 +142,9 @@ def embed_clips(audio: DataFrame, encoder_factory=spectral_encoder, window_s: fl
     blocks = frame_blocks(mono, window, 1)
     per = blocks.select("recording_id", "block", F.size("samples").alias("_n"),
                         embed(F.col("samples"), encoder_factory).alias("_e"))
-    weighted = per.select("recording_id", "_n", F.posexplode("_e").alias("_d", "_v"))
-    agg = weighted.groupBy("recording_id", "_d").agg(
-        (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).cast("float").alias("_v"))
-    return agg.groupBy("recording_id").agg(
-        F.array_sort(F.collect_list(F.struct("_d", "_v"))).alias("_e")).select(
-        "recording_id", F.transform("_e", lambda e: e["_v"]).alias("embedding"))
+    mean = Summarizer.mean(array_to_vector("_e"), F.col("_n"))
+    return per.groupBy("recording_id").agg(mean.alias("_m")).select(
+        "recording_id", vector_to_array("_m", "float32").alias("embedding"))
 
 
 def infer_logits(audio: DataFrame, model_factory=energy_ctc_model, hop: int = LOGIT_HOP,

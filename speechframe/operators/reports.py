@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from speechframe.functions.numeric import round_half_even, safe_divide
 from speechframe.functions.scan import next_value, previous_value, running_max, running_sums, with_block
-from speechframe.functions.text import strip_ws, words
+from speechframe.functions.text import prepared_words, strip_ws, words
+from speechframe.operators.segment import binarize_scores
 from speechframe.operators.tiers import tier_listing
 
 KEY = "recording_id"
@@ -203,6 +204,55 @@ def speech_rate(annotations: DataFrame, tiers=("_asr", "transcription")) -> Data
     return per.withColumn("words_per_minute", F.col("n_words") * F.lit(60000.0) / F.col("speech_ms"))
 
 
+def speech_rate_by_site(annotations: DataFrame, recordings: DataFrame, tiers=("_asr", "transcription")) -> DataFrame:
+    """Words per minute of all transcribed speech of a site, per tier.  Returns
+    ``site, tier, n_recordings, n_regions, n_words, speech_ms, words_per_minute``."""
+    per = speech_rate(annotations, tiers).join(recordings.select(KEY, "site").distinct(), KEY)
+    sums = per.groupBy("site", "tier").agg(
+        F.count_distinct(KEY).alias("n_recordings"), *[F.sum(c).alias(c) for c in ("n_regions", "n_words", "speech_ms")])
+    return sums.withColumn("words_per_minute", F.col("n_words") * F.lit(60000.0) / F.col("speech_ms"))
+
+
+def transcript_search_index(annotations: DataFrame, tiers=("_asr", "transcription")) -> DataFrame:
+    """Where each word is spoken: ``word, recording_id, tier, n_hits, start_ms``, the last
+    being the start times of the annotations that hold it.  Case and punctuation don't matter."""
+    rows = annotations.where(F.col("tier").isin(*tiers) & F.col("value").isNotNull()).distinct()
+    hits = rows.select(KEY, "tier", "start_ms", F.explode(prepared_words("value")).alias("word"))
+    return hits.groupBy("word", KEY, "tier").agg(
+        F.count(F.lit(1)).alias("n_hits"), F.array_sort(F.collect_set("start_ms")).alias("start_ms"))
+
+
+def vad_threshold_sweep(frame_scores: DataFrame, annotations: DataFrame, human_tier: str = "speech",
+                        thresholds=tuple(i / 10 for i in range(1, 10)), hop_ms: int = 32) -> DataFrame:
+    """Detected against marked speech at each threshold, over the recordings that have both
+    frames and marked speech.
+
+    All thresholds share one segmentation: each frame is turned into above, at or below
+    the threshold, and a recording's frames at one threshold count as a recording.
+    Returns ``threshold, n_recordings, marked_ms, missed_ms, false_alarm_ms, error_rate, is_best``.
+    """
+    marked = annotations.where((F.col("tier") == human_tier) & (F.col("end_ms") > F.col("start_ms"))).select(KEY, "start_ms", "end_ms")
+    frames = frame_scores.join(marked, KEY, "left_semi")
+    marked = marked.join(frames, KEY, "left_semi")
+    threshold = F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("threshold")
+    key = F.struct("threshold", KEY).alias(KEY)
+    prob = F.coalesce(F.col("prob"), F.lit(0.0))
+    side = F.when(prob > F.col("threshold"), 1.0).when(prob < F.col("threshold"), 0.0).otherwise(0.5)
+    regions = binarize_scores(frames.select("*", threshold).select(key, "frame_idx", side.alias("prob")))
+    at = lambda frame: (F.col(frame) * hop_ms + hop_ms // 2).cast("long")
+    rows = regions.select(KEY, F.lit("detected").alias("tier"), at("start_frame").alias("start_ms"), at("end_frame").alias("end_ms"))
+    rows = rows.unionByName(marked.select("*", threshold).select(key, F.lit("marked").alias("tier"), "start_ms", "end_ms"))
+    lengths = _interval_lengths(rows, "marked", "detected")
+    per = lengths.groupBy(F.col(f"{KEY}.threshold").alias("threshold")).agg(
+        F.count(F.lit(1)).alias("n_recordings"), F.sum("a_ms").alias("marked_ms"),
+        F.sum(F.col("a_ms") - F.col("ab_ms")).alias("missed_ms"), F.sum(F.col("b_ms") - F.col("ab_ms")).alias("false_alarm_ms"))
+    per = per.withColumn("error_rate", (F.col("missed_ms") + F.col("false_alarm_ms")) / F.col("marked_ms"))
+    # One row per threshold: this window is small.
+    best = F.min(F.struct("error_rate", "threshold")).over(Window.partitionBy(F.lit(0)))
+    return per.withColumn("is_best", F.col("threshold") == best["threshold"]).withColumn(
+        "threshold", F.col("threshold").cast("decimal(2,1)"))
+
+
 def label_pairs(annotations: DataFrame, truth_tier: str = "lang", predicted_tier: str = "_sli") -> DataFrame:
     """``truth, predicted`` per pair of a checked and a predicted region of the
     same recording with identical bounds (distinct rows, non-null values)."""

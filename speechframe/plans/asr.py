@@ -75,6 +75,13 @@ def asr_evaluate_models(spark: SparkSession, root: str, experiment: str = "asr",
     return write_results(results, output_path(spark, out, "results"), experiment, "asr_wer-cer", "csv")
 
 
+def score_evaluation_plans(spark: SparkSession, root: str, experiment: str = "plans", out: str | None = None) -> DataFrame:
+    """WER and CER of the pairs of model and test set that evaluation plans list, and
+    which of them lack transcripts; written as ``<experiment>_asr_wer-cer.csv``."""
+    scores = evaluate.score_plans(_t(spark, root, "eval_plans"), _t(spark, root, "hypotheses"), _t(spark, root, "manifests"))
+    return write_results(scores, output_path(spark, out, "results"), experiment, "asr_wer-cer", "csv")
+
+
 def asr_learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Scores of every model on the fixed ``test`` set."""
     return evaluate.learning_curve(evaluate.evaluate_models(_scored(spark, root)))

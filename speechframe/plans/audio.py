@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.functions.scan import running_sum, with_block
-from speechframe.functions.text import clean_transcript, strip_suffix
+from speechframe.functions.text import clean_transcript, strip_suffix, strip_ws
 from speechframe.operators import audio, models, prep
-from speechframe.session import output_path
+from speechframe.session import cut_lineage, output_path
 from speechframe.sources.tables import read_table
 
 
@@ -65,15 +65,15 @@ def infer_logits(spark: SparkSession, root: str, model_factory=models.energy_ctc
     return models.infer_logits(_t(spark, root, "audio_chunks"), model_factory)
 
 
-def train_examples(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
-    """``path, sample_rate, n_samples, samples`` of the split's paths with audio."""
+def train_lengths(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
+    """``path, sample_rate, n_samples`` of the split's paths with audio."""
     m = _t(spark, root, "manifests").where(F.col("split") == split)
-    return audio.attach_audio(m, _t(spark, root, "audio_chunks")).drop("split").dropDuplicates(["path"])
+    return audio.clip_lengths(m, _t(spark, root, "audio_chunks"))
 
 
 def length_batches(spark: SparkSession, root: str, batch_size: int = 32, seed: int = 7135) -> DataFrame:
     """Batches of 32 training examples of similar audio length."""
-    ex = train_examples(spark, root).select("path", "n_samples")
+    ex = train_lengths(spark, root).select("path", "n_samples")
     return prep.length_batches(ex, batch_size, seed).select("path", "n_samples", "batch_id")
 
 
@@ -88,7 +88,7 @@ def training_subsets(spark: SparkSession, root: str, percents=(100, 80, 60, 40,
     path and sentence is written per subset (of a path listed with several
     sentences, the first in order).  Returns ``percent, path, duration_s``.
     """
-    ex = train_examples(spark, root).select("path", (F.col("n_samples") / F.col("sample_rate")).alias("duration_s"))
+    ex = train_lengths(spark, root).select("path", (F.col("n_samples") / F.col("sample_rate")).alias("duration_s"))
     ex = ex.withColumn("_h", F.pmod(F.xxhash64(F.lit(seed), F.col("path")), F.lit(1 << 40)))
     ex = with_block(ex, "_h", 1 << block_bits)
     ex = running_sum(ex.withColumn("_one", F.lit(0)), ["_one"], F.struct("_h", "path"),
@@ -105,6 +105,34 @@ def training_subsets(spark: SparkSession, root: str, percents=(100, 80, 60, 40,
     return subsets
 
 
+def asr_cross_validation_training_sets(spark: SparkSession, root: str, share: float = 0.01, seed: int = 7135,
+                                       testsets=tuple(f"cv{i:02d}" for i in range(1, 11)), out: str | None = None,
+                                       block_bits: int = 30) -> DataFrame:
+    """A small training set for each cross-validation test set, from utterances outside it.
+
+    Utterances with a sentence and audio are put in a seeded order per test set; the
+    shortest prefix that reaches ``share`` of their total duration is chosen.  One
+    manifest of path and sentence is written per test set.
+    Returns ``testset, path, sentence, duration_s``.
+    """
+    m = _t(spark, root, "manifests")
+    held = m.where(F.col("split").isin(*testsets)).select(F.col("split").alias("testset"), "path").distinct()
+    present = [r.testset for r in held.select("testset").distinct().collect()]  # at most len(testsets)
+    sentences = m.where(F.col("sentence").isNotNull() & (strip_ws("sentence") != "")).select("path", "sentence").distinct()
+    lengths = audio.clip_lengths(sentences, _t(spark, root, "audio_chunks")).select(
+        "path", (F.col("n_samples") / F.col("sample_rate")).alias("duration_s"))
+    rows = lengths.select("*", F.explode(F.array(*map(F.lit, present)).cast("array<string>")).alias("testset")).join(held, ["testset", "path"], "left_anti")
+    nanos = (F.col("duration_s") * 1e9).cast("long")
+    rows = cut_lineage(rows.withColumn("_h", F.pmod(F.xxhash64(F.lit(seed), "testset", "path"), F.lit(1 << 40))))
+    totals = rows.groupBy("testset").agg(F.sum(nanos).alias("_total"))
+    order = running_sum(with_block(rows, "_h", 1 << block_bits), ["testset"], F.struct("_h", "path"), nanos, "_before", inclusive=False)
+    chosen = order.join(totals, "testset").where(F.col("_before") < F.col("_total") * F.lit(share))
+    result = cut_lineage(chosen.join(sentences, "path").select("testset", "path", "sentence", "duration_s"))
+    (result.select("testset", "path", "sentence").write.partitionBy("testset").option("sep", "\t").option("header", True)
+     .csv(output_path(spark, out, "cross_validation_training_sets")))
+    return result
+
+
 def asr_prepare_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Model-ready examples: cleaned text, label ids under a vocabulary built
     from all splits, and normalised 16 kHz audio.  Writes the vocabulary as

@@ -73,3 +73,13 @@ JOBS.update({"transcription_backlog": corpus.transcription_backlog})
 JOBS.update({"frame_coverage": corpus.frame_coverage})
 
 JOBS.update({"language_share_by_month": corpus.language_share_by_month})
+
+JOBS.update({
+    "speech_rate_by_site": corpus.speech_rate_by_site,
+    "transcript_search_index": corpus.transcript_search_index,
+    "vad_threshold_sweep": corpus.vad_threshold_sweep,
+    "score_evaluation_plans": asr.score_evaluation_plans,
+    "asr_cross_validation_training_sets": audio.asr_cross_validation_training_sets,
+    "sli_experiment_from_audio": langid.sli_experiment_from_audio,
+    "reannotate_corpus": annotate.reannotate_corpus,
+})

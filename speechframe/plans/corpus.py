@@ -20,6 +20,22 @@ def _t(spark, root, name):
     return read_table(spark, root, name)
 
 
+def speech_rate_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Words per minute of transcribed speech per site and tier."""
+    return reports.speech_rate_by_site(_t(spark, root, "annotations"), _t(spark, root, "recordings"))
+
+
+def transcript_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The recordings, and the places in them, where each word is spoken; written as a table."""
+    index = reports.transcript_search_index(_t(spark, root, "annotations"))
+    return write_parquet(index, output_path(spark, out, "transcript_index"))
+
+
+def vad_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Missed and falsely detected speech at nine thresholds, against the speech that people marked."""
+    return reports.vad_threshold_sweep(_t(spark, root, "frame_scores"), _t(spark, root, "annotations"))
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode("errorifexists").parquet(path)

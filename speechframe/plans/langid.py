@@ -6,8 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.operators import langid, reports
+from speechframe.operators import langid, models, reports
 from speechframe.session import cut_lineage, output_path
+from speechframe.sources.results import store_results, write_results
 from speechframe.sources.tables import read_table
 
 
@@ -88,3 +89,31 @@ def sli_kshot_experiment(spark: SparkSession, root: str, n: int = 50, ks=langid.
 def near_duplicate_clips(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of labelled clips whose embeddings are almost identical."""
     return langid.near_duplicate_clips(_clips(spark, root))
+
+
+def clip_audio_embeddings(spark: SparkSession, root: str, encoder_factory=models.spectral_encoder) -> DataFrame:
+    """``clip_id`` (the path), ``lang`` (its folder) and ``embedding`` of every labelled clip with samples."""
+    clips = read_table(spark, root, "clip_audio").where(F.size("samples") > 0)
+    chunks = clips.select(F.col("wav_path").alias("recording_id"), F.lit(0).alias("channel"), "sample_rate",
+                          F.lit(0).cast("long").alias("start_sample"), "samples")
+    return models.embed_clips(chunks, encoder_factory).select(
+        F.col("recording_id").alias("clip_id"), langid.folder_label(F.col("recording_id")).alias("lang"), "embedding")
+
+
+def sli_experiment_from_audio(spark: SparkSession, root: str, experiment: str = "sli", test_share: float = 0.2,
+                              out: str | None = None, encoder_factory=models.spectral_encoder) -> DataFrame:
+    """Language identification from labelled clip audio: embed every clip once, learn from
+    80 % of the clips and predict all.
+
+    Writes ``<experiment>_embeddings.parquet`` and, for clips without samples,
+    ``<experiment>_no_samples.csv``.  Returns ``wav_path, lang, is_test, embedding, predicted``.
+    """
+    folder = output_path(spark, out, "results")
+    empty = read_table(spark, root, "clip_audio").where(F.coalesce(F.size("samples"), F.lit(0)) <= 0).select("wav_path")
+    store_results(empty, folder, experiment, "no_samples")
+    clips = write_results(clip_audio_embeddings(spark, root, encoder_factory), folder, experiment, "embeddings", "parquet")
+    splits = cut_lineage(langid.repeated_splits(clips, 1, test_share).select("clip_id", "is_test"))
+    learnt = clips.join(splits.where(~F.col("is_test")), "clip_id", "left_semi")
+    model = langid.fit_classifier(cut_lineage(learnt), balanced=True)
+    return langid.predict_languages(model, clips).join(splits, "clip_id").select(
+        F.col("clip_id").alias("wav_path"), "lang", "is_test", "embedding", "predicted")

@@ -44,6 +44,10 @@ KSHOT_RUNS = _schema(("experiment", S), ("i", I), ("k", I), ("f1", D), ("logged_
 LM_LINES = _schema(("line_id", L), ("text", S))
 LM = _schema(("n", I), ("ngram", S), ("log10_prob", D), ("log10_backoff", D))
 
+SESSION_AUDIO = _schema(("recording_id", S), ("start_sample", L), ("samples", T.ArrayType(T.FloatType())))
+CLIP_AUDIO = _schema(("wav_path", S), ("sample_rate", I), ("samples", T.ArrayType(T.FloatType())))
+EVAL_PLANS = _schema(("pair_id", L), ("plan", S), ("model", S), ("testset", S))
+
 TABLES: dict[str, T.StructType] = {
     "recordings": RECORDINGS,
     "frame_scores": FRAME_SCORES,
@@ -57,4 +61,7 @@ TABLES: dict[str, T.StructType] = {
     "checkpoint_metrics": CHECKPOINT_METRICS,
     "kshot_runs": KSHOT_RUNS,
     "lm_lines": LM_LINES,
+    "session_audio": SESSION_AUDIO,
+    "clip_audio": CLIP_AUDIO,
+    "eval_plans": EVAL_PLANS,
 }

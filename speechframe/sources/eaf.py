@@ -2,7 +2,7 @@
 
 Reading uses Spark's XML source with ``rowTag=ANNOTATION_DOCUMENT`` and a
 declared schema: one row per file, exploded into tiers (empty ones kept) and
-annotations whose time-slot references are resolved through a per-file map.
+annotations, whose time-slot references are resolved by joins.
 
 Writing groups annotation rows by recording and writes one file per
 recording from the task that holds the group: the document is built (or an
@@ -49,18 +49,17 @@ def read_eaf(spark: SparkSession, path: str, corpus_root: str) -> tuple[DataFram
     base = corpus_root.rstrip("/") + "/"
     file_path = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
     rid = F.regexp_replace(F.regexp_replace(file_path, "^\\Q" + base + "\\E", ""), r"\.eaf$", "")
-    slots = F.map_from_entries(F.transform(F.coalesce(F.col("TIME_ORDER.TIME_SLOT"), F.array()),
-                                           lambda s: F.struct(s["_TIME_SLOT_ID"], s["_TIME_VALUE"])))
-    docs = docs.select(rid.alias("recording_id"), slots.alias("_slots"), F.col("TIER"))
-    tiers = docs.select("recording_id", "_slots", F.explode("TIER").alias("_t"))
+    docs = docs.select(rid.alias("recording_id"), F.col("TIME_ORDER.TIME_SLOT").alias("_slots"), "TIER")
+    slots = (docs.select("recording_id", F.explode("_slots").alias("_s"))
+             .groupBy("recording_id", F.col("_s._TIME_SLOT_ID").alias("_slot")).agg(F.min("_s._TIME_VALUE").alias("_ms")))
+    tiers = docs.select("recording_id", F.explode("TIER").alias("_t"))
     tier_rows = tiers.select("recording_id", F.col("_t._TIER_ID").alias("tier"))
-    ann = tiers.select("recording_id", "_slots", F.col("_t._TIER_ID").alias("tier"),
-                       F.explode("_t.ANNOTATION").alias("_a")).select(
-        "recording_id", "tier",
-        F.col("_a.ALIGNABLE_ANNOTATION._ANNOTATION_ID").alias("annotation_id"),
-        F.element_at("_slots", F.col("_a.ALIGNABLE_ANNOTATION._TIME_SLOT_REF1")).alias("start_ms"),
-        F.element_at("_slots", F.col("_a.ALIGNABLE_ANNOTATION._TIME_SLOT_REF2")).alias("end_ms"),
-        F.coalesce(F.col("_a.ALIGNABLE_ANNOTATION.ANNOTATION_VALUE"), F.lit("")).alias("value"))
+    ann = tiers.select("recording_id", F.col("_t._TIER_ID").alias("tier"), F.explode("_t.ANNOTATION.ALIGNABLE_ANNOTATION").alias("_a"))
+    for bound, ref in (("start_ms", "_TIME_SLOT_REF1"), ("end_ms", "_TIME_SLOT_REF2")):
+        times = slots.withColumnRenamed("_ms", bound)
+        ann = ann.withColumn("_slot", F.col(f"_a.{ref}")).join(times, ["recording_id", "_slot"], "left").drop("_slot")
+    ann = ann.select("recording_id", "tier", F.col("_a._ANNOTATION_ID").alias("annotation_id"), "start_ms", "end_ms",
+                     F.coalesce(F.col("_a.ANNOTATION_VALUE"), F.lit("")).alias("value"))
     return ann, tier_rows
 
 
@@ -95,16 +94,16 @@ def _insert_tier(doc: ET.Element, tier: ET.Element) -> None:
 
 
 def build_document(existing: ET.Element | None, wav_path: str | None, tier_order: list[str],
-                   rows: pd.DataFrame) -> tuple[ET.Element, dict[str, int]]:
+                   rows: pd.DataFrame, dropped: tuple[str, ...] = ()) -> tuple[ET.Element, dict[str, int]]:
     """An ELAN document holding ``rows`` (``tier, annotation_id, start_ms,
     end_ms, value``) in the tiers of ``tier_order``.  Tiers of ``existing`` that
-    are not in ``tier_order`` are kept, with the header and other metadata."""
+    are neither in ``tier_order`` nor ``dropped`` are kept, with the header and other metadata."""
     doc = existing if existing is not None else _new_document(wav_path)
     order = doc.find("TIME_ORDER")
     if order is None:
         order = ET.Element("TIME_ORDER")
         doc.insert(1, order)
-    rewrite = set(tier_order)
+    rewrite = {*tier_order, *dropped}
     for t in [t for t in doc.findall("TIER") if t.get("TIER_ID") in rewrite]:
         doc.remove(t)
     kept_refs = {a.get(k) for t in doc.findall("TIER") for a in t.iter("ALIGNABLE_ANNOTATION")
@@ -152,7 +151,7 @@ def write_atomically(path: str, doc: ET.Element) -> None:
     os.replace(tmp, path)
 
 
-def _writer(corpus_root: str, out_root: str, source_root: str | None):
+def _writer(corpus_root: str, out_root: str, source_root: str | None, dropped: tuple[str, ...]):
     base = corpus_root.rstrip("/") + "/"
 
     def under(folder: str, eaf_path: str) -> str:
@@ -170,7 +169,7 @@ def _writer(corpus_root: str, out_root: str, source_root: str | None):
         source = under(source_root or out_root, head["eaf_path"])
         existing = ET.parse(source).getroot() if bool(head["eaf_exists"]) and os.path.exists(source) else None
         linked = None if bool(head["eaf_exists"]) else head["wav_path"]
-        doc, counts = build_document(existing, linked, tiers, rows)
+        doc, counts = build_document(existing, linked, tiers, rows, dropped)
         write_atomically(under(out_root, head["eaf_path"]), doc)
         return pd.DataFrame({
             "recording_id": pd.Series([rid] * len(tiers), dtype="object"),
@@ -183,7 +182,7 @@ def _writer(corpus_root: str, out_root: str, source_root: str | None):
 
 
 def write_eaf(annotations: DataFrame, recordings: DataFrame, corpus_root: str, out_root: str,
-              source_root: str | None = None) -> DataFrame:
+              source_root: str | None = None, dropped: tuple[str, ...] = ()) -> DataFrame:
     """Write one ELAN file per recording that has a sidecar or annotations.
 
     ``recordings`` supplies ``eaf_path`` (under ``corpus_root``; the file goes
@@ -191,7 +190,7 @@ def write_eaf(annotations: DataFrame, recordings: DataFrame, corpus_root: str, o
     ``eaf_exists`` and ``tier_names`` (the tiers to write, in order; tiers of
     ``annotations`` not listed are appended).  Files created new link their
     WAV; an existing sidecar (read from the same relative path under
-    ``source_root``, by default ``out_root``) is patched.  Returns what the
+    ``source_root``, by default ``out_root``) is patched and loses its ``dropped`` tiers.  Returns what the
     files hold: ``recording_id, tier, n_annotations, linked_wav``.
     """
     info = recordings.select("recording_id", "eaf_path", "wav_path", "eaf_exists", "tier_names")
@@ -200,4 +199,4 @@ def write_eaf(annotations: DataFrame, recordings: DataFrame, corpus_root: str, o
     targets = info.join(has_rows.withColumn("_has", F.lit(True)), "recording_id", "left").where(
         F.col("eaf_exists") | F.col("_has").isNotNull()).drop("_has")
     grouped = targets.join(rows, "recording_id", "left")
-    return grouped.groupBy("recording_id").applyInPandas(_writer(corpus_root, out_root, source_root), WRITTEN_SCHEMA)
+    return grouped.groupBy("recording_id").applyInPandas(_writer(corpus_root, out_root, source_root, dropped), WRITTEN_SCHEMA)

@@ -127,3 +127,27 @@ def bca(xs, level=0.95):
         z = nd.inv_cdf(q)
         out.append(quantile7(xs, nd.cdf(z0 + (z0 + z) / (1 - a * (z0 + z)))))
     return m, out[0], out[1]
+
+
+def speech_regions(frames, length):
+    """Padded speech regions in samples, by a walk over (frame, prob) pairs in order."""
+    found, start, end = [], None, None
+    for i, p in frames:
+        s = 512 * i
+        if p >= 0.5:
+            end = None
+            start = s if start is None else start
+        elif p < 0.35 and start is not None:
+            end = s if end is None else end
+            if s - end >= 1600:
+                found.append([start, end])
+                start = end = None
+    if start is not None:
+        found.append([start, length])
+    found = [r for r in found if r[1] - r[0] > 4000]
+    padded = [r[:] for r in found]
+    for k, (a, b) in enumerate(found):
+        before = a - found[k - 1][1] if k else 960
+        after = found[k + 1][0] - b if k + 1 < len(found) else 960
+        padded[k] = [max(0, a - (before // 2 if before < 960 else 480)), min(length, b + (after // 2 if after < 960 else 480))]
+    return [tuple(r) for r in padded]

@@ -26,7 +26,7 @@ def test_vad_stage_adds_pending_regions_once(spark, sf001):
                                                    "recording_id", "left_semi")
     assert got.count() == len(added)
     before = spark.read.parquet(os.path.join(sf001, "annotations.parquet")).distinct()
-    after = spark.read.parquet(os.path.join(state, "annotations"))
+    after = annotate.CorpusState(spark, sf001, state).annotations()
     other = lambda d: d.where(F.col("tier") != "_vad").select("recording_id", "tier", "annotation_id").distinct().count()
     assert other(before) == other(after)
 
