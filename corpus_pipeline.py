@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.llm import line_dedup, mixing, near_duplicates, packing, preference
-from speechframe.llm.jobs import QUALITY_SHARES
 from speechframe.llm.rows import read, row_key, saved
 
+#: Wanted share of words per language: half in English, the rest even.
+LANGUAGE_SHARES = {"en": 3, "de": 1, "es": 1, "fr": 1}
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -35,9 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents until good and poor text have their target shares."""
-    labels = read(spark, sf_dir, "labels").withColumnRenamed("quality", "domain")
-    return mixing.apply_rates(docs, mixing.mixing_rates(docs, labels, QUALITY_SHARES))
+    """Repeat documents until the languages have their target shares."""
+    return mixing.mix_by_column(docs, "lang", LANGUAGE_SHARES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,14 @@ A classifier fitted on labelled documents gives each document a chance for every
 domain.  Each document then gets a rate, the number of times to use it, such that the expected words
 per domain meet the targets.  The rates solve a least-squares problem by projected
 gradient descent; a step needs only one total per domain from the whole table.
+
+Where a column names each document's domain, nothing has to be learnt: ``mix_by_column``
+gives all documents of a domain the same rate.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechframe.llm.features import SIZE, feature_matrix, with_features
-from speechframe.llm.rows import row_key, saved
+from speechframe.llm.rows import row_key, saved, text_or_empty
 
 #: Labelled documents that the classifier is fitted on, at most.
 MAX_LABELLED = 20_000
 PENALTY = 1e-3
 MAX_STEPS = 50
 TOLERANCE = 1e-4
+#: Copies of one document at most, where rates follow a column: more repeat text without teaching anything new.
+MAX_COPIES = 4.0
+
+log = logging.getLogger(__name__)
 
 
 def fit_domains(x: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,8 +131,42 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[int, float], t
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Use each document as often as its rate says: the whole part always, the rest by a fixed hash of its id."""
     use = rates.groupBy(F.col("doc").alias("_doc")).agg(F.first("rate").alias("_rate"))
-    chance = F.pmod(F.xxhash64("_doc", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
-    copies = F.floor(F.col("_rate") + chance).cast("int")
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("_key"))
-    return (rows.join(use, F.col("_key") == F.col("_doc")).filter(copies > 0)
-            .select("row", F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).select("row.*"))
+    return _copied(rows.join(use, F.col("_key") == F.col("_doc")))
+
+
+def _copied(rows: DataFrame) -> DataFrame:
+    """The columns of ``row``, as often as ``_rate`` says for the document ``_key``."""
+    chance = F.pmod(F.xxhash64("_key", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
+    copies = F.floor(F.col("_rate") + chance).cast("int")
+    return rows.filter(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).select("row.*")
+
+
+def column_rates(words: dict[str, int], shares: dict[str, float]) -> tuple[dict[str, float], dict[str, float]]:
+    """Rates per domain from its number of ``words``, and the shares of those that miss their target.
+
+    The total is the smallest at which no domain shrinks, so every rate is 1 or more.
+    """
+    present = {d: words[d] for d in shares if words.get(d) and shares[d] > 0}
+    total = max((n / shares[d] for d, n in present.items()), default=0.0)
+    rates = {d: min(total * shares[d] / n, MAX_COPIES) for d, n in present.items()}
+    wanted = sum(shares.values())
+    mixed = {d: rates.get(d, 1.0) * words.get(d, 0) for d in shares}
+    reached = {d: n / max(sum(mixed.values()), 1.0) for d, n in mixed.items()}
+    return rates, {d: x for d, x in reached.items() if abs(x - shares[d] / wanted) > TOLERANCE}
+
+
+def mix_by_column(docs: DataFrame, column: str, shares: dict[str, float]) -> DataFrame:
+    """Repeat documents until the values of ``column`` have the wanted shares of words.
+
+    Every document stays at least once.  ``shares`` compares the values it names with each
+    other; documents with another value or null are used once.  Targets that the documents
+    cannot meet, for want of any or of enough of them, are logged as a warning.
+    """
+    n_words = F.size(F.array_remove(F.split(text_or_empty(), r"\s+"), ""))
+    counted = docs.filter(F.col(column).isin(list(shares))).groupBy(column).agg(F.sum(n_words).alias("n")).collect()  # one per domain
+    rates, missed = column_rates({r[column]: r["n"] for r in counted}, shares)
+    for domain, share in missed.items():
+        log.warning("%s %s: %.1f %% of words instead of %.1f %%", column, domain, 100 * share, 100 * shares[domain] / sum(shares.values()))
+    rate = F.coalesce(*[F.when(F.col(column) == d, F.lit(r)) for d, r in rates.items()], F.lit(1.0))
+    return _copied(docs.select(F.struct("*").alias("row"), row_key().alias("_key"), rate.alias("_rate")))
