@@ -1,8 +1,13 @@
 """Score documents by the difference of two language models.
 
 A target model, from documents marked good, and a background model, from all
-documents, share one vocabulary and one table of word pairs.  A document's score is the mean
-over its words of background minus target loss: high for text like the target.
+documents, share one vocabulary.  A document's score is the mean over its words of
+background minus target loss: high for text like the target.
+
+Both models count every word and every pair of words by itself; words are told apart by
+64-bit hashes.  What a word's loss needs, the counts of the word and of its pairs, meets in
+the bucket of that word, so the pairs of all documents move once, packed in arrays.  The
+number of buckets grows with the text.
 """
 
 from __future__ import annotations
@@ -12,88 +17,91 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from speechframe.llm.rows import saved
 
-#: Words and pairs are counted in tables of these sizes; hashes pick the place, for both models alike.
-WORDS, PAIRS = 1 << 18, 1 << 21
 #: Weight, in occurrences, of the single-word model against the counts of a pair's first word.
 BACK_OFF = 2.0
-#: Counts are sent and added in blocks of so many places.
-BLOCK = 1 << 13
+#: The mark before the first word of a text.
 START = 0
-#: The filter of target ids, 8 MB, comes in parts of so many bits.
-FILTER_PARTS, PART_BITS = 1 << 11, 1 << 15
+#: Texts are packed together up to so many words, or documents.
+SLICE_WORDS, SLICE_DOCUMENTS = 1_000_000, 60_000
+#: Words in a bucket, on average, at most.
+BUCKET_WORDS = 2_000_000
+#: Words that make up more than this share of all are dealt to the buckets by pair.
+COMMON = 1e-3
+#: Up to so many target ids are sent to all executors; more are joined by a shuffle.
+MAX_SENT_IDS = 10_000_000
 
 
 def word_ids(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(WORDS)
-
-
-def pair_ids(words: np.ndarray) -> np.ndarray:
-    """Places of each word with the one before it; the first follows the start mark."""
-    before = np.concatenate([[np.uint64(START)], words[:-1]]).astype(np.uint64)
-    h = (before * np.uint64(0x9E3779B97F4A7C15)) ^ ((words + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))
-    return (h ^ (h >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(43)
-
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's texts, in blocks: words, then pairs; background, then target.
 
-    A block is sent in the smallest integers that hold it.
-    """
-    counts = np.zeros((2, WORDS + PAIRS), np.int32)
-    for batch in batches:
-        for text, target in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist()):
-            words = word_ids(text)
-            if len(words):
-                places = np.concatenate([words, pair_ids(words) + np.uint64(WORDS)]).astype(np.int64)
-                np.add.at(counts[int(target)], places, 1)
-    blocks = counts.reshape(-1, BLOCK)
-    used = np.flatnonzero(blocks.any(1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([_small(blocks[i]) for i in used], pa.binary())], ["block", "counts"])
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash of two."""
+    h = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
 
 
-def _small(block: np.ndarray) -> bytes:
-    return block.astype(np.min_scalar_type(block.max())).tobytes()
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray], int]]:
+    """Ids and words of documents, those of the target last, and the number of others."""
+    rows: list[tuple] = []
+    size = 0
 
+    def cut() -> tuple[list, list[np.ndarray], int]:
+        rows.sort(key=lambda r: r[0])
+        return [r[1] for r in rows], [r[2] for r in rows], sum(not r[0] for r in rows)
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, f"u{len(counts) // BLOCK}").astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["block", "counts"])
-
-
-def model_losses(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What a model needs per word and pair: probability of the word, weight of the pair, and count of the first word."""
-    words, pairs = counts[:WORDS].astype(np.float64), counts[WORDS:]
-    single = (words + 1) / (words.sum() + WORDS)
-    return single.astype(np.float32), pairs.astype(np.float32), words.astype(np.float32)
-
-
-def text_loss(words: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> float:
-    """Mean negative log-probability per word."""
-    single, pairs, firsts = model
-    before = np.concatenate([[np.uint64(START)], words[:-1]]).astype(np.int64)
-    chance = (pairs[pair_ids(words).astype(np.int64)] + BACK_OFF * single[words.astype(np.int64)]) / (firsts[before] + BACK_OFF)
-    return float(-np.log(np.minimum(chance, 1)).mean())
-
-
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Texts of the rows of ``docs`` whose id is among the distinct ``ids``.
-
-    Most other texts are sorted out where they are read, by a hashed bitmap of the ids of
-    fixed size; the join then decides on what is left.
-    """
-    place = F.xxhash64("doc_id")
-    part, bit = F.pmod(place, F.lit(FILTER_PARTS)), F.pmod(F.shiftright(place, 20), F.lit(PART_BITS))
-    bitmap = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    near = docs.select("doc_id", "text", part.alias("_part"), bit.alias("_bit")).join(F.broadcast(bitmap), "_part")
-    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    return near.filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).join(ids, "doc_id").select("text")
+        for target, doc, text in zip(*(batch.column(c).to_pylist() for c in ("target", "doc_id", "text"))):
+            words = word_ids(text)
+            rows.append((target, doc, words))
+            size += len(words)
+            if size >= SLICE_WORDS or len(rows) >= SLICE_DOCUMENTS:
+                yield cut()
+                rows, size = [], 0
+    if rows:
+        yield cut()
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word, and of the start mark, in all documents and in the target."""
+    for _, texts, others in _slices(batches):
+        starts = lambda part: np.full(sum(len(t) > 0 for t in part), START, np.uint64)
+        every = np.concatenate([*texts[:others], starts(texts[:others]), *texts[others:], starts(texts[others:])])
+        cut = sum(len(t) + (len(t) > 0) for t in texts[:others])
+        word, at = np.unique(every, return_inverse=True)
+        counts = [np.bincount(at[k:], minlength=len(word)) for k in (0, cut)]
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), *map(pa.array, counts)], ["word", "n", "n_target"])
+
+
+def _pairs(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Word, word before, document, count and whether the text ends here, of each document's distinct pairs."""
+    sizes = np.array([len(t) for t in texts])
+    word = np.concatenate(texts)
+    doc = np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
+    before = np.concatenate([[np.uint64(START)], word[:-1]]).astype(np.uint64)
+    ends = np.cumsum(sizes)[sizes > 0]
+    before[ends[:-1]] = START
+    _, first, at, n = np.unique(_mixed(_mixed(word, before), doc.astype(np.uint64)), return_index=True, return_inverse=True, return_counts=True)
+    last = np.zeros(len(n), np.uint32)
+    last[at[ends - 1]] = 1
+    return word[first], before[first], doc[first], n.astype(np.uint32), last
+
+
+def with_target(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all rows, and whether the id is among the distinct ``ids``."""
+    marked = ids.select("doc_id", F.lit(True).alias("target"))
+    few = ids.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS
+    return docs.select("doc_id", "text").join(F.broadcast(marked) if few else marked, "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -103,26 +111,92 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     without words score 0 and have null losses.  Without any target text, both models
     differ only by what the background has seen.
     """
-    kind = docs.schema["doc_id"].dataType
-    chosen = target_ids.select(F.col("doc_id").cast(kind).alias("doc_id")).filter("doc_id IS NOT NULL").distinct()
-    texts = docs.select("text", F.lit(False).alias("target")).unionByName(texts_of(docs, chosen).withColumn("target", F.lit(True)))
-    parts = texts.mapInArrow(_counted, "block int, counts binary")
-    blocks = parts.repartition("block").mapInArrow(_added, "block int, counts binary").toArrow()  # tables of fixed size
-    counts = np.zeros((2 * (WORDS + PAIRS) // BLOCK, BLOCK), np.int64)
-    for block, part in zip(blocks["block"].to_pylist(), blocks["counts"].to_pylist()):
-        counts[block] = np.frombuffer(part, np.int64)
-    background, target = (model_losses(c) for c in counts.reshape(2, -1))
-    models = docs.sparkSession.sparkContext.broadcast((target, background))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    texts = with_target(docs, target_ids.select(F.col("doc_id").cast(kind).alias("doc_id")).filter("doc_id IS NOT NULL").distinct())
+    counts = saved(texts.mapInArrow(_words, "word long, n long, n_target long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "word-counts")
+    real = counts.filter(F.col("word") != START)
+    size = real.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
+    vocabulary, totals = size[0], np.array(size[1:], float)
+    start = counts.filter(F.col("word") == START).first()
+    starts = np.array(start[1:] if start else (0, 0), float)
+    often = sorted((np.uint64(r["word"] % 2**64), r["n"], r["n_target"]) for r in real.filter(F.col("n") > COMMON * totals[0]).collect())  # 1 / COMMON words at most
+    common, common_counts = np.array([r[0] for r in often], np.uint64), np.array([r[1:] for r in often], float).reshape(-1, 2)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(totals[0] // BUCKET_WORDS) + 1)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs of each slice by bucket, in order of words; then the slice's ids and sizes."""
+        for k, (ids, texts, others) in enumerate(_slices(batches)):
+            name = (TaskContext.get().partitionId() << 32) + k
             rows = []
-            for text in batch.column("text").to_pylist():
-                words = word_ids(text)
-                losses = [text_loss(words, m) for m in models.value] if len(words) else [None, None]
-                rows.append((len(words), *losses, losses[1] - losses[0] if len(words) else 0.0))
-            n, a, b, score = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *[pa.array(c, pa.float64()) for c in (a, b, score)]],
-                                             ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind.simpleString()}, n_words long, target_loss double, background_loss double, score double")
+            if any(map(len, texts)):
+                word, before, doc, n, last = _pairs(texts)
+                bucket = (np.where(np.isin(word, common), _mixed(word, before), _mixed(word, np.uint64(0))) % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort([word, bucket])
+                word, before, doc, n, bucket = word[order], before[order], doc[order], (2 * n + last)[order], bucket[order]
+                edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+                for a, b in zip(edges[:-1], edges[1:]):
+                    runs = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
+                    # 48 bits tell the words before one word apart.
+                    short = before[a:b].view(np.uint16).reshape(-1, 4)[:, :3]
+                    rows.append((int(bucket[a]), name, others, word[a:b][runs].tobytes(), np.diff(runs, append=b - a).astype(np.uint32).tobytes(),
+                                 short.tobytes(), doc[a:b].tobytes(), n[a:b].tobytes(), None, None))
+            rows.append((name % buckets, name, others, *[None] * 5, ids, [len(t) for t in texts]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], fields)
+
+    fields = ["bucket", "slice", "others", "words", "runs", "before", "docs", "n", "ids", "sizes"]
+    types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5, pa.list_(to_arrow_type(docs.schema["doc_id"].dataType)), pa.list_(pa.int64())]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count a bucket's words and pairs; add up their losses by document."""
+        blocks = []
+        for batch in batches:
+            whole = batch.filter(batch.column("ids").is_valid())
+            if whole.num_rows:
+                none = pa.nulls(whole.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays([whole.column("slice"), none, none, whole.column("ids"), whole.column("sizes")], ["slice", "docs", "losses", "ids", "sizes"])
+            blocks += batch.filter(batch.column("ids").is_null()).select(fields[1:8]).to_pylist()
+        if not blocks:
+            return
+        joined = lambda name, kind: np.concatenate([np.frombuffer(b[name], kind) for b in blocks])
+        lengths = [len(b["docs"]) // 2 for b in blocks]
+        doc, n = joined("docs", np.uint16), joined("n", np.uint32)
+        n, followed = n // 2, n // 2 - n % 2
+        weights = [n, n * (doc >= np.repeat([b["others"] for b in blocks], lengths))]
+        word, of = np.unique(joined("words", np.uint64), return_inverse=True)
+        of = np.repeat(of, joined("runs", np.uint32))
+        before = np.zeros((len(doc), 4), np.uint16)
+        before[:, :3] = joined("before", np.uint16).reshape(-1, 3)
+        _, pair = np.unique(_mixed(word[of], before.view(np.uint64).ravel()), return_inverse=True)
+        known = np.isin(word, common)
+        losses = []
+        for m in (1, 0):  # target, background
+            seen = np.bincount(of, weights[m], len(word))
+            seen[known] = common_counts[np.searchsorted(common, word[known]), m]
+            single = BACK_OFF * (seen + 1) / (totals[m] + vocabulary)
+            losses.append(followed * np.log(seen + BACK_OFF)[of] - n * np.log(np.bincount(pair, weights[m])[pair] + single[of]))
+        rows = []
+        for b, end, size in zip(blocks, np.cumsum(lengths), lengths):
+            here = slice(end - size, end)
+            docs_here, at = np.unique(doc[here], return_inverse=True)
+            rows.append((b["slice"], docs_here.tobytes(), np.stack([np.bincount(at, x[here]) for x in losses]).astype(np.float32).tobytes()))
+        a, b, c = zip(*rows)
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.binary()), pa.array(c, pa.binary()), pa.nulls(len(a), types[-2]), pa.nulls(len(a), types[-1])],
+                                         ["slice", "docs", "losses", "ids", "sizes"])
+
+    def scored(table: pa.Table) -> pa.Table:
+        """The documents of a slice."""
+        rows = table.to_pylist()
+        whole = next(r for r in rows if r["ids"] is not None)
+        sizes = np.array(whole["sizes"])
+        sums = np.repeat(np.log(starts[::-1] + BACK_OFF)[:, None], len(sizes), 1)
+        for r in rows:
+            if r["ids"] is None:
+                sums[:, np.frombuffer(r["docs"], np.uint16)] += np.frombuffer(r["losses"], np.float32).reshape(2, -1)
+        target, background = sums / np.maximum(sizes, 1)
+        none = sizes == 0
+        return pa.table({"doc_id": pa.array(whole["ids"], types[-2].value_type), "n_words": pa.array(sizes, pa.int64()), "target_loss": pa.array(target, mask=none),
+                         "background_loss": pa.array(background, mask=none), "score": np.where(none, 0.0, background - target)})
+
+    blocks = texts.mapInArrow(packed, f"bucket int, slice long, others int, words binary, runs binary, before binary, docs binary, n binary, ids array<{kind}>, sizes array<long>")
+    sums = blocks.repartitionById(buckets, F.col("bucket")).mapInArrow(summed, f"slice long, docs binary, losses binary, ids array<{kind}>, sizes array<long>")
+    return sums.groupBy("slice").applyInArrow(scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from speechframe.llm import (cross_entropy, licenses, line_dedup, mixing, near_duplicates, neighbours, packing, preference, quality_rules,
@@ -343,20 +342,32 @@ def test_no_vectors_give_no_neighbours(spark):
     assert neighbours.nearest_neighbours(none, neighbours.F.lit(True)).count() == 0
 
 
-def test_target_texts_are_those_of_the_ids(spark, docs):
+@pytest.mark.parametrize("sent", [10, 1])
+def test_target_texts_are_those_of_the_ids(spark, docs, monkeypatch, sent):
+    monkeypatch.setattr(cross_entropy, "MAX_SENT_IDS", sent)
     ids = spark.createDataFrame([(i,) for i in (1, 3, 8, 40, 900)], "doc_id long")
-    got = Counter(r.text for r in cross_entropy.texts_of(docs, ids).collect())
-    assert got == Counter(r.text for r in docs.collect() if r.doc_id in (1, 3, 8, 40))
-    assert not cross_entropy.texts_of(docs, ids.limit(0)).count()
-
-
-def test_counts_survive_the_change_of_size():
-    for top in (1, 255, 256, 65_535, 65_536):
-        block = np.zeros(cross_entropy.BLOCK, np.int32)
-        block[7] = top
-        sent = pa.RecordBatch.from_pydict({"block": [3, 3], "counts": [cross_entropy._small(block)] * 2})
-        (added,) = cross_entropy._added(iter([sent]))
-        assert np.frombuffer(added["counts"][0].as_py(), np.int64)[7] == 2 * top
+    got = cross_entropy.with_target(docs, ids).collect()
+    assert Counter(r.text for r in got if r.target) == Counter(r.text for r in docs.collect() if r.doc_id in (1, 3, 8, 40))
+    assert len(got) == docs.count() and not cross_entropy.with_target(docs, ids.limit(0)).filter("target").count()
+
+
+@pytest.mark.parametrize("common", [1e-3, 1])
+def test_losses_match_plain_counts_of_words_and_pairs(spark, docs, monkeypatch, common):
+    monkeypatch.setattr(cross_entropy, "COMMON", common)
+    monkeypatch.setattr(cross_entropy, "SLICE_WORDS", 3000)
+    texts = [(r.doc_id, (r.text or "").lower().split()) for r in docs.collect()]
+    vocabulary = len({w for _, t in texts for w in t})
+
+    def model(texts):
+        single, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t))
+        total, single[None] = single.total(), sum(map(bool, texts))
+        return lambda t: -np.mean([np.log((pairs[p, w] + 2 * (single[w] + 1) / (total + vocabulary)) / (single[p] + 2)) for p, w in zip([None, *t], t)])
+
+    target, background = model([t for i, t in texts if i is not None and i % 3 == 0]), model([t for _, t in texts])
+    want = sorted((i or -1, len(t), target(t), background(t)) for i, t in texts if t)
+    rows = cross_entropy.score_documents(docs, docs.filter("doc_id % 3 = 0")).collect()
+    got = sorted((r.doc_id or -1, r.n_words, r.target_loss, r.background_loss) for r in rows if r.n_words)
+    assert len(rows) == len(texts) and np.allclose(got, want, rtol=1e-5)
 
 
 def test_null_and_repeated_ids_keep_their_links(spark):
