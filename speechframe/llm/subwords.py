@@ -17,6 +17,15 @@ MAX_WORDS = 1_000_000
 #: Latin letters of one code point each, whose small forms need no context, and ASCII marks after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
+#: Separators that ``str.split`` takes for white space, but tokenizers for text.
+_TEXT_MARKS = re.compile("[\x1c-\x1f]")
+_WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
+
+
+def split_words(text: str) -> list[str]:
+    """The parts of ``text`` between white space as Unicode defines it."""
+    return _WORD.findall(text) if _TEXT_MARKS.search(text) else text.split()
+
 
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
@@ -37,7 +46,7 @@ class WordEncoder:
             self._known[w] = self._known[core.lower()] + (self._known[mark] if mark else b"")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        split = [split_words(t) for t in texts]
         if len(self._known) > self._max:
             self._known.clear()
         self._learn({w for words in split for w in words if w not in self._known})

@@ -32,7 +32,7 @@ def texts():
         out.append(" ".join(copy))
     passage = " ".join(words(rng, 60))
     out += [f"{' '.join(words(rng, 30))}\n{passage}\n{' '.join(words(rng, 20))}" for _ in range(4)]
-    out += ["", None, " \n\t ", "one", "ü" * 300, "a" * 450, "the " * 200, "## $$ || " * 30, " ".join(words(rng, 30_000))]
+    out += ["a\x1cb \x1d c\x1e\x1fd", "", None, " \n\t ", "one", "ü" * 300, "a" * 450, "the " * 200, "## $$ || " * 30, " ".join(words(rng, 30_000))]
     return out
 
 
@@ -355,7 +355,7 @@ def test_target_texts_are_those_of_the_ids(spark, docs, monkeypatch, sent):
 def test_losses_match_plain_counts_of_words_and_pairs(spark, docs, monkeypatch, common):
     monkeypatch.setattr(cross_entropy, "COMMON", common)
     monkeypatch.setattr(cross_entropy, "SLICE_WORDS", 3000)
-    texts = [(r.doc_id, (r.text or "").lower().split()) for r in docs.collect()]
+    texts = [(r.doc_id, (r.text or "").encode().lower().split()) for r in docs.collect()]
     vocabulary = len({w for _, t in texts for w in t})
 
     def model(texts):
