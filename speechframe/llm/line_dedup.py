@@ -1,4 +1,4 @@
-"""Drop lines that repeat an earlier line, but for an edit of one word.
+"""Drop lines that repeat an earlier line, exactly or but for an edit of one word.
 
 Two lines are within one edit exactly if they agree once at most one word is
 deleted from each, at the same place or from one only.  So lines are joined on the
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from speechframe.llm.rows import row_key, saved, text_or_empty
 
-#: Shorter lines, in words, are kept: one edit changes too much of them.
+#: Shorter lines, in words, go only if they repeat exactly: one edit changes too much of them.
 MIN_WORDS = 8
 CLASSES = 3
 
@@ -31,20 +31,23 @@ def _signed(x: int) -> int:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and class hashes of every line that is long enough."""
+    """Hash of every line that has words, and class hashes of those that are long enough for edits."""
     for batch in batches:
         doc, number, print_, classes = [], [], [], []
         for i, text in enumerate(batch.column(2).to_pylist()):
             for n, line in enumerate((text or "").split("\n")):
                 words = line.split()
+                if not words:
+                    continue
+                doc.append(i)
+                number.append(n)
+                print_.append(_signed(xxhash.xxh3_64_intdigest(" ".join(words))))
                 if len(words) < MIN_WORDS:
+                    classes.append(None)
                     continue
                 dealt: list[list[str]] = [[] for _ in range(CLASSES)]
                 for w in words:
                     dealt[len(w) % CLASSES].append(w)
-                doc.append(i)
-                number.append(n)
-                print_.append(_signed(xxhash.xxh3_64_intdigest(" ".join(words))))
                 classes.append([_signed(xxhash.xxh3_64_intdigest(" ".join(c), seed=k)) for k, c in enumerate(dealt)])
         at = pa.array(doc, pa.int32())
         yield pa.RecordBatch.from_arrays(
@@ -84,7 +87,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` (the row's key) and ``number`` (from 0) of every line to drop.
 
     A line goes if an earlier one, by document id and place, has the same words or differs in
-    one word, whether that one is kept or not.  Lines under eight words stay.  Null texts
+    one word, whether that one is kept or not.  Lines under eight words go only if an earlier
+    one has the same words; lines without words stay, as they part paragraphs.  Null texts
     have no lines; null ids come first; rows that repeat an id and text are one document.
     """
     id_kind = docs.schema["doc_id"].dataType.simpleString()

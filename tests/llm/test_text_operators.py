@@ -170,15 +170,15 @@ def test_repeated_lines_match_a_plain_comparison(spark):
             i = int(rng.integers(0, len(w)))
             w[i : i + int(rng.integers(0, 2))] = words(rng, int(rng.integers(0, 2)), 30)
         lines.append(" ".join(w))
-    docs = [(i, "\n".join(lines[6 * i : 6 * i + 6])) for i in range(20)] + [(98, ""), (99, None)]
+    docs = [(i, "\n".join(lines[6 * i : 6 * i + 6])) for i in range(20)] + [(97, "Read more\n\nw1 w2\n\nRead  more\nRead some"), (98, ""), (99, None)]
     seen, want = [], {}
     for i, text in docs:
         for n, line in enumerate((text or "").split("\n")):
             w = line.split()
-            if len(w) >= 8:
-                if any(line_dedup.within_one_edit(w, x) for x in seen):
-                    want.setdefault(i, []).append(n)
-                seen.append(w)
+            if any(w == x or min(len(w), len(x)) >= 8 and line_dedup.within_one_edit(w, x) for x in seen if w):
+                want.setdefault(i, []).append(n)
+            seen.append(w)
+    assert want[97] == [4]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     assert {r.doc_id: r.removed_lines for r in line_dedup.count_repeated_lines(table).collect()} == {i: want.get(i, []) for i, _ in docs}
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
