@@ -32,8 +32,9 @@ PRIOR_DOCUMENTS = 50.0
 #: Squared distance beyond which a document is an outlier: the chi-square quantile
 #: (five degrees of freedom) for one in ten million.
 CUTOFF = 41.0
-#: Smallest standard deviation of each statistic that counts as real spread.
-FLOORS = {"log_words": 0.3, "log_word_length": 0.08, "log_symbols": 0.5, "log_dup_lines": 1.0, "log_repeats": 1.0}
+#: Smallest standard deviation of each statistic that counts as real spread.  By themselves, 4 % of
+#: symbols or 52 % of repeated lines make an otherwise common text an outlier; one repeated line in three does not.
+FLOORS = {"log_words": 0.3, "log_word_length": 0.08, "log_symbols": 0.25, "dup_lines": 0.08, "repeats": 0.06}
 
 
 def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -55,11 +56,12 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
         n.cast("long").alias("n_words"),
         F.length(F.regexp_replace("_text", GAP, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("_text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(n > WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW),
                                        lambda i: F.xxhash64(*[words[i + j] for j in range(WINDOW)]))).alias("_grams"),
     )
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     df = df.select(*keep, *counts, F.when(
         F.size(F.array_distinct(grams)) < F.size(grams),
         F.array_sort(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("i"))))).alias("_ranked"))
@@ -82,8 +84,8 @@ def _vector() -> dict[str, Column]:
         "log_words": F.log(words.cast("double")),
         "log_word_length": F.log(chars / words),
         "log_symbols": F.log1p(100.0 * F.col("n_symbols") / chars),
-        "log_dup_lines": F.log1p(F.col("n_dup_lines").cast("double")),
-        "log_repeats": F.log1p(100.0 * F.col("n_repeat_words") / words),
+        "dup_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
+        "repeats": F.col("n_repeat_words") / words,
     }
 
 

@@ -85,6 +85,17 @@ def test_outliers_are_rejected_and_the_bulk_kept(spark):
     assert kept == set(range(150))
 
 
+def test_some_symbols_or_mostly_repeated_lines_make_an_outlier(spark):
+    rng = np.random.default_rng(13)
+    good = [" ".join(words(rng, int(n))) for n in rng.integers(50, 300, 150)]
+    good += ["\n".join([*(" ".join(words(rng, 20)) for _ in range(4)), "Read more", "Read more"]) for _ in range(5)]
+    symbols = [" ".join(w + "#" * (i % 2) for i, w in enumerate(words(rng, 100))) for _ in range(10)]  # made-up junk, about one symbol in nine characters
+    menus = ["\n".join(f"{' '.join(words(rng, 6))}\nRead more\nRead more" for _ in range(20)) for _ in range(10)]
+    table = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(good + symbols + menus)], "doc_id long, text string, lang string, source string")
+    got = quality_rules.quality_rules(table).collect()
+    assert not any(r.base_failed for r in got) and {r.doc_id for r in got if r.kept} == set(range(155))
+
+
 def test_license_phrases_match_a_plain_search(spark):
     texts = ["Released under the MIT License. The mit-LICENSE!", "permit license", "the GNU General Public License, version 3", "general public licenses",
              "Apache License", "All rights reserved.", "Licensed under CC BY-NC 4.0.", "mit", "", None, "apache\nlicense mit license", "MIT é License"]
