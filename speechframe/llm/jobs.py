@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import (cross_entropy, licenses, line_dedup, mixing, near_duplicates, neighbours, packing, preference, quality_rules,
-                             repeated_passages)
+from speechframe.llm import (cross_entropy, filter_audit, licenses, line_dedup, mixing, near_duplicates, neighbours, packing, preference,
+                             quality_rules, repeated_passages)
 from speechframe.llm.rows import read
 
 
@@ -68,3 +68,8 @@ def mix_domains(spark: SparkSession, root: str) -> DataFrame:
     """Rates at which documents give nine words of good quality for each poor one."""
     labels = read(spark, root, "labels").withColumnRenamed("quality", "domain")
     return mixing.mixing_rates(read(spark, root, "documents"), labels, QUALITY_SHARES).drop("doc")
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes, per source, in every order of the filters."""
+    return filter_audit.audit_filters(read(spark, root, "documents"), read(spark, root, "labels"))
