@@ -93,7 +93,7 @@ def _apply_stage(st: CorpusState, tier: str, new_rows: DataFrame, processed: Dat
     for old in dropped:
         merged, updated = tiers.drop_tier(merged, updated, processed, old)
     to_write = updated.join(done, "recording_id", "left_semi")
-    eaf.write_eaf(merged.join(done, "recording_id", "left_semi"), to_write, CORPUS_ROOT, sidecars_out, dropped=dropped).count()
+    eaf.write_eaf(merged.join(done, "recording_id", "left_semi"), to_write, CORPUS_ROOT, sidecars_out, dropped=dropped, changed=(tier,)).count()
     final_recordings = updated.withColumn("eaf_exists", F.when(F.col("_done"), F.lit(True)).otherwise(F.col("eaf_exists"))) \
         .drop("_done")
     st.save(final_recordings, merged)
@@ -139,6 +139,26 @@ def annotate_vad_hysteresis(spark: SparkSession, root: str, tier: str = "_vad",
     return annotate_vad(spark, root, "hysteresis", tier, overwrite, state, sidecars)
 
 
+def update_shared_sidecars(spark: SparkSession, root: str, sidecars: str, snapshot: DataFrame | None = None, tier: str = "_vad") -> DataFrame:
+    """Renew the speech regions in sidecars that people edit at the same time.
+
+    ``snapshot`` holds the tiers as this run read them (``eaf.snapshot_tiers``; by default they are read now).  Where people have
+    changed ``tier`` since, theirs stays; whatever else they changed stays in any case.  One row per file and tier
+    afterwards: ``recording_id, tier, participant, n_annotations`` and the file's ``status``: ``written``, ``merged``,
+    ``kept``, or ``skipped`` without frames or a known length.
+    """
+    snapshot = eaf.snapshot_tiers(spark, sidecars) if snapshot is None else snapshot
+    files = snapshot.select("recording_id").distinct()
+    frames = read_table(spark, root, "frame_scores").join(files, "recording_id", "left_semi")
+    lengths = segment.audio_length_16k(read_table(spark, root, "recordings")).join(files, "recording_id", "left_semi")
+    regions = segment.regions_to_tier(segment.segment_speech(frames, lengths), unit="samples", tier=tier)
+    processed = frames.select("recording_id").distinct().join(lengths, "recording_id", "left_semi")
+    done = eaf.update_tier(tiers.new_annotation_ids(regions, tier), processed, snapshot, sidecars, tier)
+    after = eaf.snapshot_tiers(spark, sidecars).where(F.col("tier").isNotNull())
+    return after.join(done, "recording_id", "left").select(
+        "recording_id", "tier", "participant", "n_annotations", F.coalesce("status", F.lit("skipped")).alias("status"))
+
+
 def language_model(spark: SparkSession, root: str, model_dir: str | None = None) -> PipelineModel:
     """The deployed language classifier: loaded from ``model_dir`` when it
     holds one, else fitted on the labelled clip embeddings (and saved there)."""
