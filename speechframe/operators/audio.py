@@ -128,7 +128,9 @@ def slice_regions(regions: DataFrame, audio: DataFrame, pre_pad_ms: int = 0, bin
     Returns ``recording_id, annotation_id, start_sample, end_sample, samples``.
     """
     per_ms = rate // 1000
-    chunks = dedupe_chunks(audio.where((F.col("channel") == 0) & (F.col("sample_rate") == rate)))
+    # Recordings without a region drop out before any audio is shuffled.
+    wanted = regions.select("recording_id").distinct()
+    chunks = dedupe_chunks(audio.where((F.col("channel") == 0) & (F.col("sample_rate") == rate)).join(wanted, "recording_id", "left_semi"))
     chunks = chunks.select("recording_id", F.col("start_sample").alias("cs"),
                            chunk_end("start_sample").alias("ce"), "samples")
     length = chunks.groupBy("recording_id").agg(F.max("ce").alias("length"))

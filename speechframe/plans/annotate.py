@@ -100,8 +100,10 @@ def _apply_stage(st: CorpusState, tier: str, new_rows: DataFrame, processed: Dat
     return added
 
 
-def _mono16(spark, root):
-    return audio.resample_audio(audio.mix_channels(read_table(spark, root, "audio_chunks")))
+def _mono16(spark: SparkSession, root: str, wanted: DataFrame) -> DataFrame:
+    """16 kHz mono audio of the recordings in ``wanted`` alone."""
+    chunks = read_table(spark, root, "audio_chunks").join(wanted.select("recording_id").distinct(), "recording_id", "left_semi")
+    return audio.resample_audio(audio.mix_channels(chunks))
 
 
 def annotate_vad(spark: SparkSession, root: str, method: str = "threshold", tier: str = "_vad",
@@ -177,7 +179,7 @@ def classify_regions(spark: SparkSession, root: str, vad_tier: str = "_vad", tie
     rows with the unpadded bounds (the default encoder is a stand-in)."""
     regions = (read_table(spark, root, "annotations").where((F.col("tier") == vad_tier)
                                                              & (F.col("start_ms") < F.col("end_ms"))))
-    rows = langid.classify_regions(regions, _mono16(spark, root), language_model(spark, root), encoder_factory,
+    rows = langid.classify_regions(regions, _mono16(spark, root, regions), language_model(spark, root), encoder_factory,
                                    tier=tier)
     return tiers.new_annotation_ids(rows, tier).select(*ANN_COLS)
 
@@ -195,12 +197,12 @@ def annotate_sli(spark: SparkSession, root: str, vad_tier: str = "_vad", tier: s
                .join(recordings.where(tiers.lists_tier(vad_tier)), "recording_id", "left_semi").select("recording_id"))
     regions = (st.annotations().where((F.col("tier") == vad_tier) & (F.col("start_ms") < F.col("end_ms")))
                .join(pending, "recording_id", "left_semi"))
-    new_rows = langid.classify_regions(regions, _mono16(spark, root), language_model(spark, root), encoder_factory,
+    new_rows = langid.classify_regions(regions, _mono16(spark, root, regions), language_model(spark, root), encoder_factory,
                                        tier=tier)
     return _apply_stage(st, tier, new_rows, pending, output_path(spark, sidecars, "sidecars"), (vad_tier,) if remove_vad else ())
 
 
-def _transcribed(regions: DataFrame, mono: DataFrame, vocab: DataFrame, tier: str, keep_label: str | None, model_factory) -> DataFrame:
+def transcribe_regions(regions: DataFrame, mono: DataFrame, vocab: DataFrame, tier: str, keep_label: str | None, model_factory) -> DataFrame:
     """``tier`` rows with the decoded text of each region, or '' where the label is another than ``keep_label``."""
     cut = audio.slice_regions(regions, mono, 0)
     chunks = cut.select("recording_id", "annotation_id", F.lit(0).alias("channel"), F.lit(audio.TARGET_RATE).alias("sample_rate"),
@@ -228,7 +230,7 @@ def annotate_asr(spark: SparkSession, root: str, sli_tier: str = "_sli", tier: s
     pending = (tiers.pending_recordings(recordings, tier, overwrite)
                .join(recordings.where(tiers.lists_tier(sli_tier)), "recording_id", "left_semi").select("recording_id"))
     regions = tiers.select_regions(st.annotations().join(pending, "recording_id", "left_semi"), sli_tier, pattern)
-    new_rows = _transcribed(regions, _mono16(spark, root), read_table(spark, root, "vocab"), tier, keep_label, model_factory)
+    new_rows = transcribe_regions(regions, _mono16(spark, root, regions), read_table(spark, root, "vocab"), tier, keep_label, model_factory)
     return _apply_stage(st, tier, new_rows, pending, output_path(spark, sidecars, "sidecars"))
 
 
@@ -284,7 +286,7 @@ def reannotate_corpus(spark: SparkSession, root: str, vad_tier: str = "_vad", sl
         return st.annotations().where(F.col("tier") == tier).join(processed, "recording_id").where(heard).drop("_samples")
 
     wanted = regions(label_tier).where(F.col("value").rlike(pattern))
-    drafts = _transcribed(wanted, mono, read_table(spark, root, "vocab"), asr_tier, keep_label, model_factory)
+    drafts = transcribe_regions(wanted, mono, read_table(spark, root, "vocab"), asr_tier, keep_label, model_factory)
     _apply_stage(st, asr_tier, drafts, processed, side)
     model = langid.fit_classifier(cut_lineage(clip_audio_embeddings(spark, root, encoder_factory)), balanced=True)
     labels = langid.classify_regions(regions(vad_tier), mono, model, encoder_factory, tier=sli_tier)

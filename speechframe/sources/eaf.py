@@ -45,7 +45,9 @@ EAF_SCHEMA = T.StructType([
 def _recording_id(corpus_root: str) -> Column:
     """The path of the file being read, relative to the root and without its extension."""
     base = corpus_root.rstrip("/") + "/"
-    file_path = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
+    # The metadata column holds an encoded URI, in which a plus sign is itself.
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file_path = F.regexp_replace(uri, "^file:(//)?", "")
     return F.regexp_replace(F.regexp_replace(file_path, "^\\Q" + base + "\\E", ""), r"\.eaf$", "").alias("recording_id")
 
 
@@ -317,7 +319,7 @@ def _writer(corpus_root: str, out_root: str, source_root: str | None, dropped: t
 
 def write_eaf(annotations: DataFrame, recordings: DataFrame, corpus_root: str, out_root: str,
               source_root: str | None = None, dropped: tuple[str, ...] = (), changed: tuple[str, ...] | None = None) -> DataFrame:
-    """Write one ELAN file per recording that has a sidecar or annotations.
+    """Write one ELAN file per recording that has a sidecar, annotations or tiers to list.
 
     ``recordings`` supplies ``eaf_path`` (under ``corpus_root``; the file goes
     to the same relative path under ``out_root``), ``wav_path``,
@@ -332,7 +334,7 @@ def write_eaf(annotations: DataFrame, recordings: DataFrame, corpus_root: str, o
     rows = annotations.select("recording_id", "tier", "annotation_id", "start_ms", "end_ms", "value").distinct()
     has_rows = rows.select("recording_id").distinct()
     targets = info.join(has_rows.withColumn("_has", F.lit(True)), "recording_id", "left").where(
-        F.col("eaf_exists") | F.col("_has").isNotNull()).drop("_has")
+        F.col("eaf_exists") | F.col("_has").isNotNull() | (F.size("tier_names") > 0)).drop("_has")
     grouped = targets.join(rows, "recording_id", "left")
     return grouped.groupBy("recording_id").applyInPandas(_writer(corpus_root, out_root, source_root, dropped, changed), WRITTEN_SCHEMA)
 

@@ -4,8 +4,8 @@ Files are listed without reading their content (``binaryFile`` with only
 path and length selected).  A task reads each header; chunk byte ranges are
 then planned as rows and spread over tasks, and each task reads only its
 ranges.  A file of any size is therefore read in parallel and never passes
-through one row.  Tasks open files by their local path, so the corpus must be
-on a file system mounted on every executor.
+through one row.  Tasks open files by their URI, on any file system that Arrow
+reads, and only those of the wanted recordings.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from speechframe.schemas import AUDIO_CHUNKS
 
 HEADER_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("sample_rate", T.IntegerType()),
+    T.StructField("path", T.StringType()), T.StructField("recording_id", T.StringType()), T.StructField("sample_rate", T.IntegerType()),
     T.StructField("channels", T.IntegerType()), T.StructField("sample_width", T.IntegerType()),
     T.StructField("data_offset", T.LongType()), T.StructField("n_frames", T.LongType()),
 ])
@@ -37,10 +39,21 @@ def local_path(uri: str) -> str:
     return uri
 
 
+def open_uri(uri: str) -> pa.NativeFile:
+    """Open a file for random reads: a local path or file URI, or one of another store such as ``s3://``."""
+    path = local_path(uri)
+    if "://" not in path:
+        return fs.LocalFileSystem().open_input_file(path)
+    scheme, rest = path.split("://", 1)
+    host, _, inner = rest.partition("/")
+    store, root = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return store.open_input_file(f"{root.rstrip('/')}/{inner}")
+
+
 def read_wav_header(path: str) -> tuple[int, int, int, int, int]:
     """``(sample_rate, channels, sample_width, data_offset, n_frames)`` of a
     RIFF/WAVE file, walking its chunks."""
-    with open(path, "rb") as fh:
+    with open_uri(path) as fh:
         riff = fh.read(12)
         if len(riff) < 12 or riff[:4] != b"RIFF" or riff[8:12] != b"WAVE":
             raise ValueError(f"{path}: not a RIFF/WAVE file")
@@ -66,9 +79,9 @@ def read_wav_header(path: str) -> tuple[int, int, int, int, int]:
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for p in pdf["path"]:
-            rate, ch, width, off, n = read_wav_header(local_path(p))
-            rows.append((p, rate, ch, width, off, n))
+        for p, rid in zip(pdf["path"], pdf["recording_id"]):
+            rate, ch, width, off, n = read_wav_header(p)
+            rows.append((p, rid, rate, ch, width, off, n))
         yield pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
 
 
@@ -82,7 +95,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in pdf.itertuples(index=False):
             if r.sample_width != 2:
                 raise ValueError(f"{r.path}: only 16-bit PCM is read, not {8 * r.sample_width}-bit")
-            with open(local_path(r.path), "rb") as fh:
+            with open_uri(r.path) as fh:
                 fh.seek(r.data_offset + r.first_frame * r.channels * 2)
                 raw = fh.read(r.n_chunk_frames * r.channels * 2)
             x = np.frombuffer(raw, dtype="<i2").reshape(-1, r.channels).astype(np.float32) / 32768.0
@@ -91,23 +104,34 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in AUDIO_CHUNKS.fields])
 
 
-def scan_audio(spark: SparkSession, root: str, chunk_s: float = 1.0, glob: str = "*.[wW][aA][vV]") -> DataFrame:
+def list_wavs(spark: SparkSession, root: str, glob: str = "*.[wW][aA][vV]") -> DataFrame:
+    """``path`` and ``recording_id`` (the path without extension, relative to ``root``) of every WAV under ``root``, unopened."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .load(root).select("path"))
+    base = "^\\Q" + local_path(root).rstrip("/") + "/\\E"
+    rel = F.regexp_replace(F.regexp_replace("path", "^file:(//)?", ""), base, "")
+    return files.select("path", F.regexp_replace(rel, r"\.[^./]*$", "").alias("recording_id"))
+
+
+def read_headers(files: DataFrame) -> DataFrame:
+    """Rate, channels and length of the listed files, read by as many tasks as the session runs at once."""
+    return files.select("path", "recording_id").repartition(max(1, files.sparkSession.sparkContext.defaultParallelism)).mapInPandas(_headers, HEADER_SCHEMA)
+
+
+def scan_audio(spark: SparkSession, root: str, chunk_s: float = 1.0, glob: str = "*.[wW][aA][vV]", wanted: DataFrame | None = None) -> DataFrame:
     """Read every WAV under ``root`` (recursively) into ``recording_id,
     channel, sample_rate, start_sample, samples``, one row per channel and
     chunk of ``chunk_s`` seconds (the last chunk may be shorter).
-    ``recording_id`` is the path without extension, relative to ``root``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .load(root).select("path"))
-    headers = files.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInPandas(_headers, HEADER_SCHEMA)
-    base = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), "^file:(//)?", ""), "^" + base.replace(".", "\\."), "")
+    With ``wanted``, a table of ``recording_id``, no other file is opened."""
+    files = list_wavs(spark, root, glob)
+    if wanted is not None:
+        files = files.join(wanted.select("recording_id").distinct(), "recording_id", "left_semi")
     frames_per_chunk = F.greatest(F.lit(1), (F.col("sample_rate") * F.lit(chunk_s)).cast("long"))
     n_chunks = F.ceil(F.col("n_frames") / frames_per_chunk)
-    plan = headers.select(
-        "path", F.regexp_replace(rel, r"\.[^./]*$", "").alias("recording_id"), "sample_rate", "channels",
-        "sample_width", "data_offset", "n_frames", frames_per_chunk.alias("_fpc"),
+    plan = read_headers(files).where(F.col("n_frames") > 0).select(
+        "path", "recording_id", "sample_rate", "channels", "sample_width", "data_offset", "n_frames", frames_per_chunk.alias("_fpc"),
         F.explode(F.sequence(F.lit(0).cast("long"), (n_chunks - 1).cast("long"))).alias("_chunk"))
-    plan = plan.where(F.col("n_frames") > 0).select(
+    plan = plan.select(
         "path", "recording_id", "sample_rate", "channels", "sample_width", "data_offset",
         (F.col("_chunk") * F.col("_fpc")).alias("first_frame"),
         F.least(F.col("_fpc"), F.col("n_frames") - F.col("_chunk") * F.col("_fpc")).alias("n_chunk_frames"))
