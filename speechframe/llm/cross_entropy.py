@@ -1,8 +1,12 @@
 """Score documents by the difference of two language models.
 
-A target model, from documents marked good, and a background model, from all
+A target model, from documents marked good, and a background model, from all other
 documents, share one vocabulary.  A document's score is the mean over its words of
-background minus target loss: high for text like the target.
+background minus target loss: high for text like the target.  Each model scores a document by what the other
+documents hold: the document's own words and pairs are taken out of the counts first.  Otherwise
+the score would tell whether a document is in the target, not whether it is like it.  For the same reason the
+background's counts are scaled to the size of the target: a word that neither has seen costs the same in both.
+A third loss, by all documents alike, is low for text that occurs more than once.
 
 Both models count every word and every pair of words by itself; words are told apart by
 64-bit hashes.  What a word's loss needs, the counts of the word and of its pairs, meets in
@@ -105,10 +109,10 @@ def with_target(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of every document.
+    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score`` and ``corpus_loss`` of every document.
 
     ``target_ids`` holds the ids of the documents that the target model learns from.  Texts
-    without words score 0 and have null losses.  Without any target text, both models
+    without words score 0 and have null losses.  Without any target text, the models
     differ only by what the background has seen.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
@@ -116,12 +120,16 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     counts = saved(texts.mapInArrow(_words, "word long, n long, n_target long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "word-counts")
     real = counts.filter(F.col("word") != START)
     size = real.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
-    vocabulary, totals = size[0], np.array(size[1:], float)
+    # Of the three models: target, background, all documents.
+    split = lambda n, n_target: np.array([n_target, n - n_target, n], float)
+    vocabulary, totals = size[0], split(*size[1:])
     start = counts.filter(F.col("word") == START).first()
-    starts = np.array(start[1:] if start else (0, 0), float)
-    often = sorted((np.uint64(r["word"] % 2**64), r["n"], r["n_target"]) for r in real.filter(F.col("n") > COMMON * totals[0]).collect())  # 1 / COMMON words at most
-    common, common_counts = np.array([r[0] for r in often], np.uint64), np.array([r[1:] for r in often], float).reshape(-1, 2)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(totals[0] // BUCKET_WORDS) + 1)
+    starts = split(*(start[1:] if start else (0, 0)))
+    # The weight of one occurrence in each model.
+    scale = np.array([1.0, totals[0] / totals[1] if totals[0] and totals[1] else 1.0, 1.0])
+    often = sorted((np.uint64(r["word"] % 2**64), r["n"], r["n_target"]) for r in real.filter(F.col("n") > COMMON * totals[2]).collect())  # 1 / COMMON words at most
+    common, common_counts = np.array([r[0] for r in often], np.uint64), np.array([split(*r[1:]) for r in often]).reshape(-1, 3)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(totals[2] // BUCKET_WORDS) + 1)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs of each slice by bucket, in order of words; then the slice's ids and sizes."""
@@ -130,21 +138,28 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             rows = []
             if any(map(len, texts)):
                 word, before, doc, n, last = _pairs(texts)
-                bucket = (np.where(np.isin(word, common), _mixed(word, before), _mixed(word, np.uint64(0))) % np.uint64(buckets)).astype(np.int64)
+                dealt = np.isin(word, common)
+                # A common word's pairs are spread, so its count in the document travels with them.
+                _, same = np.unique(_mixed(word, doc.astype(np.uint64)), return_inverse=True)
+                own = np.bincount(same, n)[same].astype(np.uint32)
+                bucket = (np.where(dealt, _mixed(word, before), _mixed(word, np.uint64(0))) % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort([word, bucket])
                 word, before, doc, n, bucket = word[order], before[order], doc[order], (2 * n + last)[order], bucket[order]
+                own, dealt = own[order], dealt[order]
                 edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
                 for a, b in zip(edges[:-1], edges[1:]):
                     runs = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
                     # 48 bits tell the words before one word apart.
                     short = before[a:b].view(np.uint16).reshape(-1, 4)[:, :3]
                     rows.append((int(bucket[a]), name, others, word[a:b][runs].tobytes(), np.diff(runs, append=b - a).astype(np.uint32).tobytes(),
-                                 short.tobytes(), doc[a:b].tobytes(), n[a:b].tobytes(), None, None))
-            rows.append((name % buckets, name, others, *[None] * 5, ids, [len(t) for t in texts]))
+                                 short.tobytes(), doc[a:b].tobytes(), n[a:b].tobytes(), own[a:b][dealt[a:b]].tobytes(), None, None))
+            rows.append((name % buckets, name, others, *[None] * 6, ids, [len(t) for t in texts]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], fields)
 
-    fields = ["bucket", "slice", "others", "words", "runs", "before", "docs", "n", "ids", "sizes"]
-    types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5, pa.list_(to_arrow_type(docs.schema["doc_id"].dataType)), pa.list_(pa.int64())]
+    fields = ["bucket", "slice", "others", "words", "runs", "before", "docs", "n", "own", "ids", "sizes"]
+    types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 6, pa.list_(to_arrow_type(docs.schema["doc_id"].dataType)), pa.list_(pa.int64())]
+
+    sums_fields = ["slice", "others", "docs", "losses", "ids", "sizes"]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count a bucket's words and pairs; add up their losses by document."""
@@ -153,50 +168,59 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             whole = batch.filter(batch.column("ids").is_valid())
             if whole.num_rows:
                 none = pa.nulls(whole.num_rows, pa.binary())
-                yield pa.RecordBatch.from_arrays([whole.column("slice"), none, none, whole.column("ids"), whole.column("sizes")], ["slice", "docs", "losses", "ids", "sizes"])
-            blocks += batch.filter(batch.column("ids").is_null()).select(fields[1:8]).to_pylist()
+                yield pa.RecordBatch.from_arrays([*(whole.column(c) for c in ("slice", "others")), none, none, *(whole.column(c) for c in ("ids", "sizes"))], sums_fields)
+            blocks += batch.filter(batch.column("ids").is_null()).select(fields[1:9]).to_pylist()
         if not blocks:
             return
         joined = lambda name, kind: np.concatenate([np.frombuffer(b[name], kind) for b in blocks])
         lengths = [len(b["docs"]) // 2 for b in blocks]
         doc, n = joined("docs", np.uint16), joined("n", np.uint32)
         n, followed = n // 2, n // 2 - n % 2
-        weights = [n, n * (doc >= np.repeat([b["others"] for b in blocks], lengths))]
+        in_target = doc >= np.repeat([b["others"] for b in blocks], lengths)
+        parts = [in_target, ~in_target, np.ones(len(n), bool)]
         word, of = np.unique(joined("words", np.uint64), return_inverse=True)
         of = np.repeat(of, joined("runs", np.uint32))
         before = np.zeros((len(doc), 4), np.uint16)
         before[:, :3] = joined("before", np.uint16).reshape(-1, 3)
         _, pair = np.unique(_mixed(word[of], before.view(np.uint64).ravel()), return_inverse=True)
         known = np.isin(word, common)
+        # How often each entry's document has the word, over all its pairs.
+        block = np.repeat(np.arange(len(blocks), dtype=np.uint64), lengths)
+        _, same = np.unique(_mixed(word[of], block << np.uint64(16) | doc), return_inverse=True)
+        own = np.bincount(same, n)[same]
+        own[known[of]] = joined("own", np.uint32)
         losses = []
-        for m in (1, 0):  # target, background
-            seen = np.bincount(of, weights[m], len(word))
+        for m, part in enumerate(parts):
+            seen = np.bincount(of, n * part, len(word))
             seen[known] = common_counts[np.searchsorted(common, word[known]), m]
-            single = BACK_OFF * (seen + 1) / (totals[m] + vocabulary)
-            losses.append(followed * np.log(seen + BACK_OFF)[of] - n * np.log(np.bincount(pair, weights[m])[pair] + single[of]))
+            others = scale[m] * (seen[of] - own * part)
+            pairs = scale[m] * (np.bincount(pair, n * part)[pair] - n * part)
+            single = BACK_OFF * (others + 1) / (scale[m] * totals[m] + vocabulary)
+            losses.append(followed * np.log(others + BACK_OFF) - n * np.log(pairs + single))
         rows = []
         for b, end, size in zip(blocks, np.cumsum(lengths), lengths):
             here = slice(end - size, end)
             docs_here, at = np.unique(doc[here], return_inverse=True)
-            rows.append((b["slice"], docs_here.tobytes(), np.stack([np.bincount(at, x[here]) for x in losses]).astype(np.float32).tobytes()))
-        a, b, c = zip(*rows)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.binary()), pa.array(c, pa.binary()), pa.nulls(len(a), types[-2]), pa.nulls(len(a), types[-1])],
-                                         ["slice", "docs", "losses", "ids", "sizes"])
+            rows.append((b["slice"], b["others"], docs_here.tobytes(), np.stack([np.bincount(at, x[here]) for x in losses]).astype(np.float32).tobytes()))
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))),
+                                          *(pa.nulls(len(rows), t) for t in types[-2:])], sums_fields)
 
     def scored(table: pa.Table) -> pa.Table:
         """The documents of a slice."""
         rows = table.to_pylist()
         whole = next(r for r in rows if r["ids"] is not None)
         sizes = np.array(whole["sizes"])
-        sums = np.repeat(np.log(starts[::-1] + BACK_OFF)[:, None], len(sizes), 1)
+        in_target = np.arange(len(sizes)) >= whole["others"]
+        own = (sizes > 0) * np.stack([in_target, ~in_target, np.ones(len(sizes), bool)])
+        sums = np.log(scale[:, None] * (starts[:, None] - own) + BACK_OFF)
         for r in rows:
             if r["ids"] is None:
-                sums[:, np.frombuffer(r["docs"], np.uint16)] += np.frombuffer(r["losses"], np.float32).reshape(2, -1)
-        target, background = sums / np.maximum(sizes, 1)
+                sums[:, np.frombuffer(r["docs"], np.uint16)] += np.frombuffer(r["losses"], np.float32).reshape(3, -1)
+        target, background, corpus = sums / np.maximum(sizes, 1)
         none = sizes == 0
         return pa.table({"doc_id": pa.array(whole["ids"], types[-2].value_type), "n_words": pa.array(sizes, pa.int64()), "target_loss": pa.array(target, mask=none),
-                         "background_loss": pa.array(background, mask=none), "score": np.where(none, 0.0, background - target)})
+                         "background_loss": pa.array(background, mask=none), "score": np.where(none, 0.0, background - target), "corpus_loss": pa.array(corpus, mask=none)})
 
-    blocks = texts.mapInArrow(packed, f"bucket int, slice long, others int, words binary, runs binary, before binary, docs binary, n binary, ids array<{kind}>, sizes array<long>")
-    sums = blocks.repartitionById(buckets, F.col("bucket")).mapInArrow(summed, f"slice long, docs binary, losses binary, ids array<{kind}>, sizes array<long>")
-    return sums.groupBy("slice").applyInArrow(scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    blocks = texts.mapInArrow(packed, f"bucket int, slice long, others int, words binary, runs binary, before binary, docs binary, n binary, own binary, ids array<{kind}>, sizes array<long>")
+    sums = blocks.repartitionById(buckets, F.col("bucket")).mapInArrow(summed, f"slice long, others int, docs binary, losses binary, ids array<{kind}>, sizes array<long>")
+    return sums.groupBy("slice").applyInArrow(scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double, corpus_loss double")

@@ -287,6 +287,16 @@ def test_cross_entropy_prefers_text_like_the_target(spark):
     assert got[200].score == got[201].score == 0 and got[200].target_loss is None
 
 
+def test_being_in_the_target_does_not_raise_the_score(spark):
+    rng = np.random.default_rng(20)
+    good = lambda: " ".join(words(rng, 60, 300))
+    poor = lambda: " ".join(f"x{i}" if i % 2 else f"w{i}" for i in rng.integers(0, 3000, 60))
+    table = spark.createDataFrame([(i, good() if i % 3 else poor()) for i in range(600)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in cross_entropy.score_documents(table, table.filter("doc_id % 3 = 1")).collect()}
+    poor_mean, inside, held_out = (np.mean([s for i, s in got.items() if i % 3 == k]) for k in range(3))
+    assert abs(inside - held_out) < (min(inside, held_out) - poor_mean) / 5
+
+
 def test_rates_meet_the_target_shares(spark):
     rng = np.random.default_rng(11)
     table = spark.createDataFrame([(i, " ".join(w.upper() if i % 4 == 0 else w for w in words(rng, 60)), "x") for i in range(200)], "doc_id long, text string, rate string")
@@ -369,15 +379,26 @@ def test_losses_match_plain_counts_of_words_and_pairs(spark, docs, monkeypatch,
     texts = [(r.doc_id, (r.text or "").encode().lower().split()) for r in docs.collect()]
     vocabulary = len({w for _, t in texts for w in t})
 
-    def model(texts):
-        single, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t))
-        total, single[None] = single.total(), sum(map(bool, texts))
-        return lambda t: -np.mean([np.log((pairs[p, w] + 2 * (single[w] + 1) / (total + vocabulary)) / (single[p] + 2)) for p, w in zip([None, *t], t)])
+    def losses(chosen, size):
+        """Loss of each text by the counts of the other chosen ones, as if these held ``size`` words."""
+        single, pairs = Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in zip([None, *t], t))
+        scale, single[None] = size / single.total() if chosen else 1, sum(map(bool, chosen))
+
+        def loss(text, chosen):
+            own, own_pairs = Counter(text if chosen else []), Counter(zip([None, *text], text) if chosen else [])
+            own[None] = int(chosen)
+            count = lambda w: scale * (single[w] - own[w])
+            return -np.mean([np.log((scale * (pairs[p, w] - own_pairs[p, w]) + 2 * (count(w) + 1) / (size + vocabulary)) / (count(p) + 2)) for p, w in zip([None, *text], text)])
+
+        return loss
 
-    target, background = model([t for i, t in texts if i is not None and i % 3 == 0]), model([t for _, t in texts])
-    want = sorted((i or -1, len(t), target(t), background(t)) for i, t in texts if t)
+    chosen = lambda i: i is not None and i % 3 == 0
+    size = sum(len(t) for i, t in texts if chosen(i))
+    target, background = losses([t for i, t in texts if chosen(i)], size), losses([t for i, t in texts if not chosen(i)], size)
+    corpus = losses([t for _, t in texts], sum(len(t) for _, t in texts))
+    want = sorted((i or -1, len(t), target(t, chosen(i)), background(t, not chosen(i)), corpus(t, True)) for i, t in texts if t)
     rows = cross_entropy.score_documents(docs, docs.filter("doc_id % 3 = 0")).collect()
-    got = sorted((r.doc_id or -1, r.n_words, r.target_loss, r.background_loss) for r in rows if r.n_words)
+    got = sorted((r.doc_id or -1, r.n_words, r.target_loss, r.background_loss, r.corpus_loss) for r in rows if r.n_words)
     assert len(rows) == len(texts) and np.allclose(got, want, rtol=1e-5)
 
 
