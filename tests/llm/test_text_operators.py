@@ -267,6 +267,33 @@ def test_neighbours_reach_the_recall_and_are_exact(spark):
     assert hits / (20 * len(got)) >= 0.9
 
 
+@pytest.mark.parametrize("k", [5, 20, 40])
+def test_few_candidates_ties_and_odd_sizes_match_a_full_search(spark, k):
+    """Thirty vectors of one score, and a table smaller than k; a vector of another size removes only itself."""
+    rng = np.random.default_rng(21)
+    x = np.hstack([np.ones((31, 1)), rng.integers(-9, 9, (31, 3)) * (np.arange(31) > 0)[:, None]]).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(100, [1.0] * 5), (120, [2.0] * 3)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), neighbours.F.col("vec_id") % 20 == 0, k).collect()
+    want = set()
+    for i in (0, 20):
+        others = sorted((j for j in range(31) if j != i), key=lambda j: (-x[i] @ x[j], j))
+        want |= {(i, n, j, x[i] @ x[j]) for n, j in enumerate(others[:k], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_more_projections_keep_the_recall():
+    rng = np.random.default_rng(22)
+    x = rng.normal(size=(6000, 12))
+    longest = np.linalg.norm(x, axis=1).max()
+    for projections in (2, 3):
+        hashing = neighbours.fit_hashing(x, longest, 1.0, 20, projections=projections)
+        q, of = x[1000:1200], hashing.buckets(x)
+        near = np.argsort(-(q @ x.T), axis=1)[:, 1:21]
+        before = hashing.visits(q)
+        seen = np.stack([np.take_along_axis(before[:, t], of[near][:, :, t], 1) <= hashing.target for t in range(neighbours.TABLES)]).any(0)
+        assert seen.mean() > 0.9
+
+
 def test_preferences_rank_held_out_documents(spark):
     rng = np.random.default_rng(9)
     text = lambda good: " ".join(w if good else w.upper() + "!!" for w in words(rng, 80))  # made-up clean and shouting text
