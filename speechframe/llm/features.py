@@ -51,3 +51,19 @@ def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         x = pa.array(list(feature_matrix(batch.column(batch.num_columns - 1))), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], x], [*batch.schema.names[:-1], "features"])
+
+
+#: Bytes by letter: small and capital ones alike, those beyond ASCII by their last six bits, all others pooled.
+_LETTER = np.full(256, 26)
+_LETTER[[*range(97, 123), *range(65, 91)]] = [*range(26), *range(26)]
+_LETTER[128:] = 27 + np.arange(128) % 64
+LETTERS = 27 + 64
+
+
+def letter_matrix(texts: pa.Array) -> np.ndarray:
+    """Square roots of the shares of letters, which tell languages apart; zeros for empty and null texts."""
+    out = np.zeros((len(texts), LETTERS))
+    for row, text in zip(out, texts.to_pylist()):
+        raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+        row[:] = np.sqrt(np.bincount(_LETTER, weights=np.bincount(raw, minlength=256), minlength=LETTERS) / max(len(raw), 1))
+    return out

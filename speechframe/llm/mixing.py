@@ -4,39 +4,33 @@ A classifier fitted on labelled documents gives each document a chance for every
 domain.  Each document then gets a rate, the number of times to use it, such that the expected words
 per domain meet the targets.  The rates solve a least-squares problem by projected
 gradient descent; a step needs only one total per domain from the whole table.
-
-Where a column names each document's domain, nothing has to be learnt: ``mix_by_column``
-gives all documents of a domain the same rate.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.llm.features import SIZE, feature_matrix, with_features
-from speechframe.llm.rows import row_key, saved, text_or_empty
+from speechframe.llm.features import feature_matrix
+from speechframe.llm.rows import row_key, saved
 
 #: Labelled documents that the classifier is fitted on, at most.
 MAX_LABELLED = 20_000
 PENALTY = 1e-3
 MAX_STEPS = 50
 TOLERANCE = 1e-4
-#: Copies of one document at most, where rates follow a column: more repeat text without teaching anything new.
-MAX_COPIES = 4.0
-
-log = logging.getLogger(__name__)
+#: Steps after which the rates are stored, so that a later step does not repeat the earlier ones.
+STORED_STEPS = 8
 
 
 def fit_domains(x: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Multinomial logistic regression by Newton's method: means, scales and weights."""
     if not len(x):
-        return np.zeros(SIZE), np.ones(SIZE), np.zeros((SIZE + 1, n))
+        return np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros((x.shape[1] + 1, n))
     mean, scale = x.mean(0), np.maximum(x.std(0), 1e-3)
     z = np.hstack([(x - mean) / scale, np.ones((len(x), 1))])
     w = np.zeros((z.shape[1], n))
@@ -57,42 +51,48 @@ def _softmax(s: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def domain_rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Rates after the given gradient steps, starting from 1 and never negative."""
-    rates = np.ones(len(posteriors))
+def domain_rates(rates: np.ndarray, posteriors: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
+    """Rates after the given gradient steps, never under ``least``."""
     for g in steps:
-        rates = np.maximum(0, rates - posteriors @ g)
+        rates = np.maximum(least, rates - posteriors @ g)
     return rates
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[int, float], total: float | None = None) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[int, float], total: float | None = None, least: float = 0.0,
+                 features: Callable[[pa.Array], np.ndarray] = feature_matrix) -> DataFrame:
     """``doc`` (the row's key), ``doc_id``, ``n_words``, ``posteriors`` and ``rate`` of every document.
 
     ``labels`` has ``doc_id`` and ``domain``; ``shares`` the wanted share of words per domain.
     By default the total is the smallest at which no domain has to shrink.  Null and empty
     texts have no words, so they keep the rate that their posteriors give; a domain that no document can
-    belong to stays short of its target.
+    belong to stays short of its target, which ``reached_shares`` shows.  No rate falls under ``least``: with 1, every document stays.
+    ``features`` turns texts into the numbers that the classifier sees.
     """
     domains = sorted(shares)
     wanted = np.array([shares[d] for d in domains]) / sum(shares.values())
     picked = (labels.filter(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", F.col("domain").cast("int")).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(MAX_LABELLED))
-    sample = docs.join(F.broadcast(picked), "doc_id").select("domain", "text").mapInArrow(with_features, "domain int, features array<double>").toArrow()
-    x = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, SIZE)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column("domain"), pa.array(list(features(b.column("text"))), pa.list_(pa.float64()))], ["domain", "features"])
+
+    sample = docs.join(F.broadcast(picked), "doc_id").select("domain", "text").mapInArrow(measured, "domain int, features array<double>").toArrow()
+    x = np.array(sample["features"].to_pylist(), dtype=float).reshape(len(sample), features(pa.array([""])).shape[1])
     y = np.searchsorted(domains, sample["domain"].to_numpy())
     order = np.lexsort([*x.T, y]) if len(x) else []
     mean, scale, w = fit_domains(x[order], y[order], len(domains))
 
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            f = feature_matrix(b.column("text"))
+            f = features(b.column("text"))
             p = _softmax(np.hstack([(f - mean) / scale, np.ones((len(f), 1))]) @ w) if len(f) else np.zeros((0, len(domains)))
             n = [len((t or "").split()) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("print"), pa.array(n, pa.int64()), pa.array(list(p), pa.list_(pa.float64()))], ["id", "print", "n_words", "posteriors"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     table = saved(docs.select(row_key().alias("doc"), "text").select("doc.*", "text").mapInArrow(
-        classified, f"id {kind}, print int, n_words long, posteriors array<double>"), "mixing-posteriors")
+        classified, f"id {kind}, print int, n_words long, posteriors array<double>").withColumn("rate", F.lit(max(1.0, least))), "mixing-posteriors")
 
     def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Expected words per domain at the current rates, and how they respond to a step."""
@@ -100,14 +100,23 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[int, float], t
             for b in batches:
                 if b.num_rows:
                     p, n = np.stack(b.column("posteriors").to_numpy(zero_copy_only=False)), b.column("n_words").to_numpy()
-                    sums = np.concatenate([(n * domain_rates(p, steps)) @ p, ((p * n[:, None]).T @ p).ravel()])
+                    rates = domain_rates(b.column("rate").to_numpy(), p, steps, least)
+                    sums = np.concatenate([(n * rates) @ p, ((p * n[:, None]).T @ p).ravel()])
                     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums)), pa.int32()), pa.array(sums)], ["i", "x"])
-        rows = table.select("n_words", "posteriors").mapInArrow(added, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).collect()  # one per domain and pair
+        rows = table.select("n_words", "posteriors", "rate").mapInArrow(added, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).collect()  # one per domain and pair
         sums = np.zeros(len(domains) * (len(domains) + 1))
         for row in rows:
             sums[row["i"]] = row["x"]
         return sums[: len(domains)], sums[len(domains) :].reshape(len(domains), -1)
 
+    def rated(steps: list[np.ndarray]) -> DataFrame:
+        """The table with its rates after the steps."""
+        def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                p = np.stack(b.column("posteriors").to_numpy(zero_copy_only=False)) if b.num_rows else np.zeros((0, len(domains)))
+                yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(domain_rates(b.column("rate").to_numpy(), p, steps, least))], b.schema.names)
+        return table.mapInArrow(moved, table.schema)
+
     steps: list[np.ndarray] = []
     now, response = totals(steps)
     target = wanted * (total if total is not None else float(np.max(now / np.maximum(wanted, 1e-12))))
@@ -116,57 +125,30 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[int, float], t
     for _ in range(MAX_STEPS):
         if np.abs(now - target).max() <= TOLERANCE * max(target.sum(), 1e-12):
             break
-        steps.append(metric @ (now - target))
+        steps = [*steps, metric @ (now - target)]
+        if len(steps) == STORED_STEPS:
+            table, steps = saved(rated(steps), "mixing-rates"), []
         now, _ = totals(steps)
+    return rated(steps).select(F.struct("id", "print").alias("doc"), F.col("id").alias("doc_id"), "n_words", "posteriors", "rate")
 
-    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            p = np.stack(b.column("posteriors").to_numpy(zero_copy_only=False)) if b.num_rows else np.zeros((0, len(domains)))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(domain_rates(p, steps))], [*b.schema.names, "rate"])
 
-    out = table.mapInArrow(rated, f"id {kind}, print int, n_words long, posteriors array<double>, rate double")
-    return out.select(F.struct("id", "print").alias("doc"), F.col("id").alias("doc_id"), "n_words", "posteriors", "rate")
+def reached_shares(rates: DataFrame, shares: dict[int, float]) -> DataFrame:
+    """``domain``, ``wanted`` and ``reached`` share of words under the rates, one row per domain.
+
+    They differ where the documents cannot meet a target, for want of a domain or of room above the least rate.
+    """
+    domains = sorted(shares)
+    words = rates.select("n_words", "rate", F.posexplode("posteriors").alias("i", "chance")).groupBy("i").agg(F.sum(F.col("chance") * F.col("rate") * F.col("n_words")).alias("n"))
+    wanted = rates.sparkSession.createDataFrame([(i, d, shares[d] / sum(shares.values())) for i, d in enumerate(domains)], "i int, domain int, wanted double")
+    every = wanted.join(words, "i", "left").withColumn("n", F.coalesce("n", F.lit(0.0)))
+    total = every.agg(F.sum("n").alias("total"))  # one row
+    return every.join(F.broadcast(total)).select("domain", "wanted", F.coalesce(F.try_divide("n", "total"), F.lit(0.0)).alias("reached"))
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Use each document as often as its rate says: the whole part always, the rest by a fixed hash of its id."""
     use = rates.groupBy(F.col("doc").alias("_doc")).agg(F.first("rate").alias("_rate"))
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("_key"))
-    return _copied(rows.join(use, F.col("_key") == F.col("_doc")))
-
-
-def _copied(rows: DataFrame) -> DataFrame:
-    """The columns of ``row``, as often as ``_rate`` says for the document ``_key``."""
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("_key")).join(use, F.col("_key") == F.col("_doc"))
     chance = F.pmod(F.xxhash64("_key", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
     copies = F.floor(F.col("_rate") + chance).cast("int")
     return rows.filter(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).select("row.*")
-
-
-def column_rates(words: dict[str, int], shares: dict[str, float]) -> tuple[dict[str, float], dict[str, float]]:
-    """Rates per domain from its number of ``words``, and the shares of those that miss their target.
-
-    The total is the smallest at which no domain shrinks, so every rate is 1 or more.
-    """
-    present = {d: words[d] for d in shares if words.get(d) and shares[d] > 0}
-    total = max((n / shares[d] for d, n in present.items()), default=0.0)
-    rates = {d: min(total * shares[d] / n, MAX_COPIES) for d, n in present.items()}
-    wanted = sum(shares.values())
-    mixed = {d: rates.get(d, 1.0) * words.get(d, 0) for d in shares}
-    reached = {d: n / max(sum(mixed.values()), 1.0) for d, n in mixed.items()}
-    return rates, {d: x for d, x in reached.items() if abs(x - shares[d] / wanted) > TOLERANCE}
-
-
-def mix_by_column(docs: DataFrame, column: str, shares: dict[str, float]) -> DataFrame:
-    """Repeat documents until the values of ``column`` have the wanted shares of words.
-
-    Every document stays at least once.  ``shares`` compares the values it names with each
-    other; documents with another value or null are used once.  Targets that the documents
-    cannot meet, for want of any or of enough of them, are logged as a warning.
-    """
-    n_words = F.size(F.array_remove(F.split(text_or_empty(), r"\s+"), ""))
-    counted = docs.filter(F.col(column).isin(list(shares))).groupBy(column).agg(F.sum(n_words).alias("n")).collect()  # one per domain
-    rates, missed = column_rates({r[column]: r["n"] for r in counted}, shares)
-    for domain, share in missed.items():
-        log.warning("%s %s: %.1f %% of words instead of %.1f %%", column, domain, 100 * share, 100 * shares[domain] / sum(shares.values()))
-    rate = F.coalesce(*[F.when(F.col(column) == d, F.lit(r)) for d, r in rates.items()], F.lit(1.0))
-    return _copied(docs.select(F.struct("*").alias("row"), row_key().alias("_key"), rate.alias("_rate")))

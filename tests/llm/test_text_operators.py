@@ -343,24 +343,6 @@ def test_descent_stays_at_zero_where_a_domain_must_shrink(spark):
     assert min(rates) >= 0 and max(rates) > 1.5
 
 
-def test_mixing_clean_documents_keeps_all_and_reports_missed_targets(spark, caplog):
-    import corpus_pipeline
-
-    langs = ["en"] * 70 + ["de"] * 15 + ["es"] * 10 + [None] * 5
-    table = spark.createDataFrame([(i, f"w{i} " * 40, lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
-    got = Counter(r.doc_id for r in corpus_pipeline.mix_domains(spark, table, "").collect())
-    assert set(got) == set(range(100)) and max(got.values()) <= 4
-    n = Counter(langs[i] for i in got.elements())
-    assert n["en"] == 70 and n[None] == 5 and abs(n["de"] - 70 / 3) <= 5 and abs(n["es"] - 70 / 3) <= 5
-    assert "lang fr: 0.0 % of words instead of 16.7 %" in caplog.text
-
-
-def test_column_rates_meet_the_shares_or_say_which_miss():
-    assert mixing.column_rates({"a": 60, "b": 20}, {"a": 1, "b": 1}) == ({"a": 1, "b": 3}, {})
-    rates, missed = mixing.column_rates({"a": 900, "b": 25}, {"a": 1, "b": 1})
-    assert rates == {"a": 1, "b": 4} and missed == {"a": 0.9, "b": 0.1}
-
-
 OPERATORS = {
     "rules": lambda d, m: quality_rules.quality_rules(d),
     "licenses": lambda d, m: licenses.scan_licenses(d),
