@@ -8,17 +8,18 @@ Two region finders are provided, matching two common voice-activity tools:
   short speech and padding, bounds in 16 kHz samples.
 
 Both are written as DataFrame plans with no Python in the row path.  Frames
-are split into blocks of consecutive frame numbers (see
-:mod:`speechframe.functions.scan`), so a recording with a very large share of
-all frames is still spread over many tasks.
+are split into blocks of consecutive frame numbers, so a recording with a very
+large share of all frames is spread over many tasks.  Each block is reduced
+where it lies to the few rows that tell how it changes the state of the scan;
+only these rows are brought together per recording, in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechframe.functions.scan import BLOCK, neighbours, next_value, previous_value, running_last, running_sum, with_block
+from speechframe.functions.scan import BLOCK, with_block
 
 #: Frames per scan block; a block is one task-sized slice of a recording.
 DEFAULT_BLOCK_FRAMES = 1 << 15
@@ -62,14 +63,18 @@ def resolve_frames(frame_scores: DataFrame, block_frames: int = DEFAULT_BLOCK_FR
     )
 
 
-def _fill_short_gaps(regions: DataFrame, min_off: float, block_frames: int) -> DataFrame:
+def _by_recording(order_col: str):
+    return Window.partitionBy(KEY).orderBy(F.col(order_col).asc_nulls_last())
+
+
+def _fill_short_gaps(regions: DataFrame, min_off: float) -> DataFrame:
     """Merge neighbouring regions whose gap (seconds) is shorter than ``min_off``."""
-    r = with_block(regions.drop(BLOCK), "start_frame", block_frames)
-    r = previous_value(r, [KEY], "start_frame", F.col("end_s"), "_prev_end")
-    r = r.withColumn("_opens", F.col("_prev_end").isNull() | ((F.col("start_s") - F.col("_prev_end")) >= F.lit(min_off)))
-    r = running_sum(r, [KEY], "start_frame", F.col("_opens"), "_group")
+    w = _by_recording("start_frame")
+    gap = F.col("start_s") - F.lag("end_s").over(w)
     return (
-        r.groupBy(KEY, "_group")
+        regions.withColumn("_opens", F.coalesce(gap >= F.lit(min_off), F.lit(True)).cast("int"))
+        .withColumn("_group", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(KEY, "_group")
         .agg(
             F.min("start_frame").alias("start_frame"), F.max("end_frame").alias("end_frame"),
             F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"),
@@ -92,53 +97,55 @@ def binarize_scores(frame_scores: DataFrame, onset: float = 0.5, offset: float =
 
     Repeated frames keep their largest prob and a null prob counts as 0.
 
-    The state at a frame is the last decisive frame's decision at or before it,
-    a running "last non-null" scan run block by block.  Starts and ends
-    alternate, so each start is paired with the next transition by a
-    neighbour scan over the transition rows alone.
+    A frame above ``onset`` or below ``offset`` decides the state.  Of each
+    block only the frames that decide otherwise than the one before them are
+    kept, with the block's last frame; per recording, the same rule over these
+    rows gives the true changes, and each start ends at the next change.
 
     Returns ``recording_id, start_frame, end_frame, start_s, end_s``.
     """
-    return _binarize(frame_scores, onset, offset, min_on, min_off, hop_s, block_frames)[0]
+    return _binarize(frame_scores, onset, offset, min_on, min_off, hop_s, block_frames).where(
+        F.col("start_frame").isNotNull())
 
 
 def _binarize(frame_scores: DataFrame, onset: float, offset: float, min_on: float, min_off: float, hop_s: float,
-              block_frames: int) -> tuple[DataFrame, DataFrame]:
-    """Hysteresis regions and the recordings that have frames."""
-    frames = resolve_frames(frame_scores, block_frames)
-    decisive = F.when(F.col("prob") > onset, F.lit(1)).when(F.col("prob") < offset, F.lit(0))
-    frames = running_last(frames, [KEY], "frame_idx", decisive, "_state", before="_prev_state")
-    on = F.coalesce(F.col("_state"), F.lit(0)) == 1
-    was_on = F.coalesce(F.col("_prev_state"), F.lit(0)) == 1
-    frames = frames.withColumn("_start", on & ~was_on).withColumn("_end", ~on & was_on)
-
-    # Every resolved frame has a prob; reading it keeps this branch's input
-    # identical to the scan's input, so the one frame shuffle is reused.
-    last_frame = frames.groupBy(KEY).agg(
-        F.max(F.when(F.col("prob").isNotNull(), F.col("frame_idx"))).alias("_last_frame"))
-    # Starts and ends alternate, so a start's end is the next transition: a
-    # neighbour scan over the (few) transition rows, not over all frames.
-    transitions = with_block(
-        frames.where(F.col("_start") | F.col("_end")).select(KEY, "frame_idx", "_start").drop(BLOCK),
-        "frame_idx", block_frames)
-    transitions = next_value(transitions, [KEY], "frame_idx", F.col("frame_idx"), "_next")
-    bounds = (
-        transitions.where(F.col("_start"))
-        .join(last_frame, KEY)
-        .select(KEY, F.col("frame_idx").alias("start_frame"),
-                F.coalesce(F.col("_next"), F.col("_last_frame")).alias("end_frame"))
+              block_frames: int) -> DataFrame:
+    """Hysteresis regions, and one row without bounds per recording that has frames."""
+    decision = F.when(F.col("prob") > onset, F.lit(1)).when(F.col("prob") < offset, F.lit(0))
+    before = (Window.unboundedPreceding, -1)
+
+    def changes(df: DataFrame, w) -> DataFrame:
+        """Rows that change the decision, and the last row."""
+        return (
+            df.withColumn("_before", F.last("on", ignorenulls=True).over(w.rowsBetween(*before)))
+            .withColumn("_last", F.lead("frame_idx").over(w).isNull())
+            .withColumn("_turns", F.col("on").isNotNull() & ~F.col("on").eqNullSafe(F.col("_before")))
+            .where(F.col("_turns") | F.col("_last"))
+        )
+
+    frames = resolve_frames(frame_scores, block_frames).withColumn("on", decision)
+    w = _by_recording("frame_idx")
+    turns = (
+        changes(changes(frames, Window.partitionBy(KEY, BLOCK).orderBy("frame_idx")).select(KEY, "frame_idx", "on"), w)
+        # A region that starts at the last frame ends there too.
+        .withColumn("end_frame", F.coalesce(F.lead("frame_idx").over(w), F.col("frame_idx")))
+        .withColumn("_starts", F.col("_turns") & (F.col("on") == 1))
     )
     half = hop_s / 2.0
-    regions = bounds.select(
-        KEY, "start_frame", "end_frame",
-        (F.lit(hop_s) * F.col("start_frame") + F.lit(half)).alias("start_s"),
-        (F.lit(hop_s) * F.col("end_frame") + F.lit(half)).alias("end_s"),
+    regions = turns.select(KEY, "_last", F.explode(F.filter(
+        F.array(F.when(F.col("_starts"), F.struct(F.col("frame_idx").alias("start_frame"), "end_frame")),
+                F.when(F.col("_last"), F.struct(F.lit(None).cast("long").alias("start_frame"),
+                                                F.lit(None).cast("long").alias("end_frame")))),
+        lambda r: r.isNotNull())).alias("r")).select(
+        KEY, "r.start_frame", "r.end_frame",
+        (F.lit(hop_s) * F.col("r.start_frame") + F.lit(half)).alias("start_s"),
+        (F.lit(hop_s) * F.col("r.end_frame") + F.lit(half)).alias("end_s"),
     )
     if min_off > 0:
-        regions = _fill_short_gaps(regions, min_off, block_frames)
+        regions = _fill_short_gaps(regions, min_off)
     if min_on > 0:
-        regions = regions.where((F.col("end_s") - F.col("start_s")) >= F.lit(min_on))
-    return regions.select(KEY, "start_frame", "end_frame", "start_s", "end_s"), last_frame.select(KEY)
+        regions = regions.where(F.col("start_frame").isNull() | ((F.col("end_s") - F.col("start_s")) >= F.lit(min_on)))
+    return regions.select(KEY, "start_frame", "end_frame", "start_s", "end_s")
 
 
 def audio_length_16k(recordings: DataFrame) -> DataFrame:
@@ -150,6 +157,32 @@ def audio_length_16k(recordings: DataFrame) -> DataFrame:
     )
 
 
+def _runs_that_matter(frames: DataFrame, min_silence: int, frame_samples: int) -> DataFrame:
+    """The runs of equal ``high`` in each block that can open or close a region.
+
+    All three windows share the frames' partitioning and order, so the block is sorted once.
+    Returns ``recording_id, high, first, last`` (frame numbers).
+    """
+    w = Window.partitionBy(KEY, BLOCK).orderBy("frame_idx")
+    ends = (
+        frames.withColumn("_starts", ~F.col("high").eqNullSafe(F.lag("high").over(w)))
+        .withColumn("_ends", ~F.col("high").eqNullSafe(F.lead("high").over(w)))
+        .where(F.col("_starts") | F.col("_ends"))
+        .withColumn("first", F.when(F.col("_starts"), F.col("frame_idx")).otherwise(F.lag("frame_idx").over(w)))
+        .where("_ends")
+    )
+    # Runs alternate, so the run before a high one is low.
+    runs = (
+        ends.withColumn("_long", (F.col("frame_idx") - F.col("first")) * F.lit(frame_samples) >= F.lit(min_silence))
+        .withColumn("_row", F.row_number().over(w))
+        .withColumn("_before_long", F.lag("_long").over(w))
+        .withColumn("_at_end", F.lead("frame_idx").over(w).isNull())
+    )
+    matters = F.when(F.col("high") == 0, F.col("_long")).otherwise((F.col("_row") == 2) | F.col("_before_long"))
+    return runs.where((F.col("_row") == 1) | F.col("_at_end") | matters).select(
+        KEY, "high", "first", F.col("frame_idx").alias("last"))
+
+
 def segment_speech(frame_scores: DataFrame, lengths: DataFrame, threshold: float = 0.5,
                    neg_threshold: float | None = None, min_speech_ms: int = 250,
                    min_silence_ms: int = 100, pad_ms: int = 30, frame_samples: int = FRAME_SAMPLES,
@@ -166,12 +199,13 @@ def segment_speech(frame_scores: DataFrame, lengths: DataFrame, threshold: float
     half the gap when neighbours are closer than twice the pad, and clamped to
     the audio.
 
-    The sequential rule is restated without state: call the frames after a
-    speech frame, up to the next speech frame, its *gap*.  A gap closes the
-    region exactly when its last low frame lies ``min_silence`` or more after
-    its first low frame, and the region then ends at that first low frame.
-    Gaps are found with a running "last speech frame" scan and a
-    ``groupBy``; regions are runs of gaps between closing ones (a running count).
+    The sequential rule is restated over *runs*: frames at or above
+    ``threshold`` (high) or below ``neg_threshold`` (low) with none of the other
+    kind between them.  A low run closes the open region, at its first frame,
+    exactly when its last frame lies ``min_silence`` or more after the first.
+    Each block keeps its first and last run, which may go on in the next block,
+    the low runs that close a region, and the high run after each low run kept.
+    A recording thus sends on a few rows per region and block, not its frames.
 
     ``lengths`` is ``recording_id, length`` (see :func:`audio_length_16k`);
     recordings without a known length are skipped.
@@ -182,36 +216,35 @@ def segment_speech(frame_scores: DataFrame, lengths: DataFrame, threshold: float
     min_silence = 16 * min_silence_ms
     pad = 16 * pad_ms
 
-    frames = resolve_frames(frame_scores, block_frames)
-    high = F.col("prob") >= threshold
-    low = F.col("prob") < neg
-    frames = running_last(frames, [KEY], "frame_idx", F.when(high, F.col("frame_idx")), "_head")
-    gaps = (
-        frames.where(F.col("_head").isNotNull() & (high | low))
-        .groupBy(KEY, "_head")
-        .agg(F.min(F.when(low, F.col("frame_idx"))).alias("_first_low"),
-             F.max(F.when(low, F.col("frame_idx"))).alias("_last_low"))
-        .withColumn("_closing", F.coalesce(
-            (F.col("_last_low") - F.col("_first_low")) * F.lit(frame_samples) >= F.lit(min_silence), F.lit(False)))
+    kind = F.when(F.col("prob") >= threshold, F.lit(1)).when(F.col("prob") < neg, F.lit(0))
+    frames = resolve_frames(frame_scores, block_frames).withColumn("high", kind).where(F.col("high").isNotNull())
+    runs = _runs_that_matter(frames, min_silence, frame_samples)
+
+    w = _by_recording("first")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    low_begins = (F.col("high") == 0) & ~F.col("_prev_high").eqNullSafe(F.lit(0))
+    is_silence = (F.col("_low_end") - F.col("_low_start")) * F.lit(frame_samples) >= F.lit(min_silence)
+    first_speech = F.coalesce(F.col("_heard"), F.lit(0)) == 0
+    opens = (F.col("high") == 1) & (first_speech | ((F.col("_prev_high") == 0) & is_silence))
+    marks = (
+        runs.withColumn("_prev_high", F.lag("high").over(w)).withColumn("_heard", F.max("high").over(earlier))
+        .withColumn("_low_start", F.last(F.when(low_begins, F.col("first")), ignorenulls=True).over(so_far))
+        .withColumn("_low_end", F.last(F.when(F.col("high") == 0, F.col("last")), ignorenulls=True).over(so_far))
+        .withColumn("_opens", F.coalesce(opens, F.lit(False)))
+        .withColumn("_closed", F.when(F.col("_opens") | ((F.col("high") == 0) & is_silence), F.col("_low_start")))
+        .withColumn("_final", F.lead("first").over(w).isNull())
+        .where(F.col("_opens") | F.col("_final"))
     )
-    gaps = with_block(gaps, "_head", block_frames)
-    gaps = running_sum(gaps, [KEY], "_head", F.col("_closing"), "_region", inclusive=False)
     regions = (
-        gaps.groupBy(KEY, "_region")
-        .agg(F.min("_head").alias("_first_head"),
-             F.max_by(F.struct("_closing", "_first_low"), F.col("_head")).alias("_tail"))
+        marks.withColumn("_end", F.lead("_closed").over(w)).where("_opens")
         .join(lengths, KEY)
-        .select(
-            KEY,
-            (F.col("_first_head") * F.lit(frame_samples)).alias("start"),
-            F.when(F.col("_tail._closing"), F.col("_tail._first_low") * F.lit(frame_samples))
-            .otherwise(F.col("length")).alias("end"),
-            "length",
-        )
+        .select(KEY, (F.col("first") * F.lit(frame_samples)).alias("start"),
+                F.coalesce(F.col("_end") * F.lit(frame_samples), F.col("length")).alias("end"), "length")
         .where((F.col("end") - F.col("start")) > F.lit(min_speech))
     )
-    regions = with_block(regions, "start", block_frames * frame_samples)
-    regions = neighbours(regions, [KEY], "start", F.col("end"), "_prev_end", F.col("start"), "_next_start")
+    w = _by_recording("start")
+    regions = regions.withColumn("_prev_end", F.lag("end").over(w)).withColumn("_next_start", F.lead("start").over(w))
     gap_before = F.col("start") - F.col("_prev_end")
     gap_after = F.col("_next_start") - F.col("end")
     pad_before = F.when(F.col("_prev_end").isNull(), F.lit(pad)).when(
@@ -254,16 +287,15 @@ def speech_summary(frame_scores: DataFrame, recordings: DataFrame, **binarize_ar
     """
     args = dict(onset=0.5, offset=0.5, min_on=0.0, min_off=0.0, hop_s=0.032, block_frames=DEFAULT_BLOCK_FRAMES)
     args.update(binarize_args)
-    found, present = _binarize(frame_scores, **args)
-    regions = regions_to_tier(found, unit="seconds")
+    # Recordings without speech keep their row without bounds.
+    regions = regions_to_tier(_binarize(frame_scores, **args), unit="seconds")
     per_rec = regions.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_regions"),
+        F.count("start_ms").alias("n_regions"),
         F.sum(F.col("end_ms") - F.col("start_ms")).alias("speech_ms"),
         F.max(F.col("end_ms") - F.col("start_ms")).alias("longest_ms"),
     )
     return (
-        present.join(per_rec, KEY, "left")
-        .join(recordings.select(KEY, "site"), KEY, "left")
+        per_rec.join(recordings.select(KEY, "site"), KEY, "left")
         .select(
             KEY,
             F.coalesce(F.col("n_regions"), F.lit(0)).cast("long").alias("n_regions"),
