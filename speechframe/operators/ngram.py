@@ -2,8 +2,8 @@
 
 Counting is an explode and a ``groupBy`` (partial aggregation absorbs the
 sentence markers, which occur on every line).  Interpolated modified
-Kneser-Ney estimation for order 2 is continuation counts, per-order count
-statistics, and one join per order.  Models are tables
+Kneser-Ney estimation is continuation counts and context totals of all orders
+at once, then one join per order.  Models of any order are tables
 ``n, ngram, log10_prob, log10_backoff`` (``ngram`` space-joined).
 """
 
@@ -77,60 +77,119 @@ def _discount_of(c, ds):
     return F.when(c <= 0, F.lit(0.0)).when(c == 1, F.lit(d1)).when(c == 2, F.lit(d2)).otherwise(F.lit(d3))
 
 
-def estimate_lm(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney probabilities and back-offs (order 2).
+def _history() -> "F.Column":
+    """``ngram`` without its last word."""
+    return F.expr("substring_index(ngram, ' ', n - 1)")
 
-    Unigram counts are continuation counts (distinct left words), except for
-    ``<s>``, which keeps its count and gets no probability.  With per-order
-    discounts ``D(c)``: ``p(w|h) = (c(hw) - D) / S_h + b(h) p(w)``,
-    ``b(h) = ΣD / S_h``; ``p(w) = (c(w) - D) / S + b0 / |V|`` over the
-    vocabulary without ``<s>`` plus ``<unk>``.
+
+def _shorter() -> "F.Column":
+    """``ngram`` without its first word."""
+    return F.expr("substring(ngram, instr(ngram, ' ') + 1)")
+
+
+def adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
+    """The counts that a model of ``order`` rests on: those of the longest
+    n-grams as they are; for shorter ones the number of distinct words to their
+    left, unless they start a sentence and have none.  Returns ``n, ngram, count``."""
+    starts = F.substring_index("ngram", " ", 1) == BOS
+    kept = counts.where((F.col("n") == order) | ((F.col("n") < order) & starts)).select("n", "ngram", "count")
+    continued = (counts.where((F.col("n") > 1) & (F.col("n") <= order))
+                 .select((F.col("n") - 1).alias("n"), _shorter().alias("ngram")).where(~starts)
+                 .groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count")))
+    return kept.unionByName(continued)
+
+
+def estimate_lm(counts: DataFrame, order: int = 2) -> DataFrame:
+    """Interpolated modified Kneser-Ney probabilities and back-offs.
+
+    ``counts`` holds n-grams of 1 to ``order`` words (longer ones are ignored).
+    With the counts of :func:`adjusted_counts` and per-order discounts ``D(c)``:
+    ``p(w|h) = (c(hw) - D) / S_h + b(h) p(w|h')``, ``h'`` being ``h`` without
+    its first word and ``b(h) = ΣD / S_h``; ``p(w) = (c(w) - D) / S + b0 / |V|``
+    over the vocabulary without ``<s>`` plus ``<unk>``.  ``<s>`` gets no probability.
     Returns ``n, ngram, log10_prob, log10_backoff``.
     """
     spark = counts.sparkSession
-    # The counts feed three small actions and the final plan: materialise once.
-    counts = cut_lineage(counts)
-    bigrams = (counts.where(F.col("n") == 2)
-               .select(F.split("ngram", " ").getItem(0).alias("h"), F.split("ngram", " ").getItem(1).alias("w"),
-                       F.col("count").alias("c")))
-    continuation = bigrams.groupBy("w").agg(F.count(F.lit(1)).alias("c"))
-    unigrams = (counts.where(F.col("n") == 1).select(F.col("ngram").alias("w"), F.col("count").alias("raw"))
-                .join(continuation, "w", "left")
-                .select("w", F.when(F.col("w") == BOS, F.col("raw")).otherwise(F.coalesce(F.col("c"), F.lit(0)))
-                        .alias("c")))
-    adjusted = (unigrams.select(F.lit(1).alias("n"), F.col("c").alias("count"))
-                .unionByName(bigrams.select(F.lit(2).alias("n"), F.col("c").alias("count"))))
-    ds = discounts(adjusted)
-    d_uni, d_bi = ds.get(1, FALLBACK_DISCOUNTS), ds.get(2, FALLBACK_DISCOUNTS)
+    # The adjusted counts feed small actions and every order: materialise once.
+    grams = cut_lineage(adjusted_counts(counts, order))
+    ds = discounts(grams)
+    discount = F.lit(0.0)
+    for n in range(1, order + 1):
+        discount = F.when(F.col("n") == n, _discount_of(F.col("count"), ds.get(n, FALLBACK_DISCOUNTS))).otherwise(discount)
+    grams = grams.withColumn("d", discount)
 
     # Unigram level: totals over the vocabulary without <s>, plus <unk> (count 0).
-    vocab = unigrams.where(F.col("w") != BOS)
-    unk = spark.createDataFrame([(UNK, 0)], "w string, c long")
-    vocab = vocab.unionByName(unk.join(vocab.select("w"), "w", "left_anti"))
-    tot = vocab.agg(F.sum("c").cast("double").alias("S"), F.sum(_discount_of(F.col("c"), d_uni)).alias("D"),
-                    F.count(F.lit(1)).alias("V")).first()
+    vocab = grams.where((F.col("n") == 1) & (F.col("ngram") != BOS)).select("ngram", "count", "d")
+    unk = spark.createDataFrame([(UNK, 0, 0.0)], "ngram string, count long, d double")
+    vocab = vocab.unionByName(unk.join(vocab.select("ngram"), "ngram", "left_anti"))
+    tot = vocab.agg(F.sum("count").cast("double").alias("S"), F.sum("d").alias("D"), F.count(F.lit(1)).alias("V")).first()
     S, D, V = tot["S"] or 0.0, tot["D"] or 0.0, tot["V"]
     if S <= 0:
         raise ValueError("no words to estimate a language model from")
-    uni = vocab.select("w", ((F.col("c") - _discount_of(F.col("c"), d_uni)) / F.lit(S) + F.lit(D / S / V)).alias("p"))
-    # Bigram level: per-context totals joined back, then the unigram of the word.
-    ctx = bigrams.groupBy("h").agg(F.sum("c").cast("double").alias("S_h"),
-                                   F.sum(_discount_of(F.col("c"), d_bi)).alias("D_h"))
-    # "<s>" heads a bigram on every line; the per-history totals are broadcast
-    # when their measured size allows, so that hot history never lands in one task.
-    bi = (join_small(join_small(bigrams, ctx, "h"), uni.withColumnRenamed("p", "p_w"), "w", "left")
-          .select("h", "w", ((F.col("c") - _discount_of(F.col("c"), d_bi)) / F.col("S_h")
-                             + F.col("D_h") / F.col("S_h") * F.coalesce(F.col("p_w"), F.lit(0.0))).alias("p")))
-    backoff = ctx.select(F.col("h").alias("w"), F.log10(F.col("D_h") / F.col("S_h")).alias("bo"))
-    uni_rows = (uni.unionByName(spark.createDataFrame([(BOS, None)], "w string, p double"))
-                .join(backoff, "w", "left")
-                .select(F.lit(1).alias("n"), F.col("w").alias("ngram"),
-                        F.when(F.col("w") == BOS, F.lit(NO_PROB)).otherwise(F.log10("p")).alias("log10_prob"),
-                        F.coalesce(F.col("bo"), F.lit(0.0)).alias("log10_backoff")))
-    bi_rows = bi.select(F.lit(2).alias("n"), F.concat_ws(" ", "h", "w").alias("ngram"),
-                        F.log10("p").alias("log10_prob"), F.lit(None).cast("double").alias("log10_backoff"))
-    return uni_rows.unionByName(bi_rows).select(F.col("n").cast("int").alias("n"), "ngram", "log10_prob",
-                                                "log10_backoff")
+    level = vocab.select("ngram", ((F.col("count") - F.col("d")) / F.lit(S) + F.lit(D / S / V)).alias("p"))
+    probs = level.unionByName(spark.createDataFrame([(BOS, None)], "ngram string, p double")).withColumn("n", F.lit(1))
+
+    longer = grams.where(F.col("n") > 1).withColumn("h", _history())
+    contexts = cut_lineage(longer.groupBy("n", "h").agg(F.sum("count").cast("double").alias("S_h"), F.sum("d").alias("D_h")))
+    # "<s>" heads an n-gram on every line; where the totals are small enough to
+    # be broadcast, that hot history never lands in one task.
+    longer = join_small(longer, contexts, ["n", "h"]).select(
+        "n", "ngram", _shorter().alias("lower"), ((F.col("count") - F.col("d")) / F.col("S_h")).alias("own"),
+        (F.col("D_h") / F.col("S_h")).alias("b"))
+    for n in range(2, order + 1):
+        below = level.select(F.col("ngram").alias("lower"), F.col("p").alias("p_lower"))
+        level = join_small(longer.where(F.col("n") == n), below, "lower", "left").select(
+            "ngram", (F.col("own") + F.col("b") * F.coalesce("p_lower", F.lit(0.0))).alias("p"))
+        if n < order:
+            level = cut_lineage(level)
+        probs = probs.unionByName(level.withColumn("n", F.lit(n)))
+
+    backoff = contexts.select((F.col("n") - 1).alias("n"), F.col("h").alias("ngram"), F.log10(F.col("D_h") / F.col("S_h")).alias("bo"))
+    top = F.col("n") == order
+    return (probs.where(~top).join(backoff, ["n", "ngram"], "left")
+            .unionByName(probs.where(top).withColumn("bo", F.lit(None).cast("double")))
+            .select(F.col("n").cast("int").alias("n"), "ngram",
+                    F.when(F.col("ngram") == BOS, F.lit(NO_PROB)).otherwise(F.log10("p")).alias("log10_prob"),
+                    F.when(~top, F.coalesce(F.col("bo"), F.lit(0.0))).alias("log10_backoff")))
+
+
+def score_sentences(model: DataFrame, sentences: DataFrame, order: int = 2) -> DataFrame:
+    """Score ``group, text`` sentences (already prepared) under a model of ``order``.
+
+    Each token after ``<s>`` scores the probability of the longest n-gram of the
+    model that ends with it, plus the back-offs of the longer contexts passed
+    over.  A word outside the model is counted as out of vocabulary and not
+    scored; as no n-gram of the model holds it, it gives no context either.
+    Equal n-grams of a group are counted first, and all that a token needs from
+    the model is looked up in one join.
+    Returns ``group, n_sentences, n_scored, n_oov, log10_prob_total``.
+    """
+    tokens = sentences.select("group", sentence_tokens(F.col("text")).alias("t"))
+    counted = tokens.select("group", F.explode(F.transform(
+        F.sequence(F.lit(2), F.size("t")),
+        lambda i: F.slice("t", F.greatest(i - order + 1, F.lit(1)), F.least(i, F.lit(order))))).alias("g"))
+    counted = counted.groupBy("group", "g").agg(F.count(F.lit(1)).alias("k"))
+
+    def endings(tokens, context: bool):
+        return F.transform(F.sequence(F.lit(1), F.size(tokens)), lambda i: F.struct(
+            F.lit(context).alias("context"), i.alias("len"), F.array_join(F.slice(tokens, -i, i), " ").alias("ngram")))
+
+    history = F.slice("g", 1, F.size("g") - 1)
+    lookups = counted.select("group", "g", "k", F.explode(F.concat(endings(F.col("g"), False), endings(history, True))).alias("x"))
+    found = lookups.select("group", "g", "k", "x.*").join(
+        model.select("ngram", "log10_prob", "log10_backoff"), "ngram", "left")
+    known = ~F.col("context") & F.col("log10_prob").isNotNull()
+    per_gram = found.groupBy("group", "g", "k").agg(
+        F.max(F.when(known, F.struct("len", "log10_prob"))).alias("best"),
+        F.collect_list(F.when(F.col("context") & F.col("log10_backoff").isNotNull(), F.struct("len", "log10_backoff"))).alias("passed"))
+    backoffs = F.aggregate(F.filter("passed", lambda c: c["len"] >= F.col("best.len")), F.lit(0.0),
+                           lambda total, c: total + c["log10_backoff"])
+    oov = F.col("best").isNull()
+    totals = per_gram.groupBy("group").agg(
+        F.sum(F.when(~oov, F.col("k")).otherwise(0)).cast("long").alias("n_scored"),
+        F.sum(F.when(oov, F.col("k")).otherwise(0)).cast("long").alias("n_oov"),
+        F.sum(F.when(~oov, (F.col("best.log10_prob") + backoffs) * F.col("k")).otherwise(0.0)).alias("log10_prob_total"))
+    return sentences.groupBy("group").agg(F.count(F.lit(1)).alias("n_sentences")).join(totals, "group")
 
 
 def add_eos(lm: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ JOBS.update({
 
 JOBS.update({
     name: getattr(lm, name)
-    for name in ["count_ngrams", "estimate_lm", "build_arpa_lm", "arpa_round_trip", "lm_perplexity"]
+    for name in ["count_ngrams", "estimate_lm", "build_arpa_lm", "arpa_round_trip", "lm_perplexity", "compare_lm_orders"]
 })
 
 JOBS.update({

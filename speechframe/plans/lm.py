@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.functions.joins import join_small
-from speechframe.functions.text import clean_transcript, words
+from speechframe.functions.text import prepared_words
 from speechframe.operators import ngram
 from speechframe.operators.evaluate import TESTSET_PATTERN
 from speechframe.session import cut_lineage, output_path
@@ -50,52 +49,47 @@ def arpa_round_trip(spark: SparkSession, root: str, out: str | None = None) -> D
     return read_arpa(spark, path)
 
 
-def sentence_scores(model: DataFrame, sentences: DataFrame) -> DataFrame:
-    """Score ``group, text`` sentences (already prepared) under a bigram model.
+def _sentences(spark: SparkSession, root: str, wanted) -> DataFrame:
+    """``group, text``: the distinct prepared sentences of each wanted split."""
+    prepared = F.array_join(prepared_words(F.col("sentence")), " ")
+    return (read_table(spark, root, "manifests").where(wanted & F.col("sentence").isNotNull())
+            .select(F.col("split").alias("group"), prepared.alias("text"))
+            .where(F.col("text") != "").distinct())
 
-    Each token after ``<s>`` scores ``log10 p(w|h)`` when the bigram exists,
-    else ``backoff(h) + log10 p(w)``.  A word outside the model's unigrams is
-    counted as out of vocabulary and not scored, and the next token is scored
-    by its unigram alone.  Bigram occurrences are counted per group before the
-    model joins, so frequent words are one row each.
-    Returns ``group, n_sentences, n_scored, n_oov, log10_prob_total``.
-    """
-    toks = sentences.select("group", ngram.sentence_tokens(F.col("text")).alias("t"))
-    pairs = toks.select("group", F.explode(F.transform(
-        F.sequence(F.lit(2), F.size("t")),
-        lambda i: F.struct(F.element_at("t", i - 1).alias("h"), F.element_at("t", i).alias("w")))).alias("p"))
-    counted = pairs.groupBy("group", "p.h", "p.w").agg(F.count(F.lit(1)).alias("k"))
-    uni = model.where(F.col("n") == 1).select(F.col("ngram").alias("w"), F.col("log10_prob").alias("p_w"))
-    hist = model.where(F.col("n") == 1).select(F.col("ngram").alias("h"), F.col("log10_backoff").alias("bo_h"))
-    bi = model.where(F.col("n") == 2).select(F.col("ngram").alias("hw"), F.col("log10_prob").alias("p_hw"))
-    # Every sentence starts with <s> and ends with </s>: the unigram lookups
-    # are broadcast when their measured size allows.
-    j = (join_small(join_small(counted, uni, "w", "left"), hist, "h", "left")
-         .join(bi, F.concat_ws(" ", F.col("h"), F.col("w")) == bi["hw"], "left"))
-    oov = F.col("p_w").isNull()
-    score = (F.when(oov, F.lit(None))
-             .when(F.col("p_hw").isNotNull(), F.col("p_hw"))
-             .when(F.col("bo_h").isNull(), F.col("p_w"))
-             .otherwise(F.col("bo_h") + F.col("p_w")))
-    per = j.groupBy("group").agg(
-        F.sum(F.when(~oov, F.col("k")).otherwise(0)).cast("long").alias("n_scored"),
-        F.sum(F.when(oov, F.col("k")).otherwise(0)).cast("long").alias("n_oov"),
-        F.sum(F.coalesce(score * F.col("k"), F.lit(0.0))).alias("log10_prob_total"))
-    n_sent = sentences.groupBy("group").agg(F.count(F.lit(1)).alias("n_sentences"))
-    return n_sent.join(per, "group", "left").select(
-        "group", "n_sentences", F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
-        F.coalesce("n_oov", F.lit(0)).alias("n_oov"), F.coalesce("log10_prob_total", F.lit(0.0)).alias("log10_prob_total"))
+
+def _perplexity():
+    return F.when(F.col("n_scored") > 0, F.pow(F.lit(10.0), -F.col("log10_prob_total") / F.col("n_scored")))
 
 
 def lm_perplexity(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of each test set's distinct references (lower-cased and
     cleaned) under the bigram model of the LM text."""
     model = build_lm(spark, root)
-    m = read_table(spark, root, "manifests")
-    prepared = F.array_join(words(F.lower(clean_transcript(F.col("sentence")))), " ")
-    sentences = (m.where(F.col("split").rlike(TESTSET_PATTERN) & F.col("sentence").isNotNull())
-                 .select(F.col("split").alias("group"), prepared.alias("text"))
-                 .where(F.col("text") != "").distinct())
-    s = sentence_scores(model, sentences)
+    sentences = _sentences(spark, root, F.col("split").rlike(TESTSET_PATTERN))
+    s = ngram.score_sentences(model, sentences)
     return s.select(F.col("group").alias("testset"), "n_sentences", "n_scored", "n_oov", "log10_prob_total",
-                    F.pow(F.lit(10.0), -F.col("log10_prob_total") / F.col("n_scored")).alias("perplexity"))
+                    _perplexity().alias("perplexity"))
+
+
+def compare_lm_orders(spark: SparkSession, root: str, orders: tuple[int, ...] = (2, 3, 4), split: str = "valid",
+                      out: str | None = None) -> DataFrame:
+    """Perplexity of the ``split`` sentences under models of several orders, to choose one; the best is written as
+    ARPA text.
+
+    Without a sentence to score no order is best and nothing is written.
+    """
+    counts = cut_lineage(ngram.count_ngrams(_lines(spark, root), max(orders)))
+    sizes = {r["n"]: r["count"] for r in counts.groupBy("n").count().collect()}
+    sentences = cut_lineage(_sentences(spark, root, F.col("split") == split))
+    models, rows = {}, []
+    for order in sorted(orders):
+        models[order] = cut_lineage(ngram.estimate_lm(counts, order))
+        s = ngram.score_sentences(models[order], sentences, order).withColumn("perplexity", _perplexity()).first()
+        scored, oov, perplexity = (s["n_scored"], s["n_oov"], s["perplexity"]) if s else (0, 0, None)
+        rows.append((order, sizes.get(order, 0), scored, oov, perplexity))
+    best = min((r for r in rows if r[4] is not None), key=lambda r: (r[4], r[0]), default=(None,))[0]
+    if best is not None:
+        write_arpa(models[best], output_path(spark, out, "best.arpa"))
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in rows],
+        "lm_order int, n_ngrams long, n_scored long, n_oov long, perplexity double, is_best boolean")

@@ -151,3 +151,34 @@ def speech_regions(frames, length):
         after = found[k + 1][0] - b if k + 1 < len(found) else 960
         padded[k] = [max(0, a - (before // 2 if before < 960 else 480)), min(length, b + (after // 2 if after < 960 else 480))]
     return [tuple(r) for r in padded]
+
+
+class NgramModel:
+    """Interpolated modified Kneser-Ney probabilities by recursion, for any order."""
+
+    def __init__(self, lines, order):
+        from collections import Counter, defaultdict
+        seen = {tuple(g.split(" ")): c for (_, g), c in count_ngrams(lines, order).items()}
+        left = Counter(g[1:] for g in seen if len(g) > 1)
+        self.counts = {g: c if len(g) == order or g[0] == "<s>" else left[g] for g, c in seen.items()}
+        self.followers = defaultdict(dict)
+        for g, c in self.counts.items():
+            if g != ("<s>",):
+                self.followers[g[:-1]][g[-1]] = c
+        self.discounts = {}
+        for n in range(1, order + 1):
+            t = [sum(c == k for g, c in self.counts.items() if len(g) == n) for k in range(5)]
+            ds = (0, 0, 0)
+            if all(t[1:4]):
+                y = t[1] / (t[1] + 2 * t[2])
+                ds = [k - (k + 1) * y * t[k + 1] / t[k] for k in (1, 2, 3)]
+            self.discounts[n] = ds if all(0 < d <= k for k, d in zip((1, 2, 3), ds)) else (0.5, 1.0, 1.5)
+
+    def prob(self, context, word):
+        after = self.followers.get(context)
+        if not after:
+            return self.prob(context[1:], word)
+        d = lambda c: self.discounts[len(context) + 1][min(c, 3) - 1]
+        total, count = sum(after.values()), after.get(word, 0)
+        own, rest = (count - d(count)) / total if count else 0.0, sum(map(d, after.values())) / total
+        return own + rest * (self.prob(context[1:], word) if context else 1 / (len(after) + 1))

@@ -1,6 +1,8 @@
+import math
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +120,59 @@ def test_perplexity_matches_python(spark, sf001):
         assert (r.n_sentences, r.n_scored, r.n_oov) == (len(sents), scored, oov)
         assert r.log10_prob_total == pytest.approx(total, abs=1e-6)
         assert r.perplexity == pytest.approx(10 ** (-total / scored), rel=1e-9)
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_models_match_a_recursive_one_and_sum_to_one(spark, order):
+    rng = np.random.default_rng(order)
+    texts = [" ".join(rng.choice(list("abcdefg"), rng.integers(1, 9), p=[.3, .2, .2, .1, .1, .05, .05])) for _ in range(150)]
+    want = bf.NgramModel(texts, order)
+    model = ngram.estimate_lm(ngram.count_ngrams(_lines(spark, texts), order), order)
+    got = {tuple(r.ngram.split(" ")): (r.log10_prob, r.log10_backoff) for r in model.collect()}
+    assert set(got) == set(want.counts) | {("<unk>",)}
+    for g, (p, _) in got.items():
+        if g != ("<s>",):
+            assert 10 ** p == pytest.approx(want.prob(g[:-1], g[-1]), rel=1e-9)
+
+    def looked_up(h, w):
+        if h + (w,) in got:
+            return 10 ** got[h + (w,)][0]
+        return 10 ** got.get(h, (0, 0.0))[1] * looked_up(h[1:], w)
+
+    vocab = [g[0] for g in got if len(g) == 1 and g != ("<s>",)]
+    for h in {g[:-1] for g in got} | {("g", "f", "g")[-order + 1:]}:
+        assert sum(looked_up(h, w) for w in vocab) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_order_comparison_matches_python_and_writes_the_best_model(spark, sf001, tmp_path):
+    out = str(tmp_path / "best.arpa")
+    got = lm_jobs.compare_lm_orders(spark, sf001, out=out).collect()
+    texts = pd.read_parquet(f"{sf001}/lm_lines.parquet").text.tolist()
+    m = pd.read_parquet(f"{sf001}/manifests.parquet")
+    sents = {" ".join(bf.clean(s).lower().split()) for s in m[(m.split == "valid") & m.sentence.notna()].sentence} - {""}
+    perplexities = []
+    for r in got:
+        model, total, scored, oov = bf.NgramModel(texts, r.lm_order), 0.0, 0, 0
+        for s in sents:
+            context = ("<s>",)
+            for w in s.split() + ["</s>"]:
+                if (w,) not in model.counts:
+                    oov, context = oov + 1, ()
+                    continue
+                total += math.log10(model.prob(context[-r.lm_order + 1:], w))
+                scored, context = scored + 1, context + (w,)
+        assert (r.n_scored, r.n_oov) == (scored, oov)
+        assert r.n_ngrams == sum(len(g) == r.lm_order for g in model.counts)
+        assert r.perplexity == pytest.approx(10 ** (-total / scored), rel=1e-9)
+        perplexities.append(r.perplexity)
+    assert [r.lm_order for r in got if r.is_best] == [2 + perplexities.index(min(perplexities))]
+    best = 2 + perplexities.index(min(perplexities))
+    written = sorted(map(tuple, read_arpa(spark, out).collect()), key=repr)
+    model = ngram.estimate_lm(ngram.count_ngrams(spark.read.parquet(f"{sf001}/lm_lines.parquet"), best), best)
+    assert [r[:2] for r in written] == [r[:2] for r in sorted(map(tuple, model.collect()), key=repr)]
+
+
+def test_without_sentences_no_order_is_best(spark, sf001, tmp_path):
+    got = lm_jobs.compare_lm_orders(spark, sf001, (2,), split="none", out=str(tmp_path / "lm")).collect()
+    assert [(r.lm_order, r.n_scored, r.perplexity, r.is_best) for r in got] == [(2, 0, None, False)]
+    assert not (tmp_path / "lm").exists()
