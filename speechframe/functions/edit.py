@@ -11,6 +11,8 @@ itself.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,42 @@ def word_edit_distance(ref_words: Column, hyp_words: Column) -> Column:
 def char_edit_distance(ref: Column, hyp: Column) -> Column:
     """Code-point edit distance of two strings."""
     return F.levenshtein(ref, hyp).cast("long")
+
+
+def long_edit_distance(a: list[str], b: list[str]) -> int:
+    """Fewest insertions, deletions and substitutions of words that turn ``a`` into ``b``, for lists of any length.
+
+    A column of the distance table differs from row to row by -1, 0 or 1. The rises and the falls of a column are the
+    bits of two integers, and a few operations on these give the next column, 64 rows in a machine word.
+    """
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, list[int]] = {}
+    for i, word in enumerate(a):
+        places.setdefault(word, []).append(i)
+
+    # Words that come often are kept; the masks of all words would grow with the square of the text.
+    @lru_cache(maxsize=1000)
+    def rows_with(word: str) -> int:
+        mask = bytearray(len(a) // 8 + 1)
+        for i in places.get(word, ()):
+            mask[i >> 3] |= 1 << (i & 7)
+        return int.from_bytes(mask, "little")
+
+    every = (1 << len(a)) - 1
+    rises, falls, distance = every, 0, len(a)
+    for word in b:
+        equal = rows_with(word) | falls
+        diagonal = (((equal & rises) + rises) ^ rises) | equal
+        right_up = (falls | ~(rises | diagonal)) & every
+        right_down = diagonal & rises
+        distance += (right_up.bit_length() == len(a)) - (right_down.bit_length() == len(a))
+        right_up = right_up << 1 | 1
+        falls = right_up & diagonal & every
+        rises = (right_down << 1 | ~(right_up | diagonal)) & every
+    return distance
+
+
+def long_word_edit_distance(ref_words: Column, hyp_words: Column) -> Column:
+    """:func:`word_edit_distance` for texts of whole recordings, where the plain table of distances takes too long."""
+    return F.udf(long_edit_distance, "long", useArrow=False)(ref_words, hyp_words)

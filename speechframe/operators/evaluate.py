@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.functions.edit import char_edit_distance, word_edit_distance
+from speechframe.functions.edit import char_edit_distance, long_word_edit_distance, word_edit_distance
 from speechframe.functions.joins import join_small
 from speechframe.functions.numeric import round_half_even
 from speechframe.functions.scan import running_max, running_sum, with_block
@@ -217,3 +217,31 @@ def best_checkpoint(metrics: DataFrame, patience: int = 3) -> DataFrame:
         F.max_by("step", F.when(F.col("is_best"), F.col("n"))).alias("best_step"),
         F.max_by("wer", F.when(F.col("is_best"), F.col("n"))).alias("best_wer"),
     )
+
+
+def recording_transcript_accuracy(annotations: DataFrame, reference: str = "transcription",
+                                  hypothesis: str = "_asr") -> DataFrame:
+    """Word errors of each recording's whole ``hypothesis`` tier against its whole ``reference`` tier.
+
+    A tier's text is its distinct annotations in order of time, joined, so it does not matter how people and
+    recogniser cut the recording; regions left empty count as missing words. Recordings without a word in the
+    reference, or without the other tier, are left out.
+    Returns ``recording_id, ref_words, hyp_words, word_edits, wer``.
+    """
+    rows = (annotations.where(F.col("tier").isin(reference, hypothesis))
+            .select("recording_id", "tier", "start_ms", "end_ms", "annotation_id", F.coalesce("value", F.lit("")).alias("value"))
+            .distinct())
+
+    def text_of(tier: str):
+        # Collected structs sort by their fields in order.
+        parts = F.sort_array(F.collect_list(F.when(F.col("tier") == tier, F.struct("start_ms", "end_ms", "annotation_id", "value"))))
+        return words(F.lower(F.array_join(F.transform(parts, lambda p: p["value"]), " ")))
+
+    texts = (rows.groupBy("recording_id")
+             .agg(text_of(reference).alias("ref"), text_of(hypothesis).alias("hyp"),
+                  F.count(F.when(F.col("tier") == hypothesis, 1)).alias("_found"))
+             .where((F.size("ref") > 0) & (F.col("_found") > 0)))
+    return texts.select(
+        "recording_id", F.size("ref").cast("long").alias("ref_words"), F.size("hyp").cast("long").alias("hyp_words"),
+        long_word_edit_distance(F.col("ref"), F.col("hyp")).alias("word_edits")
+    ).withColumn("wer", F.col("word_edits") / F.col("ref_words"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from speechframe.functions.text import clean_transcript, collapse_spaces, prepared_words, strip_suffix
 from speechframe.functions.topk import top_k
-from speechframe.operators import decode, evaluate, lm_decode, prep
+from speechframe.operators import align, decode, evaluate, lm_decode, prep
 from speechframe.plans.lm import build_lm
-from speechframe.session import output_path
+from speechframe.session import cut_lineage, output_path
 from speechframe.sources.results import write_results
 from speechframe.sources.tables import read_table
 
@@ -127,6 +127,22 @@ def decode_and_score_greedy(spark: SparkSession, root: str, testset: str = "test
     return r.select("model", "n_pairs", "ref_words", "word_edits", "ref_chars", "char_edits", "wer", "cer")
 
 
+def align_transcripts(spark: SparkSession, root: str, split: str = "test", out: str | None = None) -> DataFrame:
+    """When each word of the known ``split`` transcripts is spoken, by each acoustic model, and how badly transcript
+    and audio fit. Transcripts that cannot be aligned are written as a report table."""
+    sentences = _t(spark, root, "manifests").where(F.col("split") == split)
+    found = cut_lineage(align.align_transcripts(_t(spark, root, "logits"), sentences, _t(spark, root, "vocab")))
+    reason = F.when(F.size("words") == 0, "no words").otherwise("too few frames")
+    (found.where(F.col("spans").isNull()).select("model", "path", "sentence", "n_frames", reason.alias("reason"))
+     .write.mode("errorifexists").parquet(output_path(spark, out, "not_aligned")))
+    return align.word_times(found)
+
+
+def recording_transcript_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Word error rate of whole recordings, wherever people have transcribed what the recogniser did."""
+    return evaluate.recording_transcript_accuracy(_t(spark, root, "annotations"))
+
+
 # -- manifest checks -------------------------------------------------------------
 
 def split_leakage(spark: SparkSession, root: str, train: str = "train") -> DataFrame:

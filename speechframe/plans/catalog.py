@@ -22,7 +22,7 @@ JOBS.update({
         "word_error_rate", "char_error_rate", "asr_evaluate_models", "asr_learning_curve",
         "asr_cross_validation_summary", "worst_utterances", "wer_by_speaker", "wer_by_length_bucket",
         "best_checkpoint", "decode_and_score_greedy", "split_leakage", "manifest_validation", "oov_rate",
-        "approx_distinct_words", "top_words_by_split",
+        "approx_distinct_words", "top_words_by_split", "align_transcripts", "recording_transcript_accuracy",
     ]
 })
 
