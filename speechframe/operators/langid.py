@@ -4,18 +4,15 @@
 * seeded repeated 80/20 splits and k-shot samples, exact in size;
 * a deployable classifier (MLlib multinomial logistic regression, saved and
   reloaded as a pipeline);
-* the k-shot experiment: class-balanced fits on k clips per language in grouped
-  pandas functions, and on all training clips in passes over the stored clips.
+* the k-shot experiment: the same classifier, class-balanced, over many splits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -25,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from speechframe.functions.descent import Descent
 from speechframe.functions.joins import join_small
 from speechframe.functions.topk import top_k
 from speechframe.operators.audio import slice_regions
@@ -159,7 +155,8 @@ def kshot_sample(splits: DataFrame, ks=DEFAULT_KS, seed: int = DEFAULT_SEED, che
 
 # -- the deployable classifier ----------------------------------------------------
 
-def classifier_pipeline(n_rows: int, c: float = 1.0, max_iter: int = 1000, weight_col: str | None = None) -> Pipeline:
+def classifier_pipeline(n_rows: int, c: float = 1.0, max_iter: int = 1000, weight_col: str | None = None,
+                        tol: float = 1e-9) -> Pipeline:
     """Label indexing and multinomial logistic regression with an L2 penalty of
     inverse strength ``c``, an unpenalised intercept and raw features.
 
@@ -169,7 +166,7 @@ def classifier_pipeline(n_rows: int, c: float = 1.0, max_iter: int = 1000, weigh
     indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=1e-9)
+                            fitIntercept=True, maxIter=max_iter, tol=tol)
     if weight_col:
         lr.setWeightCol(weight_col)
     return Pipeline(stages=[indexer, lr])
@@ -179,7 +176,8 @@ def with_features(clips: DataFrame) -> DataFrame:
     return clips.withColumn("features", array_to_vector(F.col("embedding")))
 
 
-def fit_classifier(clips: DataFrame, c: float = 1.0, max_iter: int = 1000, balanced: bool = False) -> PipelineModel:
+def fit_classifier(clips: DataFrame, c: float = 1.0, max_iter: int = 1000, balanced: bool = False,
+                   tol: float = 1e-9) -> PipelineModel:
     """Fit the classifier on ``clip_id, lang, embedding`` rows."""
     data = with_features(clips)
     n = data.count()
@@ -187,7 +185,7 @@ def fit_classifier(clips: DataFrame, c: float = 1.0, max_iter: int = 1000, balan
     if balanced:
         data = data.join(balanced_weights(clips), ["clip_id", "lang"])
         weight_col = "weight"
-    return classifier_pipeline(n, c, max_iter, weight_col).fit(data)
+    return classifier_pipeline(n, c, max_iter, weight_col, tol).fit(data)
 
 
 def predict_languages(model: PipelineModel, clips: DataFrame) -> DataFrame:
@@ -200,77 +198,6 @@ def predict_languages(model: PipelineModel, clips: DataFrame) -> DataFrame:
 
 # -- the k-shot experiment: many classifiers over the same clips -----------------------------
 
-#: Intercept of a language that a classifier has never seen: it is never predicted.
-NEVER = -1e30
-#: Numbers that a task holds at once per matrix of scores.
-MAX_SCORES = 2_000_000
-
-
-def loss_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted cross-entropy and its gradient of several classifiers over the same rows.
-
-    ``x`` ends in a column of ones; ``weights`` is (rows, classifiers), 0 for rows a
-    classifier does not learn from; ``points`` is (classifiers, columns of x, languages).
-    """
-    n, d, n_langs = points.shape
-    rows = np.arange(len(x))
-    z = (x @ points.transpose(1, 0, 2).reshape(d, -1)).reshape(len(x), n, n_langs)
-    z -= z.max(axis=2, keepdims=True)
-    p = np.exp(z)
-    total = p.sum(axis=2, keepdims=True)
-    losses = (weights * (np.log(total[:, :, 0]) - z[rows, :, y])).sum(axis=0)
-    p *= weights[:, :, None] / total
-    p[rows, :, y] -= weights
-    return losses, (x.T @ p.reshape(len(x), -1)).reshape(d, n, n_langs).transpose(1, 0, 2)
-
-
-def _tell(descent: Descent, loss: float, gradient: np.ndarray) -> None:
-    """Pass loss and gradient on with the L2 penalty, which spares the intercepts in the last row."""
-    w = descent.ask.reshape(gradient.shape)[:-1]
-    penalty = np.vstack([w, np.zeros((1, w.shape[1]))])
-    descent.tell(loss + 0.5 * np.sum(w * w), (gradient + penalty).ravel())
-
-
-def fit_softmax(x: np.ndarray, y: np.ndarray, n_classes: int, sample_weight: np.ndarray, c: float = 1.0,
-                max_iter: int = 1000, gtol: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
-    """Multinomial logistic regression, minimising
-    ``0.5 |W|^2 + c * sum_j s_j * cross_entropy_j`` (intercept unpenalised).
-    Returns ``(W, b)``."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    shape = (x.shape[1], n_classes)
-    descent = Descent(np.zeros(shape[0] * shape[1]), max_iter, gtol)
-    while not descent.done:
-        losses, gradients = loss_sums(x, y, c * sample_weight.reshape(-1, 1), descent.ask.reshape(1, *shape))
-        _tell(descent, losses[0], gradients[0])
-    best = descent.at.reshape(shape)
-    return best[:-1], best[-1]
-
-
-COEF_SCHEMA = T.StructType([
-    T.StructField("i", T.IntegerType()), T.StructField("k", T.IntegerType()),
-    T.StructField("lang", T.StringType()), T.StructField("coef", T.ArrayType(T.DoubleType())),
-    T.StructField("intercept", T.DoubleType()),
-])
-
-
-def fit_group(c: float = 1.0, max_iter: int = 1000):
-    """A grouped-map function: one class-balanced fit per (i, k) sample of
-    k clips per language, returning one coefficient row per language."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        langs = sorted(pdf["lang"].unique())
-        index = {l: j for j, l in enumerate(langs)}
-        y = pdf["lang"].map(index).to_numpy()
-        x = np.vstack(pdf["embedding"].to_numpy()).astype(np.float64)
-        counts = np.bincount(y, minlength=len(langs))
-        weights = len(y) / (len(langs) * counts[y])
-        w, b = fit_softmax(x, y, len(langs), weights, c, max_iter)
-        return pd.DataFrame({"i": int(pdf["i"].iloc[0]), "k": int(pdf["k"].iloc[0]), "lang": langs,
-                             "coef": [list(w[:, j]) for j in range(len(langs))], "intercept": list(b)})
-
-    return run
-
-
 def with_repeats(clips: DataFrame, splits: DataFrame) -> DataFrame:
     """Each clip once, with the repeats in which it is a training and a test
     row.  Returns ``clip_id, lang, embedding, train, test``."""
@@ -279,108 +206,16 @@ def with_repeats(clips: DataFrame, splits: DataFrame) -> DataFrame:
     return clips.select("clip_id", "lang", "embedding").join(of, "clip_id")
 
 
-def _embeddings(batch: pa.RecordBatch) -> np.ndarray:
-    """The embeddings of a batch as a matrix that ends in a column of ones."""
-    x = np.stack(batch.column("embedding").to_numpy(zero_copy_only=False)).astype(np.float64)
-    return np.hstack([x, np.ones((len(x), 1))])
-
-
-def _repeats(lists: pa.Array, n: int) -> np.ndarray:
-    """Whether each row's list names each of ``n`` repeats."""
-    out = np.zeros((len(lists), n), bool)
-    out[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = True
-    return out
-
-
-def _slices(batches: Iterator[pa.RecordBatch], scores_per_row: int) -> Iterator[pa.RecordBatch]:
-    rows = max(1, MAX_SCORES // scores_per_row)
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
-def fit_all_clips(members: DataFrame, splits: DataFrame, c: float = 1.0, max_iter: int = 1000) -> list[tuple]:
-    """One class-balanced classifier per repeat from all its training clips.
-
-    All repeats are fitted together: each step of the descent is one pass over the
-    stored clips of :func:`with_repeats`, which adds up every repeat's loss and
-    gradient.  The driver holds a coefficient vector per repeat and language.
-    Returns rows of ``COEF_SCHEMA`` with ``k = -1``.
-    """
-    counted = splits.where(~F.col("is_test")).groupBy("i", "lang").count().collect()  # one per repeat and language
-    first = members.select(F.size("embedding")).first()
-    if first is None or not counted:
-        return []
-    langs = sorted({r["lang"] for r in counted})
-    index = {lang: j for j, lang in enumerate(langs)}
-    counts = np.zeros((max(r["i"] for r in counted) + 1, len(langs)))
-    for r in counted:
-        counts[r["i"], index[r["lang"]]] = r["count"]
-    seen = counts > 0
-    balance = np.where(seen, c * counts.sum(1, keepdims=True) / np.maximum(seen.sum(1, keepdims=True) * counts, 1), 0.0)
-    shape = (first[0] + 1, len(langs))
-    descents = []
-    for known in seen:
-        start = np.zeros(shape)
-        start[-1, ~known] = NEVER
-        descents.append(Descent(start.ravel(), max_iter))
-    context = members.sparkSession.sparkContext
-
-    while open_ := [i for i, d in enumerate(descents) if not d.done]:
-        points = context.broadcast(np.stack([descents[i].ask.reshape(shape) for i in open_]))
-
-        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(open_), 1 + shape[0] * shape[1]))
-            for part in _slices(batches, len(open_) * len(langs)):
-                known = [l in index for l in part.column("lang").to_pylist()]
-                part = part.filter(pa.array(known))  # a language with test rows only is never learnt from
-                if part.num_rows:
-                    y = np.array([index[l] for l in part.column("lang").to_pylist()])
-                    weights = (balance[:, y].T * _repeats(part.column("train"), len(balance)))[:, open_]
-                    losses, gradients = loss_sums(_embeddings(part), y, weights, points.value)
-                    total += np.hstack([losses[:, None], gradients.reshape(len(open_), -1)])
-            yield pa.RecordBatch.from_arrays([pa.array(open_, pa.int32()), pa.array(list(total))], ["i", "sums"])
-
-        sums = (members.select("lang", "embedding", "train").mapInArrow(summed, "i int, sums array<double>")
-                .groupBy("i").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).collect())  # one per repeat
-        for r in sums:
-            values = r["sums"].toArray()
-            _tell(descents[r["i"]], values[0], values[1:].reshape(shape))
-        points.unpersist()
-    return [(i, -1, lang, best[:-1, j].tolist(), float(best[-1, j]))
-            for i, best in enumerate(d.at.reshape(shape) for d in descents) for j, lang in enumerate(langs) if seen[i, j]]
-
-
-def predict_test_clips(members: DataFrame, coefs: list[tuple]) -> DataFrame:
-    """Predict each clip in the repeats that test it, by every classifier of the
-    repeat: the language of the largest linear score, the first by name on ties.
-
-    ``coefs`` holds rows of ``COEF_SCHEMA``, one per classifier and language.
-    Returns ``i, k, clip_id, truth, predicted``.
-    """
-    langs, ks = sorted({r[2] for r in coefs}), sorted({r[1] for r in coefs})
-    n = max((r[0] for r in coefs), default=-1) + 1
-    points = np.zeros((n, len(coefs[0][3]) + 1 if coefs else 1, len(ks), len(langs)))
-    points[:, -1] = NEVER
-    for i, k, lang, coef, intercept in coefs:
-        points[i, :, ks.index(k), langs.index(lang)] = [*coef, intercept]
-    sent = members.sparkSession.sparkContext.broadcast(points)
-
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(langs, dtype=object)
-        for part in _slices(batches, max(1, len(ks) * len(langs))):
-            x, tests = _embeddings(part), _repeats(part.column("test"), n)
-            for i in np.flatnonzero(tests.any(axis=0)):
-                rows = np.flatnonzero(tests[:, i])
-                scores = (x[rows] @ sent.value[i].reshape(x.shape[1], -1)).reshape(len(rows), len(ks), len(langs))
-                told = part.take(pa.array(np.repeat(rows, len(ks))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(told.num_rows, i), pa.int32()), pa.array(np.tile(ks, len(rows)), pa.int32()),
-                     told.column("clip_id"), told.column("lang"), pa.array(names[scores.argmax(axis=2).ravel()], pa.string())],
-                    ["i", "k", "clip_id", "truth", "predicted"])
-
-    return members.where(F.size("test") > 0).select("clip_id", "lang", "embedding", "test").mapInArrow(
-        predicted, "i int, k int, clip_id string, truth string, predicted string")
+def predict_by_each(models: dict[int, PipelineModel], clips: DataFrame) -> DataFrame:
+    """The language that each of several classifiers, named by ``k``, gives each clip, in one pass over
+    the clips.  Returns ``k, clip_id, truth, predicted``."""
+    out = clips.select("clip_id", F.col("lang").alias("truth"), "embedding")
+    told = []
+    for k, model in models.items():
+        told.append(F.struct(F.lit(k).alias("k"), F.col(f"by {k}").alias("predicted")))
+        out = predict_languages(model, out).withColumnRenamed("predicted", f"by {k}").drop(
+            "features", "rawPrediction", "probability", "prediction")
+    return out.select("clip_id", "truth", F.explode(F.array(*told)).alias("p")).select("p.k", "clip_id", "truth", "p.predicted")
 
 
 # -- near-duplicate clips ------------------------------------------------------------------

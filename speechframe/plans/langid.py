@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.operators import langid, models, reports
-from speechframe.session import cut_lineage, output_path
+from speechframe.session import cut_lineage, output_path, scratch_path
 from speechframe.sources.results import store_results, write_results
 from speechframe.sources.tables import read_table
 
@@ -61,28 +64,38 @@ def train_language_classifier(spark: SparkSession, root: str, model_dir: str | N
 
 
 def sli_kshot_experiment(spark: SparkSession, root: str, n: int = 50, ks=langid.DEFAULT_KS,
-                         out: str | None = None) -> DataFrame:
+                         out: str | None = None, parallel: int = 8) -> DataFrame:
     """For each of ``n`` repeated splits and each k, fit a class-balanced
     classifier on k clips per language and report weighted F1 on the test rows.
 
-    The embeddings are stored once.  Samples of k clips per language are fitted
-    in one grouped call each; the fits on all training clips (k = -1) and the
-    test rows take passes over the stored clips, whatever their number.
+    The embeddings are stored once, and the small samples once per repeat in a
+    folder of its own.  ``parallel`` repeats are fitted at a time, each
+    classifier as a distributed fit; only its scores are kept.
     """
     clips = langid.usable_clips(_clips(spark, root))
     splits = cut_lineage(langid.repeated_splits(clips, n))
-    few = [k for k in ks if k >= 0]
-    samples = langid.kshot_sample(splits, few) if few else None
     members = cut_lineage(langid.with_repeats(clips, splits))
-    coefs = langid.fit_all_clips(members, splits) if len(few) < len(ks) else []
+    few = [k for k in ks if k >= 0]
     if few:
-        train = samples.join(members.select("clip_id", "embedding"), "clip_id")
-        coefs += train.groupBy("i", "k").applyInPandas(langid.fit_group(), langid.COEF_SCHEMA).collect()  # one per fit and language
-    preds = langid.predict_test_clips(members, coefs)
-    f1 = reports.weighted_f1(preds, ["i", "k"]).select(
-        F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"), "f1")
+        path = scratch_path(spark, "samples")
+        (langid.kshot_sample(splits, few).join(members.select("clip_id", "embedding"), "clip_id")
+         .repartition("i").write.partitionBy("i").parquet(path))
+        samples = spark.read.parquet(path)
+
+    def scores_of(i: int) -> list[tuple[int, int, float]]:
+        fitted = {}
+        for k in ks:
+            # Equal numbers of clips per language need no weights.
+            learnt = (samples.where((F.col("i") == i) & (F.col("k") == k)) if k >= 0
+                      else members.where(F.array_contains("train", i)))
+            fitted[k] = langid.fit_classifier(learnt.select("clip_id", "lang", "embedding"), balanced=k < 0, tol=1e-6)
+        told = langid.predict_by_each(fitted, members.where(F.array_contains("test", i)))
+        return [(i, r["k"], r["f1"]) for r in reports.weighted_f1(told, ["k"]).collect()]
+
+    with ThreadPool(parallel) as pool:
+        rows = [r for found in pool.imap_unordered(inheritable_thread_target(spark)(scores_of), range(n)) for r in found]
     path = output_path(spark, out, "kshot_f1")
-    f1.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame(rows, "i int, k int, f1 double").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -182,3 +182,21 @@ class NgramModel:
         total, count = sum(after.values()), after.get(word, 0)
         own, rest = (count - d(count)) / total if count else 0.0, sum(map(d, after.values())) / total
         return own + rest * (self.prob(context[1:], word) if context else 1 / (len(after) + 1))
+
+
+def softmax_regression(x, y, weights, steps=1500):
+    """Multinomial logistic regression (penalty 0.5 |w|^2, free intercepts) by accelerated gradient steps.
+    Returns a function from rows to classes."""
+    import numpy as np
+    x1 = np.hstack([x, np.ones((len(x), 1))]).astype(float)
+    truth = np.eye(y.max() + 1)[y]
+    size = 1 / (1 + 0.5 * np.linalg.norm(x1 * np.sqrt(weights)[:, None], 2) ** 2)
+    at = ahead = np.zeros((x1.shape[1], truth.shape[1]))
+    for step in range(steps):
+        z = x1 @ ahead
+        p = np.exp(z - z.max(1, keepdims=True))
+        slope = x1.T @ (weights[:, None] * (p / p.sum(1, keepdims=True) - truth))
+        slope[:-1] += ahead[:-1]
+        before, at = at, ahead - size * slope
+        ahead = at + step / (step + 3) * (at - before)
+    return lambda rows: np.argmax(np.hstack([rows, np.ones((len(rows), 1))]) @ at, axis=1)

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from speechframe.functions.descent import Descent
+import bruteforce as bf
 from speechframe.operators import langid
 from speechframe.plans import langid as jobs
 
@@ -100,8 +100,7 @@ def test_classifier_reaches_the_optimum_accuracy(spark, sf001):
     langs = sorted(pdf.label.unique())
     y = pdf.label.map({l: j for j, l in enumerate(langs)}).to_numpy()
     x = np.vstack(pdf.embedding.to_numpy()).astype(np.float64)
-    w, b = langid.fit_softmax(x, y, len(langs), np.ones(len(y)), c=1.0, max_iter=3000, gtol=1e-9)
-    best = ((x @ w + b).argmax(axis=1) == y).mean()
+    best = (bf.softmax_regression(x, y, np.ones(len(y)))(x) == y).mean()
     assert len(got) == len(pdf) and acc >= 0.95 * best
 
 
@@ -111,34 +110,30 @@ def test_kshot_experiment_small(spark, sf001):
     assert sorted(out.k.unique().tolist()) == [-1, 1, 5]
 
 
-def test_passes_over_all_clips_match_a_fit_in_memory(spark, sf001):
-    clips = _clips(spark, sf001)
-    pdf = clips.toPandas()
-    rng = np.random.default_rng(3)
-    rows = [(i, c, l, bool(t)) for i in range(2) for c, l, t in zip(pdf.clip_id, pdf.lang, rng.random(len(pdf)) < 0.2)]
-    rows = [(i, c, l, t or (i == 1 and l == "eng")) for i, c, l, t in rows]  # one repeat never learns English
-    splits = spark.createDataFrame(rows, "i int, clip_id string, lang string, is_test boolean")
-    members = langid.with_repeats(clips, splits)
-    coefs = langid.fit_all_clips(members, splits)
-    got = {(r.i, r.clip_id): r.predicted for r in langid.predict_test_clips(members, coefs).collect()}
-    tests = {(i, c) for i, c, _, t in rows if t}
-    assert got.keys() == tests
-    for i in range(2):
-        part = pdf[[(i, c) not in tests for c in pdf.clip_id]]
-        want = langid.fit_group()(part.assign(i=i, k=-1)).sort_values("lang")
-        assert [r[2] for r in coefs if r[0] == i] == want.lang.tolist()
-        test = pdf[[(i, c) in tests for c in pdf.clip_id]]
-        scores = np.vstack(test.embedding) @ np.vstack(want.coef).T + want.intercept.to_numpy()
-        best = want.lang.to_numpy()[scores.argmax(1)]
-        assert np.mean([got[i, c] == b for c, b in zip(test.clip_id, best)]) > 0.98
-
-
-def test_descent_finds_the_minimum_of_a_quadratic():
-    rng = np.random.default_rng(4)
-    a = rng.standard_normal((30, 12))
-    h, target = a.T @ a + np.eye(12), rng.standard_normal(12)
-    d = Descent(np.zeros(12), gtol=1e-10)
-    while not d.done:
-        gap = d.ask - target
-        d.tell(0.5 * gap @ h @ gap, h @ gap)
-    assert np.allclose(d.at, target, atol=1e-5)
+def test_kshot_experiment_is_as_good_as_an_exact_fit(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    got = jobs.sli_kshot_experiment(spark, root, n=2, ks=(-1,)).toPandas()
+    clips = langid.usable_clips(spark.read.parquet(f"{root}/clip_embeddings.parquet"))
+    x = clips.toPandas().set_index("clip_id")
+    splits = langid.repeated_splits(clips, 2).toPandas()
+    want = []
+    for _, part in splits.groupby("i"):
+        train, test = (x.loc[part.clip_id[part.is_test == t]] for t in (False, True))
+        langs, y = np.unique(train.lang, return_inverse=True)
+        weights = len(y) / (len(langs) * np.bincount(y)[y])
+        told = langs[bf.softmax_regression(np.vstack(train.embedding), y, weights)(np.vstack(test.embedding))]
+        f1 = 0.0
+        for lang in set(test.lang):
+            hits = np.sum((told == lang) & (test.lang == lang))
+            f1 += np.mean(test.lang == lang) * 2 * hits / (np.sum(told == lang) + np.sum(test.lang == lang))
+        want.append(f1)
+    assert abs(got.f1.mean() - np.mean(want)) < 0.02 and len(got) == 2
+
+
+def test_languages_that_were_never_learnt_are_never_predicted(spark):
+    clips = spark.createDataFrame([(str(i), "ab"[i % 2], [float(i % 2), 1.0]) for i in range(8)] + [("8", "c", [0.0, 5.0])],
+                                  "clip_id string, lang string, embedding array<float>")
+    model = langid.fit_classifier(clips.where("lang != 'c'"), balanced=True)
+    got = {(r.k, r.clip_id): (r.truth, r.predicted) for r in langid.predict_by_each({1: model, -1: model}, clips).collect()}
+    assert len(got) == 18 and {p for _, p in got.values()} <= {"a", "b"} and got[-1, "8"][0] == "c"
+    assert all(t == p for t, p in got.values() if t != "c")
