@@ -105,7 +105,7 @@ def repeated_splits(clips: DataFrame, n: int = 100, test_share: float = 0.2, see
     n_test = math.ceil(test_share * n_rows)
     rep = base.select(F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"), "clip_id", "lang")
     rep = rep.withColumn("_h", _hash01(F.lit(seed), F.col("i"), F.col("clip_id")))
-    margin = max(0.02, 4.0 / accuracy)
+    margin = 4.0 / accuracy
     lo_q = max(0.0, n_test / max(n_rows, 1) - margin)
     hi_q = min(1.0, n_test / max(n_rows, 1) + margin)
     cuts = rep.groupBy("i").agg(F.percentile_approx("_h", [lo_q, hi_q], accuracy).alias("_c")).select(

@@ -40,7 +40,8 @@ JOBS.update({
 JOBS.update({
     name: getattr(langid, name)
     for name in ["scan_labelled_clips", "language_centroids", "balanced_weights", "repeated_splits", "kshot_sample",
-                 "train_language_classifier", "sli_kshot_experiment", "near_duplicate_clips"]
+                 "train_language_classifier", "sli_kshot_experiment", "near_duplicate_clips",
+                 "retrain_with_corrections"]
 })
 
 JOBS.update({

@@ -9,10 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.operators import langid, models, reports
+from speechframe.functions.text import strip_ws
+from speechframe.operators import audio, langid, models, reports
 from speechframe.session import cut_lineage, output_path, scratch_path
 from speechframe.sources.results import store_results, write_results
 from speechframe.sources.tables import read_table
+from speechframe.sources.wav import write_clips
 
 
 def _clips(spark, root):
@@ -130,3 +132,38 @@ def sli_experiment_from_audio(spark: SparkSession, root: str, experiment: str =
     model = langid.fit_classifier(cut_lineage(learnt), balanced=True)
     return langid.predict_languages(model, clips).join(splits, "clip_id").select(
         F.col("clip_id").alias("wav_path"), "lang", "is_test", "embedding", "predicted")
+
+
+def retrain_with_corrections(spark: SparkSession, root: str, tier: str = "lang", test_share: float = 0.2, out: str | None = None,
+                             encoder_factory=models.spectral_encoder) -> DataFrame:
+    """Train the language classifier again with the regions whose language people have checked, and compare it with
+    the old one on recordings that neither has seen.
+
+    Writes the checked regions of the other recordings as WAV files, one folder per language, to ``clips`` and the new
+    classifier to ``classifier``, both under ``out``.
+    Returns ``recording_id, annotation_id, lang, is_test, predicted_old, predicted_new`` for each checked region with audio.
+    """
+    folder = output_path(spark, out, "retrained")
+    checked = (read_table(spark, root, "annotations")
+               .where((F.col("tier") == tier) & (strip_ws(F.col("value")) != "") & (F.col("start_ms") < F.col("end_ms")))
+               .select("recording_id", "annotation_id", "start_ms", "end_ms", F.col("value").alias("lang")).distinct())
+    mono = read_table(spark, root, "session_audio").withColumns({"channel": F.lit(0), "sample_rate": F.lit(audio.TARGET_RATE)})
+    regions = cut_lineage(
+        audio.slice_regions(checked, mono).where(F.size("samples") > 0).select("recording_id", "annotation_id", "samples")
+        .join(checked.select("recording_id", "annotation_id", "lang"), ["recording_id", "annotation_id"]))
+    recordings = regions.select(F.col("recording_id").alias("clip_id"), F.lit("").alias("lang")).distinct()
+    drawn = langid.repeated_splits(recordings, 1, test_share).select(F.col("clip_id").alias("recording_id"), "is_test")
+    regions = regions.join(cut_lineage(drawn), "recording_id")
+
+    name = F.concat_ws(" ", "recording_id", "annotation_id")
+    write_clips(regions.where(~F.col("is_test")).select("lang", name.alias("name"), "samples"), f"{folder}/clips", audio.TARGET_RATE)
+    rows = cut_lineage(regions.select("recording_id", "annotation_id", "lang", "is_test", name.alias("clip_id"),
+                                      models.embed(F.col("samples"), encoder_factory).alias("embedding")))
+    known = cut_lineage(clip_audio_embeddings(spark, root, encoder_factory))
+    old = langid.fit_classifier(known)
+    new = langid.fit_classifier(known.unionByName(rows.where(~F.col("is_test")).select(*known.columns)))
+    new.write().save(f"{folder}/classifier")
+    told = langid.predict_by_each({0: old, 1: new}, rows).groupBy("clip_id").agg(
+        F.max(F.when(F.col("k") == 0, F.col("predicted"))).alias("predicted_old"),
+        F.max(F.when(F.col("k") == 1, F.col("predicted"))).alias("predicted_new"))
+    return rows.join(told, "clip_id").select("recording_id", "annotation_id", "lang", "is_test", "predicted_old", "predicted_new")

@@ -11,7 +11,9 @@ reads, and only those of the wanted recordings.
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -39,15 +41,44 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def open_uri(uri: str) -> pa.NativeFile:
-    """Open a file for random reads: a local path or file URI, or one of another store such as ``s3://``."""
+def _store_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or local path, and the path on it."""
     path = local_path(uri)
     if "://" not in path:
-        return fs.LocalFileSystem().open_input_file(path)
+        return fs.LocalFileSystem(), path
     scheme, rest = path.split("://", 1)
     host, _, inner = rest.partition("/")
     store, root = fs.FileSystem.from_uri(f"{scheme}://{host}/")
-    return store.open_input_file(f"{root.rstrip('/')}/{inner}")
+    return store, f"{root.rstrip('/')}/{inner}"
+
+
+def open_uri(uri: str) -> pa.NativeFile:
+    """Open a file for random reads: a local path or file URI, or one of another store such as ``s3://``."""
+    store, path = _store_of(uri)
+    return store.open_input_file(path)
+
+
+def _write_wav(path: str, samples: list[float], rate: int) -> int:
+    data = np.clip(np.rint(np.asarray(samples, np.float64) * 32768.0), -32768, 32767).astype("<i2").tobytes()
+    header = struct.pack("<4sI4s4sIHHIIHH4sI", b"RIFF", 36 + len(data), b"WAVE", b"fmt ", 16, 1, 1, rate, 2 * rate, 2, 16, b"data", len(data))
+    store, target = _store_of(path)
+    store.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    # Two attempts of one task may run at the same time; each writes a file of its own and then renames it.
+    part = f"{target}.{uuid.uuid4().hex}.part"
+    with store.open_output_stream(part) as out:
+        out.write(header + data)
+    store.move(part, target)
+    return 1
+
+
+def write_clips(clips: DataFrame, folder: str, rate: int) -> int:
+    """Write each row of ``lang, name, samples`` as ``<folder>/<lang>/<name>.wav`` (mono, 16 bit) and return their number.
+
+    Characters that cannot stand in a file name are percent-encoded.
+    """
+    write = F.udf(lambda lang, name, samples: _write_wav(f"{folder}/{quote(lang, ' ')}/{quote(name, ' ')}.wav", samples, rate),
+                  "long", useArrow=False)
+    return clips.select(write("lang", "name", "samples").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
 def read_wav_header(path: str) -> tuple[int, int, int, int, int]:

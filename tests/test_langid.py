@@ -1,5 +1,6 @@
 import math
 import os
+import wave
 
 import numpy as np
 import pandas as pd
@@ -137,3 +138,24 @@ def test_languages_that_were_never_learnt_are_never_predicted(spark):
     got = {(r.k, r.clip_id): (r.truth, r.predicted) for r in langid.predict_by_each({1: model, -1: model}, clips).collect()}
     assert len(got) == 18 and {p for _, p in got.values()} <= {"a", "b"} and got[-1, "8"][0] == "c"
     assert all(t == p for t, p in got.values() if t != "c")
+
+
+def test_retraining_with_checked_regions(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.1")
+    got = jobs.retrain_with_corrections(spark, root, out=str(tmp_path)).toPandas()
+    audio = pd.read_parquet(f"{root}/session_audio.parquet").drop_duplicates(["recording_id", "start_sample"])
+    spans = {r: [(s, s + len(x)) for s, x in zip(g.start_sample, g.samples)] for r, g in audio.groupby("recording_id")}
+    a = pd.read_parquet(f"{root}/annotations.parquet")
+    a = a[(a.tier == "lang") & (a.value.fillna("").str.strip() != "") & (a.start_ms < a.end_ms)].drop_duplicates()
+    want = {(r.recording_id, r.annotation_id): r.value for r in a.itertuples()
+            if any(s < 16 * r.end_ms and 16 * r.start_ms < e for s, e in spans.get(r.recording_id, []))}
+    assert {(r.recording_id, r.annotation_id): r.lang for r in got.itertuples()} == want and len(got) == len(want)
+    drawn = got.groupby("recording_id").is_test.agg(["min", "max"])
+    assert (drawn["min"] == drawn["max"]).all() and drawn["max"].sum() == math.ceil(0.2 * len(drawn))
+    test = got[got.is_test]
+    assert len(test) >= 20 and min((test.predicted_old == test.lang).mean(), (test.predicted_new == test.lang).mean()) >= 0.8
+    files = list((tmp_path / "clips").glob("*/*"))
+    assert len(files) == (~got.is_test).sum() and {f.parent.name for f in files} == set(got.lang[~got.is_test])
+    with wave.open(str(files[0])) as clip:
+        assert (clip.getframerate(), clip.getnchannels(), clip.getsampwidth()) == (16000, 1, 2) and clip.getnframes() > 0
+    assert (tmp_path / "classifier" / "metadata").exists()
