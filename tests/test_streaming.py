@@ -62,7 +62,7 @@ def test_early_stopping_stream_matches_batch(spark, sf001):
     t = pq.read_table(src).to_pandas().sort_values("logged_at")
     for j, part in enumerate(np.array_split(np.arange(len(t)), 3)):
         pq.write_table(pa.Table.from_pandas(t.iloc[part], preserve_index=False), os.path.join(folder, f"p{j}.parquet"))
-    got = jobs.stream_early_stopping(spark, folder, state)
+    got = jobs.stream_early_stopping(spark, folder, state, files_per_batch=1)
     want = evaluate.best_checkpoint(spark.read.parquet(src))
     cols = ["run_id", "n_evals", "stop_step", "best_step", "best_wer"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -135,3 +135,11 @@ def test_weeks_start_on_monday_in_any_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (weeks.dt.weekday == 0).all() and (weeks == weeks.dt.normalize()).all()
+
+
+def test_files_that_have_arrived_form_one_batch(spark, sf001):
+    """The fixed cost of a batch must not be paid once per file."""
+    folder, state = tempfile.mkdtemp(), tempfile.mkdtemp()
+    spark.read.parquet(f"{sf001}/checkpoint_metrics.parquet").repartition(5).write.mode("overwrite").parquet(folder)
+    assert jobs.stream_early_stopping(spark, folder, state).count() > 0
+    assert len(os.listdir(os.path.join(state, "runs"))) == 1
