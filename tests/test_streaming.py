@@ -93,7 +93,7 @@ def test_kshot_progress_counts_retries_once(spark, sf001):
     folder, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="st-")
     pieces = _pieces(src, 3, seed=3)
     _write(folder, pieces + [pieces[0]], start=0)
-    got = {(r.experiment, r.k): r for r in jobs.stream_kshot_progress(spark, folder, state).collect()}
+    got = {(r.experiment, r.k): r for r in jobs.stream_kshot_progress(spark, folder, state, files_per_batch=1).collect()}
     t = pd.read_parquet(src).drop_duplicates()
     for (e, k), g in t.groupby(["experiment", "k"]):
         r = got[(e, k)]
