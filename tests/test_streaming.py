@@ -46,13 +46,13 @@ def test_vad_regions_stream_matches_batch_after_restart(spark, sf001):
     pieces = _pieces(src, 4, seed=1)
     folder, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="st-")
     _write(folder, pieces[:2])
-    jobs.stream_vad_regions(spark, folder, state).count()
+    jobs.stream_vad_regions(spark, folder, state, files_per_batch=1).count()
     _write(folder, pieces[2:], start=2)
-    got = jobs.stream_vad_regions(spark, folder, state)
+    got = jobs.stream_vad_regions(spark, folder, state, files_per_batch=1)
     want = segment.binarize_scores(spark.read.parquet(src))
     cols = ["recording_id", "start_frame", "end_frame", "start_s", "end_s"]
     assert _rows(got, cols) == _rows(want, cols)
-    again = jobs.stream_vad_regions(spark, folder, state)
+    again = jobs.stream_vad_regions(spark, folder, state, files_per_batch=1)
     assert _rows(again, cols) == _rows(want, cols)
 
 
