@@ -72,7 +72,7 @@ def test_intake_by_week_stream(spark, sf001):
     src = os.path.join(sf001, "recordings.parquet")
     folder, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="st-")
     _write(folder, _pieces(src, 3, seed=2))
-    got = jobs.stream_intake_by_week(spark, folder, state).toPandas()
+    got = jobs.stream_intake_by_week(spark, folder, state, files_per_batch=1).toPandas()
     r = pd.read_parquet(src)
     r = r[r.recorded_at.notna()]
     late = (r.uploaded_at - r.recorded_at).dt.total_seconds() > 30 * 24 * 3600
@@ -107,19 +107,19 @@ def test_tier_merge_stream_replaces_groups(spark, sf001):
     pieces = _pieces(src, 3, seed=4)
     _write(folder, pieces)
     cols = ["recording_id", "tier", "annotation_id", "start_ms", "end_ms", "value"]
-    got = jobs.stream_tier_merge(spark, folder, state)
+    got = jobs.stream_tier_merge(spark, folder, state, files_per_batch=1)
     want = spark.read.parquet(src).distinct()
     assert _rows(got, cols) == _rows(want, cols)
     # Files that arrive again change nothing.
     shutil.copy(os.path.join(folder, "part-000.parquet"), os.path.join(folder, "part-009.parquet"))
     shutil.copy(os.path.join(folder, "part-001.parquet"), os.path.join(folder, "part-010.parquet"))
     shutil.copy(os.path.join(folder, "part-002.parquet"), os.path.join(folder, "part-011.parquet"))
-    assert _rows(jobs.stream_tier_merge(spark, folder, state), cols) == _rows(want, cols)
+    assert _rows(jobs.stream_tier_merge(spark, folder, state, files_per_batch=1), cols) == _rows(want, cols)
     # A later result replaces its recording's tier and nothing else.
     first = want.orderBy("recording_id", "tier").first()
     newer = pa.table({c: [v] for c, v in zip(cols, [first.recording_id, first.tier, "new", 1, 2, "x"])}, pieces[0].select(cols).schema)
     pq.write_table(newer, os.path.join(folder, "part-012.parquet"))
-    after = jobs.stream_tier_merge(spark, folder, state)
+    after = jobs.stream_tier_merge(spark, folder, state, files_per_batch=1)
     group = (after.recording_id == first.recording_id) & (after.tier == first.tier)
     assert [r.annotation_id for r in after.where(group).collect()] == ["new"]
     assert after.where(~group).count() == want.where(~((want.recording_id == first.recording_id) & (want.tier == first.tier))).count()
@@ -131,7 +131,7 @@ def test_weeks_start_on_monday_in_any_session_zone(spark, sf001):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
     try:
-        weeks = jobs.stream_intake_by_week(spark, folder, state).toPandas().week_start
+        weeks = jobs.stream_intake_by_week(spark, folder, state, files_per_batch=1).toPandas().week_start
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (weeks.dt.weekday == 0).all() and (weeks == weeks.dt.normalize()).all()
