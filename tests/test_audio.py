@@ -124,3 +124,23 @@ def test_training_subsets_laws(spark, data_dir, folder):
         if order is not None:
             assert order <= set(sub.path)
         order = set(sub.path)
+
+
+def test_resampling_equals_the_filter_summed_term_by_term():
+    x = np.random.default_rng(3).uniform(-1, 1, 900)
+    for rate in (8000, 44100, 48000):
+        cutoff = min(1.0, 16000 / rate)
+        half = audio.SINC_ZEROS / cutoff
+        got = audio.sinc_resample(x, 100, rate, 16000, 30, 330)
+        for m in (30, 31, 47, 200, 329):
+            d = m * rate / 16000 - np.arange(100, 1000)
+            kernel = cutoff * np.sinc(cutoff * d) * np.where(np.abs(d) <= half, 0.5 * (1 + np.cos(np.pi * d / half)), 0)
+            assert abs(got[m - 30] - (x * kernel).sum()) < 1e-5
+
+
+def test_resampled_samples_stay_arrays_in_the_worker():
+    """A batch of long chunks as lists of Python numbers would not fit a worker."""
+    run = audio._resample_udf(16000, audio.SINC_ZEROS).func
+    one = lambda v: pd.Series([v])
+    out = run(one(8000), one(0), one(np.ones(80)), one(None), one(None))
+    assert out.samples[0].dtype == np.float32 and len(out.samples[0]) == 160
