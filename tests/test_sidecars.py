@@ -67,3 +67,18 @@ def test_a_dropped_tier_takes_its_dependents_along():
     eaf.drop_tier(doc, "words")
     assert [t.get("TIER_ID") for t in doc.findall("TIER")] == ["text", "_vad", "circle"]
     assert [s.get("TIME_SLOT_ID") for s in doc.iter("TIME_SLOT")] == ["ts1", "ts5", "ts4", "ts6"]
+
+
+def test_folders_may_be_file_uris(spark, folder):
+    """Sidecars reach the folder that a URI names, and none the working directory."""
+    rows = spark.createDataFrame([("r", "new", "x1", 5, 9, "")], "recording_id string, tier string, annotation_id string, start_ms long, end_ms long, value string")
+    recordings = spark.createDataFrame([("r", "/c/r.eaf", "/c/r.wav", True, ["new"])],
+                                       "recording_id string, eaf_path string, wav_path string, eaf_exists boolean, tier_names array<string>")
+    uri = "file://" + folder
+    assert eaf.write_eaf(rows, recordings, "/c", uri, changed=("new",)).collect()[0].n_annotations == 1
+    names = {t.get("TIER_ID") for t in ET.parse(os.path.join(folder, "r.eaf")).getroot().findall("TIER")}
+    assert names == {"note", "text", "words", "gloss", "_vad", "circle", "new"}
+    snapshot = eaf.snapshot_tiers(spark, uri)
+    assert {r.recording_id for r in snapshot.collect()} == {"r"}
+    assert eaf.update_tier(rows.withColumn("end_ms", rows.end_ms + 1), rows, snapshot, uri, "new").collect()[0].status == "written"
+    assert {r.end_ms for r in eaf.read_eaf(spark, uri, uri)[0].where("tier = 'new'").collect()} == {10}
