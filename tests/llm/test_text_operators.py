@@ -419,3 +419,19 @@ def test_null_and_repeated_ids_keep_their_links(spark):
                                   "doc_id long, text string")
     got = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(table).collect())
     assert got == Counter({(1, 1, True): 2, (2, 2, True): 1, (None, 1, False): 1, (None, 2, False): 1})
+
+
+def test_new_words_go_through_the_tokenizer_together():
+    """The words are made up."""
+    from tokenizers import Tokenizer
+
+    from speechframe.llm.packing import tokenizer_path
+    from speechframe.llm.subwords import WordEncoder
+
+    encoder, asked = WordEncoder(tokenizer_path()), []
+    ids = encoder._ids
+    encoder._ids = lambda texts: asked.append(len(texts)) or ids(texts)
+    text = " ".join(f"{a}{b}{c}ilo{mark}" for a in "bdgk" for b in ("Ae", "ößt", "our") for c in "lmnr" for mark in (".", "", "!?"))
+    want = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert encoder.encode([text]) == [b"".join(i.to_bytes(4, "little") for i in want)]
+    assert sum(asked) <= 3
