@@ -144,3 +144,18 @@ def test_resampled_samples_stay_arrays_in_the_worker():
     one = lambda v: pd.Series([v])
     out = run(one(8000), one(0), one(np.ones(80)), one(None), one(None))
     assert out.samples[0].dtype == np.float32 and len(out.samples[0]) == 160
+
+
+def test_whole_clips_are_embedded_where_they_lie(spark):
+    """As if put together from chunks, but without moving any samples."""
+    rng = np.random.default_rng(5)
+    rows = [(f"c{i}", rate, rng.uniform(-1, 1, n).astype(np.float32).tolist())
+            for i, (rate, n) in enumerate([(16000, 3000), (8000, 2100), (44100, 9000), (16000, 8000), (16000, 20001), (16000, 5)])]
+    clips = spark.createDataFrame([*rows, rows[0]], "recording_id string, sample_rate int, samples array<float>")
+    got = models.embed_whole_clips(clips, window_s=0.5)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "samples" not in plan[:plan.index("ArrowEvalPython")].replace("run(sample_rate", "")
+    want = models.embed_clips(clips.withColumns({"channel": F.lit(0), "start_sample": F.lit(0).cast("long")}), window_s=0.5)
+    got, want = ({r.recording_id: r.embedding for r in df.collect()} for df in (got, want))
+    assert got.keys() == want.keys() and len(got) == 6
+    assert all(np.allclose(got[k], want[k], atol=1e-5) for k in got)
