@@ -33,6 +33,14 @@ def test_best_alignment_beats_every_other_path():
                 assert total == pytest.approx(sum(scores[t, x] for t, x in enumerate(path)))
 
 
+def test_best_alignment_of_a_long_text():
+    labels = [0, 1] * 100
+    scores = np.full((len(labels), 3), -1.0)
+    scores[np.arange(len(labels)), labels] = 0.0
+    at, total = align.best_alignment(scores, labels, 2)
+    assert at.tolist() == list(range(len(labels))) and total == 0.0
+
+
 def test_word_times_worked_case(spark, tmp_path):
     vocab = pd.DataFrame([("|", 0), ("a", 1), ("b", 2), ("<unk>", 3), ("<pad>", 4)], columns=["token", "id"])
     heard = [4, 1, 1, 4, 1, 0, 0, 2, 4, 3]
