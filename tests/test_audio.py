@@ -32,6 +32,16 @@ def test_slice_worked_cases_and_chunk_size(spark):
     assert (got0["a2"].start_sample, got0["a2"].end_sample) == (16000, 24000)
 
 
+def test_regions_are_cut_from_audio_that_moves_once(spark):
+    x = np.arange(30000, dtype=np.float32) / 30000
+    chunks = _chunked(spark, "r", x, 16000, 7000)
+    regions = spark.createDataFrame([("r", "a", 100, 1500)], "recording_id string, annotation_id string, start_ms long, end_ms long")
+    cut = audio.slice_regions(regions, chunks.unionByName(chunks))
+    assert np.array_equal(np.asarray(cut.first().samples, dtype=np.float32), x[1600:24000])
+    plan = cut._jdf.queryExecution().analyzed().toString()
+    assert not [line for line in plan.splitlines() if "Deduplicate" in line and "start_sample" in line]
+
+
 def test_slice_matches_numpy_on_tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     got = jobs.slice_regions(spark, root).toPandas()

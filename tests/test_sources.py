@@ -5,7 +5,7 @@ import xml.etree.ElementTree as ET
 
 import numpy as np
 
-from speechframe.sources import eaf, manifests, results, wav
+from speechframe.sources import eaf, manifests, results, tables, wav
 from speechframe.schemas import KSHOT_RUNS
 
 
@@ -27,6 +27,13 @@ def test_wav_reader_chunks_and_channels(spark):
         assert rows.start_sample.max() == (len(x) - 1) // int(8000 * chunk_s) * int(8000 * chunk_s)
 
 
+def test_long_arrays_are_decoded_a_few_rows_at_a_time(spark, tmp_path):
+    spark.createDataFrame([("r", 0, [0.5] * 3)], "recording_id string, start_sample long, samples array<float>").write.parquet(str(tmp_path / "session_audio.parquet"))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", 4096)
+    audio = tables.read_table(spark, str(tmp_path), "session_audio")
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) == tables.ROWS_AT_ONCE and audio.count() == 1
+
+
 def test_manifest_reader_quotes_and_crlf(spark):
     folder = tempfile.mkdtemp(prefix="tsv-")
     with open(os.path.join(folder, "cv01.tsv"), "w", newline="") as fh:
