@@ -36,6 +36,15 @@ def test_repeated_splits_exact_sizes(spark, data_dir, folder):
     assert len(set(tests)) > 1
 
 
+def test_only_rows_that_can_be_drawn_are_ranked(spark):
+    rows = spark.range(40_000).selectExpr("int(id % 2) AS i", "string(id) AS clip_id", "if(id % 4 < 2, 'eng', null) AS lang", "xxhash64(id) AS _h")
+    kept, every = langid._lowest(rows, 5).toPandas(), rows.toPandas()
+    assert len(kept) < 200
+    for key, g in every.groupby(["i", "lang"], dropna=False):
+        same = kept[(kept.i == key[0]) & (kept.lang.isna() if pd.isna(key[1]) else kept.lang == key[1])]
+        assert sorted(same._h)[:5] == sorted(g._h)[:5]
+
+
 def test_kshot_sample_laws(spark, sf001):
     splits = langid.repeated_splits(_clips(spark, sf001), n=4)
     sample = langid.kshot_sample(splits, ks=(1, 5, 10, -1)).toPandas()
