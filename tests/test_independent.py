@@ -60,6 +60,16 @@ def test_threshold_sweep_matches_sets_of_milliseconds(spark):
     assert len(got) == 9 and [float(r.threshold) for r in got if r.is_best] == [min(errors, key=lambda t: (errors[t], t))]
 
 
+def test_threshold_sweep_repeats_only_frames_that_change_sides(spark):
+    # One region from frame 32,760 to 32,780, on both sides of the border between two blocks of frames.
+    frames = spark.range(32700, 32800).selectExpr("'a' recording_id", "id frame_idx", "IF(id BETWEEN 32760 AND 32779, 0.55D, 0.05D) prob")
+    marks = spark.createDataFrame([("a", "speech", 32 * 32760 + 16, 32 * 32780 + 16)], "recording_id string, tier string, start_ms long, end_ms long")
+    # Each threshold has the ends of both blocks; those up to 0.5 also have the two turns.
+    assert reports._threshold_turns(frames, [i / 10 for i in range(1, 10)]).count() == 9 * 4 + 5 * 2
+    got = {float(r.threshold): (r.missed_ms, r.false_alarm_ms) for r in reports.vad_threshold_sweep(frames, marks).collect()}
+    assert got == {i / 10: (0, 0) if i <= 5 else (640, 0) for i in range(1, 10)}
+
+
 def test_score_reports_match_pandas(spark, sf001):
     scored = asr._scored(spark, sf001).toPandas()
     run = ["model", "model_lm", "testset"]
